@@ -70,14 +70,18 @@ def wheel_join(pressures: DataFrame, rights: list[tuple[DataFrame, str]],
 
     On streams every input gets a watermark on ``ingestion_timestamp``; the
     join key contains that column, so join state is evicted once the
-    watermark passes it and unmatched wheels are emitted then.
+    watermark passes it and unmatched wheels are emitted then.  Rows without
+    an ingestion time are never emitted by a streaming join.
     """
     if pressures.isStreaming:
         if watermark is None:
             raise ValueError("a streaming tyre join needs a watermark")
 
         def wm(df: DataFrame) -> DataFrame:
-            return df.withWatermark("ingestion_timestamp", watermark)
+            # A row without event time is never emitted by a stream join and
+            # would stay in its state for good; leave it out of the state.
+            return (df.where(F.col("ingestion_timestamp").isNotNull())
+                    .withWatermark("ingestion_timestamp", watermark))
         out = _join_wheels(wm(pressures), [(wm(df), s) for df, s in rights])
     else:
         out = _join_wheels_batch(pressures, rights)

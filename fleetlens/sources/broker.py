@@ -78,12 +78,27 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_topic_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Archived records of one topic as a stream, from the earliest record.
 
-    Extra options (``maxFilesPerTrigger`` and the like) go to the file source.
+    ``path`` is a folder of Parquet files (new files are picked up as they
+    land) or a single Parquet file, read in place through its folder and a
+    file-name filter.  Extra options (``maxFilesPerTrigger`` and the like)
+    go to the file source.
     """
-    return spark.readStream.schema(RECORD_SCHEMA).options(**options).parquet(path)
+    reader = spark.readStream.schema(RECORD_SCHEMA).options(**options)
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
+    return reader.parquet(path)
 
 
 def messages_path(source_dir: str, oem: str) -> str:

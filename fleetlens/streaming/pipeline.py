@@ -80,6 +80,7 @@ class TelemetryStream:
         self._schemas: dict[str, T.StructType] = {}
         self._units = None
         self.trigger = {"availableNow": True}
+        self.last_progress: dict[str, list] = {}
 
     # -- plumbing ---------------------------------------------------------
     def _control_path(self, mapping: OemMapping) -> str:
@@ -121,7 +122,10 @@ class TelemetryStream:
                  .unionByName(control.where(F.col("metric_name") == n))
                  for n in mapping.tire_join.inputs]
         joined = tire_pressure_joined(*views, watermark=mapping.tire_join.watermark)
-        return joined.where(~F.col("oem").eqNullSafe(F.lit(END_MARKER)))
+        # The marker is recognised by the target's unit: a filter on the right
+        # side of a left join stays above the join, whereas one on a join key
+        # would be pushed into the inputs and hide the marker from the watermark.
+        return joined.where(~F.col("metric_unit_target").eqNullSafe(F.lit(END_MARKER)))
 
     def _wave(self, build) -> None:
         """Start one stage's queries together and wait for all of them."""
@@ -130,6 +134,7 @@ class TelemetryStream:
             q.awaitTermination()
             if q.exception() is not None:
                 raise q.exception()
+        self.last_progress.update({q.name: q.recentProgress for q in queries})
 
     def run(self, trigger: dict | None = None) -> None:
         """Process what has arrived in every stage, stage by stage.
@@ -194,7 +199,7 @@ class TelemetryStream:
         Appends one matched end marker per join input, then reruns the join
         and the stages after it.  Only for finished replays.
         """
-        rows = [(END_MARKER, END_MARKER, _END_TIME, name, None, END_MARKER, None, None)
+        rows = [(END_MARKER, END_MARKER, _END_TIME, name, None, END_MARKER, END_MARKER, None)
                 for m in self.oems if m.tire_join is not None for name in m.tire_join.inputs]
         for m in self.oems:
             if m.tire_join is None:
