@@ -69,12 +69,13 @@ def _typed_elements(silver_col: str, a: ArrayMetric) -> Column:
     return typed_array(F.col(silver_col), a.shape.array_ddl)
 
 
-def array_metric_view(silver: DataFrame, mapping: OemMapping, name: str) -> DataFrame:
+def array_metric_view(silver: DataFrame, mapping: OemMapping, name: str,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per element of one array metric.
 
     Columns: core, ``metric_name``, ``metric_value`` (the element's own type),
-    ``metric_value_detail``, ``metric_unit`` (if the element has one) and
-    ``metric_timestamp``.
+    ``metric_value_detail``, ``metric_unit`` (if the element has one),
+    ``metric_timestamp`` and any ``carry`` columns of ``silver``.
     """
     a = mapping.array(name)
     shape = a.shape
@@ -86,8 +87,8 @@ def array_metric_view(silver: DataFrame, mapping: OemMapping, name: str) -> Data
         cols.append(_field(x, shape.unit).alias("metric_unit"))
     cols.append(x["timestamp"].alias("metric_timestamp"))
     return (silver
-            .select(*CORE_COLUMNS, F.explode(_typed_elements(a.section, a)).alias("x"))
-            .select(*CORE_COLUMNS, *cols))
+            .select(*CORE_COLUMNS, F.explode(_typed_elements(a.section, a)).alias("x"), *carry)
+            .select(*CORE_COLUMNS, *cols, *carry))
 
 
 def _element_row(a: ArrayMetric):

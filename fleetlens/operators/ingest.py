@@ -30,22 +30,27 @@ def payload_to_variant(messages: DataFrame, strict: bool = False) -> DataFrame:
     return messages.select(*RECORD_ID, payload(e["response"], strict).alias("payload"))
 
 
-def raw_ingest(messages: DataFrame, strict: bool = False) -> DataFrame:
-    """The raw table: core columns plus the parsed payload, one row per record."""
+def raw_ingest(messages: DataFrame, strict: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The raw table: core columns plus the parsed payload, one row per record.
+
+    ``carry`` names record columns (such as the broker ``timestamp``) to keep
+    after the payload.
+    """
     return (messages
-            .select(envelope(F.col("value")).alias("e"))
+            .select(envelope(F.col("value")).alias("e"), *carry)
             .select("e.oem", "e.vin", "e.ingestion_timestamp",
-                    payload(F.col("e.response"), strict).alias("record_variant")))
+                    payload(F.col("e.response"), strict).alias("record_variant"), *carry))
 
 
-def silver_sections(raw: DataFrame, mapping: OemMapping) -> DataFrame:
+def silver_sections(raw: DataFrame, mapping: OemMapping, carry: tuple[str, ...] = ()) -> DataFrame:
     """The silver table: core columns plus one VARIANT column per mapped section.
 
-    An absent path gives NULL; a JSON null stays a JSON null.
+    An absent path gives NULL; a JSON null stays a JSON null.  ``carry``
+    columns of ``raw`` are kept at the end.
     """
     v = F.col("record_variant")
     return raw.select(*CORE_COLUMNS,
-                      *[variant_at(v, s.path).alias(s.column) for s in mapping.sections])
+                      *[variant_at(v, s.path).alias(s.column) for s in mapping.sections], *carry)
 
 
 def _rejection(value: Column) -> Column:

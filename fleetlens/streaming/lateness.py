@@ -1,0 +1,84 @@
+"""Which tyre-join input rows a stream drops as late, worked out in batch.
+
+A streaming tyre join keeps a watermark per input: the largest
+``ingestion_timestamp`` it has seen (to the millisecond) minus the delay.
+The query's watermark is the smallest of the three, and only moves once every
+input has seen data.  A micro-batch drops each input row whose
+``ingestion_timestamp`` is at or before the watermark left by the batches
+before it.
+
+Replaying records in broker-arrival order with one micro-batch per
+``trigger_seconds`` of arrival time, this module finds those rows without
+running the stream: per (input, batch) maxima are aggregated with a map-side
+combine, carried forward over the batch sequence, and joined back to the
+rows by batch id.  The batch sequence has one row per trigger interval - it
+grows with the time span replayed, not with the number of records - and is
+broadcast only below a checked size.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetlens.mappings import OemMapping
+from fleetlens.operators.extract import array_metric_view
+from fleetlens.operators.ingest import raw_ingest, silver_sections
+
+#: Largest batch sequence joined by broadcast; longer ones are shuffled.
+MAX_BROADCAST_BATCHES = 1_000_000
+
+
+def _delay_ms(delay: str) -> int:
+    number, unit = delay.split()
+    scale = {"second": 1000, "seconds": 1000, "minute": 60_000, "minutes": 60_000,
+             "hour": 3_600_000, "hours": 3_600_000}[unit.lower()]
+    return int(float(number) * scale)
+
+
+def tyre_inputs_with_arrival(records: DataFrame, mapping: OemMapping) -> DataFrame:
+    """The three tyre-join inputs of a topic, each row with its broker arrival time."""
+    silver = silver_sections(raw_ingest(records, carry=("timestamp",)), mapping, carry=("timestamp",))
+    views = [array_metric_view(silver, mapping, n, carry=("timestamp",))
+             .select("metric_name", "oem", "vin", "ingestion_timestamp", "metric_value_detail",
+                     F.col("timestamp").alias("arrival"))
+             for n in mapping.tire_join.inputs]
+    return reduce(DataFrame.unionByName, views)
+
+
+def late_tyre_rows(records: DataFrame, mapping: OemMapping, trigger_seconds: int = 60) -> DataFrame:
+    """The tyre-join input rows a replay of ``records`` drops behind the watermark.
+
+    Columns: ``input`` (which of the three arrays), core columns, wheel,
+    ``arrival``, ``batch`` (micro-batch start), ``watermark`` and
+    ``behind_seconds`` (how far the row's ingestion time is behind it).
+    """
+    if mapping.tire_join is None:
+        raise ValueError(f"{mapping.name} has no tyre join")
+    names = list(mapping.tire_join.inputs)
+    delay = _delay_ms(mapping.tire_join.watermark)
+    rows = (tyre_inputs_with_arrival(records, mapping)
+            .withColumnRenamed("metric_name", "input")
+            .withColumn("batch", F.floor(F.unix_seconds("arrival") / trigger_seconds))
+            .withColumn("event_ms", F.floor(F.unix_micros("ingestion_timestamp") / 1000)))
+    per_batch = (rows.groupBy("batch").pivot("input", names)
+                 .agg(F.max("event_ms")))
+    upto = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = [F.max(F.col(n)).over(upto) for n in names]
+    ready = reduce(lambda a, b: a & b, [r.isNotNull() for r in running])
+    after = per_batch.select("batch", F.when(ready, F.least(*running) - delay).alias("after_ms"))
+    # A batch drops rows behind the watermark the batches before it left.
+    before = after.select("batch", F.max("after_ms").over(
+        Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)).alias("watermark_ms"))
+    n_batches = before.limit(MAX_BROADCAST_BATCHES + 1).count()
+    marks = F.broadcast(before) if n_batches <= MAX_BROADCAST_BATCHES else before
+    late = (rows.join(marks, "batch")
+            .where(F.col("watermark_ms").isNotNull()
+                   & (F.col("event_ms") <= F.col("watermark_ms"))))
+    return late.select(
+        "input", "oem", "vin", "ingestion_timestamp", "metric_value_detail", "arrival",
+        F.timestamp_seconds(F.col("batch") * trigger_seconds).alias("batch"),
+        F.timestamp_millis(F.col("watermark_ms")).alias("watermark"),
+        ((F.col("watermark_ms") - F.col("event_ms")) / 1000.0).alias("behind_seconds"))

@@ -18,6 +18,7 @@ from fleetlens.operators.combine import union_by_name
 from fleetlens.session import new_run_folder
 from fleetlens.sources.broker import messages_path, read_topic, read_topic_stream, unit_factors_path
 from fleetlens.sources.tables import TableStore
+from fleetlens.streaming.lateness import late_tyre_rows
 from fleetlens.streaming.pipeline import TelemetryStream
 
 
@@ -119,3 +120,14 @@ def telemetry_stream_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     if after != before:
         raise RuntimeError(f"a run with no new input added {after - before} rows")
     return restarted.table("oem_metrics_standardised")
+
+
+def late_tire_row_drop(spark: SparkSession, source_dir: str, trigger_seconds: int = 60) -> DataFrame:
+    """Porsche tyre-join input rows that a replay in arrival order drops as late.
+
+    The topic is replayed in broker-arrival order, one micro-batch per
+    ``trigger_seconds``; each row behind the 30-second watermark is reported
+    with the watermark it missed.
+    """
+    records = read_topic(spark, messages_path(source_dir, PORSCHE.name))
+    return late_tyre_rows(records, PORSCHE, trigger_seconds)

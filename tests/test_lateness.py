@@ -1,0 +1,33 @@
+"""The batch lateness report names exactly the rows a live replay drops."""
+
+from pyspark.sql import functions as F
+
+from conftest import data_dir
+from fleetlens.mappings import PORSCHE
+from fleetlens.sources.broker import read_topic
+from fleetlens.streaming.lateness import late_tyre_rows
+from fleetlens.streaming.pipeline import TelemetryStream
+
+TRIGGER = 2 * 86400
+
+
+def test_report_matches_rows_a_replayed_stream_drops(spark, scratch):
+    records = read_topic(spark, f"{data_dir('sf0.001')}/porsche_messages.parquet")
+    report = late_tyre_rows(records, PORSCHE, TRIGGER)
+    expected = report.count()
+    assert expected > 0
+    assert report.where(F.col("ingestion_timestamp") > F.col("watermark")).count() == 0
+
+    batch = F.floor(F.unix_seconds("timestamp") / TRIGGER)
+    ids = [r[0] for r in records.select(batch.alias("b")).distinct().orderBy("b").collect()]
+    landing = f"{scratch}/landing"
+    job = TelemetryStream(spark, scratch, sources={"porsche": landing}, oems=(PORSCHE,),
+                          stages=("raw", "silver", "join"))
+    dropped = 0
+    for b in ids:
+        records.where(batch == b).write.mode("append").parquet(landing)
+        job.run()
+        for progress in job.last_progress["porsche_tire_pressure_joined"]:
+            dropped += sum(o.get("numRowsDroppedByWatermark", 0)
+                           for o in progress["stateOperators"])
+    assert dropped == expected
