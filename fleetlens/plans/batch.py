@@ -11,6 +11,7 @@ raw table; later stages read VARIANT sections column by column.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,22 +72,39 @@ class TelemetryJob:
         raw = self.store.read(f"{mapping.name}_raw")
         return self.store.write(silver_sections(raw, mapping), f"{mapping.name}_silver")
 
-    def oem_tables(self, mapping: OemMapping, silver: DataFrame) -> DataFrame:
-        """Store the lights, tyre and metric-union tables of one OEM."""
-        name = mapping.name
-        self.store.write(dashboard_lights(silver, mapping), f"{name}_dashboard_lights")
+    def _metrics(self, mapping: OemMapping, silver: DataFrame) -> DataFrame:
         joined = None
         if mapping.tire_join is not None:
-            joined = self.store.write(tire_join_of(silver, mapping), f"{name}_tire_pressure_joined")
+            joined = self.store.write(tire_join_of(silver, mapping),
+                                      f"{mapping.name}_tire_pressure_joined")
         feed = oem_metric_feed(silver, mapping, joined, self.strict)
-        return self.store.write(feed, f"{name}_metrics_union")
+        return self.store.write(feed, f"{mapping.name}_metrics_union")
+
+    def oem_tables(self, mapping: OemMapping, silver: DataFrame) -> DataFrame:
+        """Store the lights, tyre and metric-union tables of one OEM.
+
+        The lights table and the tyre/union chain only share the stored silver
+        table, so they run as concurrent Spark jobs.
+        """
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            lights = pool.submit(self.store.write, dashboard_lights(silver, mapping),
+                                 f"{mapping.name}_dashboard_lights")
+            union = pool.submit(self._metrics, mapping, silver)
+            lights.result()
+            return union.result()
+
+    def _oem(self, mapping: OemMapping, messages: DataFrame) -> DataFrame:
+        return self.oem_tables(mapping, self.ingest(mapping, messages))
 
     def run(self, messages: dict[str, DataFrame], unit_factors: DataFrame) -> DataFrame:
-        """Store every table and return the stored ``oem_metrics_standardised``."""
-        unions = []
-        for mapping in self.oems:
-            silver = self.ingest(mapping, messages[mapping.name])
-            unions.append(self.oem_tables(mapping, silver))
+        """Store every table and return the stored ``oem_metrics_standardised``.
+
+        Each OEM's chain of tables is independent of the others', so the
+        chains are submitted as concurrent Spark jobs and share the cluster.
+        """
+        with ThreadPoolExecutor(max_workers=len(self.oems)) as pool:
+            futures = [pool.submit(self._oem, m, messages[m.name]) for m in self.oems]
+            unions = [f.result() for f in futures]
         union = self.store.write(metrics_union(unions), "oem_metrics_union")
         standardised = standardise_metrics(union, UnitCatalog(unit_factors), self.length_unit,
                                            self.pressure_unit, self.keep_difference)

@@ -73,9 +73,27 @@ def read_kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Archived records of one topic as a batch, with the declared record schema."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread a batch source with fewer input splits than ``min_partitions``.
+
+    One unsplittable file (a single row group, say) would otherwise make
+    every later stage a single task.  A source that already has enough
+    splits - any large one - is returned as is, so no shuffle is added where
+    the data is big.
+    """
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
+def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Archived records of one topic as a batch, with the declared record schema.
+
+    The records are spread over at least ``min_partitions`` tasks (default:
+    the session's default parallelism); see :func:`spread`.
+    """
+    df = spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return spread(df, min_partitions or spark.sparkContext.defaultParallelism)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -94,11 +112,13 @@ def read_topic_stream(spark: SparkSession, path: str, **options: str) -> DataFra
     go to the file source.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA).options(**options)
-    if _is_file(spark, path):
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
-    return reader.parquet(path)
+    if not _is_file(spark, path):
+        return reader.parquet(path)
+    # A single archived file arrives as one input split per micro-batch;
+    # spread it so the stages after it are not single tasks.
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    stream = reader.option("pathGlobFilter", name).parquet(folder)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def messages_path(source_dir: str, oem: str) -> str:
