@@ -127,14 +127,46 @@ class TelemetryStream:
         # would be pushed into the inputs and hide the marker from the watermark.
         return joined.where(~F.col("metric_unit_target").eqNullSafe(F.lit(END_MARKER)))
 
-    def _wave(self, build) -> None:
-        """Start one stage's queries together and wait for all of them."""
-        queries = [self._start(df, name) for name, df in build()]
-        for q in queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
-        self.last_progress.update({q.name: q.recentProgress for q in queries})
+    def _waves(self):
+        """Stages in dependency order; each wave's queries can run together."""
+        stages, oems = set(self.stages), self.oems
+        self._schemas.update({f"{m.name}_raw": self._raw_schema() for m in oems})
+        self._schemas.update({f"{m.name}_silver": self._silver_schema(m) for m in oems})
+        if "raw" in stages:
+            yield lambda: [(f"{m.name}_raw", raw_ingest(self._source(m), self.strict))
+                           for m in oems]
+        if "silver" in stages:
+            yield lambda: [(f"{m.name}_silver", silver_sections(self._stream(f"{m.name}_raw"), m))
+                           for m in oems]
+        if "lights" in stages:
+            yield lambda: [(f"{m.name}_dashboard_lights",
+                            dashboard_lights(self._stream(f"{m.name}_silver"), m)) for m in oems]
+        joins = [m for m in oems if m.tire_join is not None and "join" in stages]
+        for m in joins:
+            self._ensure_control(m)
+        if joins:
+            yield lambda: [(f"{m.name}_tire_pressure_joined", self._tyre_join(m)) for m in joins]
+        if "union" in stages:
+            yield lambda: [(f"{m.name}_metrics_union", self._oem_feed(m, "join" in stages))
+                           for m in oems]
+            yield lambda: [("oem_metrics_union", metrics_union(
+                [self._stream(f"{m.name}_metrics_union") for m in oems]))]
+        if "standardised" in stages:
+            yield lambda: [("oem_metrics_standardised", standardise_metrics(
+                self._stream("oem_metrics_union"), self._units_catalog(),
+                self.length_unit, self.pressure_unit))]
+
+    def _prepare(self, name: str) -> None:
+        """Create a table's sink log folder before anything reads the table.
+
+        A file source decides at start whether a folder is a sink's output
+        (read through its commit log, so only committed files are seen) or a
+        plain folder; an empty log makes that decision right before the first
+        commit.
+        """
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.store.path(name)}/_spark_metadata")
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
     def run(self, trigger: dict | None = None) -> None:
         """Process what has arrived in every stage, stage by stage.
@@ -143,38 +175,30 @@ class TelemetryStream:
         caught up, so a run is one incremental step of the whole job.
         """
         self.trigger = trigger or {"availableNow": True}
-        stages = set(self.stages)
-
-        def want(stage: str) -> bool:
-            return stage in stages
-        oems = self.oems
-        if want("raw"):
-            self._wave(lambda: [(f"{m.name}_raw", raw_ingest(self._source(m), self.strict))
-                                for m in oems])
-        self._schemas.update({f"{m.name}_raw": self._raw_schema() for m in oems})
-        if want("silver"):
-            self._wave(lambda: [(f"{m.name}_silver",
-                                 silver_sections(self._stream(f"{m.name}_raw"), m)) for m in oems])
-        self._schemas.update({f"{m.name}_silver": self._silver_schema(m) for m in oems})
-        if want("lights"):
-            self._wave(lambda: [(f"{m.name}_dashboard_lights",
-                                 dashboard_lights(self._stream(f"{m.name}_silver"), m))
-                                for m in oems])
-        joins = [m for m in oems if m.tire_join is not None and want("join")]
-        for m in joins:
-            self._ensure_control(m)
-        if joins:
-            self._wave(lambda: [(f"{m.name}_tire_pressure_joined", self._tyre_join(m))
-                                for m in joins])
-        if want("union"):
-            self._wave(lambda: [(f"{m.name}_metrics_union", self._oem_feed(m, want("join")))
-                                for m in oems])
-            self._wave(lambda: [("oem_metrics_union", metrics_union(
-                [self._stream(f"{m.name}_metrics_union") for m in oems]))])
-        if want("standardised"):
-            self._wave(lambda: [("oem_metrics_standardised", standardise_metrics(
-                self._stream("oem_metrics_union"), self._units_catalog(),
-                self.length_unit, self.pressure_unit))])
+        for build in self._waves():
+            queries = []
+            for name, df in build():
+                self._prepare(name)
+                queries.append(self._start(df, name))
+            for q in queries:
+                q.awaitTermination()
+                if q.exception() is not None:
+                    raise q.exception()
+            self.last_progress.update({q.name: q.recentProgress for q in queries})
+
+    def start(self, trigger: dict | None = None) -> list:
+        """Start every stage's query with a continuing trigger and return them.
+
+        All stages run at once; each reads its upstream table through that
+        table's commit log.  Stop them with ``StreamingQuery.stop``.
+        """
+        self.trigger = trigger or {"processingTime": "1 minute"}
+        queries = []
+        for build in self._waves():
+            for name, df in build():
+                self._prepare(name)
+                queries.append(self._start(df, name))
+        return queries
 
     def _oem_feed(self, mapping: OemMapping, with_join: bool) -> DataFrame:
         silver = self._stream(f"{mapping.name}_silver")

@@ -59,3 +59,23 @@ def test_topic_stream_read_keeps_every_record(spark):
     assert got.columns == ["key", "value", "topic", "partition", "offset", "timestamp",
                            "timestamptype"]
     assert rows(got.toPandas()) == rows(expected.toPandas())
+
+
+def test_continuous_start_reaches_the_batch_result(spark, scratch):
+    from fleetlens.sources.broker import messages_path, unit_factors_path
+    from fleetlens.streaming.pipeline import TelemetryStream
+    folder = data_dir(SF)
+    job = TelemetryStream(spark, scratch,
+                          sources={m.name: messages_path(folder, m.name) for m in DEFAULT_OEMS},
+                          unit_factors=spark.read.parquet(unit_factors_path(folder)),
+                          stages=("raw", "silver", "union", "standardised"))
+    queries = job.start({"processingTime": "1 second"})
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    feeds = [unjoined_metrics(q.silver(spark, folder, m), m) for m in DEFAULT_OEMS]
+    expected = standardise_metrics(metrics_union(feeds, True), q.units(spark, folder))
+    assert rows(job.table("oem_metrics_standardised").toPandas()) == rows(expected.toPandas())
