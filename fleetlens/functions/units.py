@@ -65,3 +65,27 @@ def convert(value: Column, from_unit: Column, to_unit: Column,
             .when(from_factor.isNotNull() & to_factor.isNotNull(),
                   (value * from_factor) / to_factor)
             .otherwise(F.lit(None).cast("double")))
+
+
+#: ``unit_conversion(value, from_unit, to_unit)`` for SQL callers, over a
+#: ``unit_factors`` view; the same rules as :func:`convert`.  Spark rewrites
+#: the correlated lookups into (broadcast) joins with the unit table.
+UNIT_CONVERSION_FUNCTION_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION unit_conversion(value DOUBLE, from_unit STRING, to_unit STRING)
+RETURNS DOUBLE
+RETURN CASE
+  WHEN value IS NULL THEN NULL
+  WHEN to_unit IS NULL THEN value
+  WHEN from_unit = to_unit THEN value
+  WHEN (SELECT count(*) FROM unit_factors f JOIN unit_factors t ON f.dimension = t.dimension
+        WHERE f.unit = from_unit AND t.unit = to_unit) > 0
+  THEN (value * (SELECT max(factor_to_base) FROM unit_factors WHERE unit = from_unit))
+       / (SELECT max(factor_to_base) FROM unit_factors WHERE unit = to_unit)
+END
+"""
+
+
+def register_unit_conversion(unit_factors: DataFrame) -> None:
+    """Expose ``unit_factors`` as a view and ``unit_conversion`` as a SQL function."""
+    unit_factors.createOrReplaceTempView("unit_factors")
+    unit_factors.sparkSession.sql(UNIT_CONVERSION_FUNCTION_SQL)

@@ -137,3 +137,19 @@ def dashboard_lights(silver: DataFrame, mapping: OemMapping) -> DataFrame:
                     x["data"]["state"].alias("dashboard_light_state"),
                     x["failure"].alias("dashboard_light_failure"),
                     x["timestamp"].alias("dashboard_light_timestamp")))
+
+
+def register_metric_views(silver: DataFrame, mapping: OemMapping) -> list[str]:
+    """Expose every metric of a mapping as a temp view named ``<oem>_<metric>``.
+
+    The views are lazy: over a streaming silver table they are streaming,
+    and ``spark.table(name)`` reads them in SQL or DataFrame code alike.
+    """
+    names = []
+    for m in mapping.scalars:
+        scalar_metric_view(silver, mapping, m.name).createOrReplaceTempView(f"{mapping.name}_{m.name}")
+        names.append(f"{mapping.name}_{m.name}")
+    for a in mapping.arrays:
+        array_metric_view(silver, mapping, a.name).createOrReplaceTempView(f"{mapping.name}_{a.name}")
+        names.append(f"{mapping.name}_{a.name}")
+    return names

@@ -296,4 +296,8 @@ def oracle_queries() -> dict[str, str]:
             out[f"{m.name}_{s.name}"] = scalar_view(m, s)
         for a in m.arrays:
             out[f"{m.name}_{a.name}"] = array_view(m, a)
+    out["dashboard_lights"] = "\nUNION ALL\n".join(lights(m) for m in DEFAULT_OEMS)
+    out["tire_pressures"] = "\nUNION ALL\n".join(
+        array_view(m, m.array("tire_pressures")) for m in DEFAULT_OEMS)
+    out["oem_metric_feed"] = cross_union()
     return out

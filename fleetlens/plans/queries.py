@@ -18,12 +18,14 @@ from fleetlens.mappings import CORE_COLUMNS, DEFAULT_OEMS, FORD, PORSCHE, OemMap
 from fleetlens.operators import ingest
 from fleetlens.operators.combine import (metrics_union, tire_difference_join as _diff_join,
                                          union_by_name)
-from fleetlens.operators.extract import (array_metric_view, dashboard_lights, scalar_metric_view,
-                                         scalar_metrics as _scalar_metrics)
+from fleetlens.operators.extract import array_metric_view, scalar_metric_view
+from fleetlens.operators.extract import dashboard_lights as _light_rows
+from fleetlens.operators.extract import scalar_metrics as _scalar_metrics
 from fleetlens.operators.standardise import standard_unit_assignment as _assign_units
 from fleetlens.operators.standardise import standardise_metrics
 from fleetlens.operators.standardise import unit_conversion as _convert
-from fleetlens.plans.batch import TelemetryJob, oem_metric_feed, tire_join_of
+from fleetlens.plans.batch import TelemetryJob, tire_join_of
+from fleetlens.plans.batch import oem_metric_feed as _feed
 from fleetlens.session import new_run_folder
 from fleetlens.sources.broker import messages_path, read_topic, unit_factors_path
 from fleetlens.sources.tables import TableStore
@@ -149,7 +151,7 @@ porsche_tire_pressure_targets = _array_view(PORSCHE, "tire_pressure_targets")
 
 def _lights(mapping: OemMapping):
     def query(spark: SparkSession, source_dir: str) -> DataFrame:
-        lights = dashboard_lights(silver(spark, source_dir, mapping), mapping)
+        lights = _light_rows(silver(spark, source_dir, mapping), mapping)
         name = f"{mapping.name}_dashboard_lights"
         return _store(spark, name).write(lights, name)
     query.__doc__ = f"Store and return the dashboard-light table of {mapping.name}."
@@ -197,7 +199,7 @@ def _oem_union(mapping: OemMapping):
         joined = None
         if mapping.tire_join is not None:
             joined = store.write(tire_join_of(s, mapping), f"{mapping.name}_tire_pressure_joined")
-        return store.write(oem_metric_feed(s, mapping, joined), f"{mapping.name}_metrics_union")
+        return store.write(_feed(s, mapping, joined), f"{mapping.name}_metrics_union")
     query.__doc__ = f"Store and return every metric row of {mapping.name}."
     return query
 
@@ -211,7 +213,7 @@ def _union_lazy(spark: SparkSession, source_dir: str,
     for m in oems:
         s = silver(spark, source_dir, m)
         joined = tire_join_of(s, m) if m.tire_join is not None else None
-        feeds.append(oem_metric_feed(s, m, joined))
+        feeds.append(_feed(s, m, joined))
     return metrics_union(feeds)
 
 
@@ -288,3 +290,39 @@ def tire_pressure_standardised(spark: SparkSession, source_dir: str) -> DataFram
     out = standardise_metrics(metrics_union(frames), units(spark, source_dir))
     return out.select(*CORE_COLUMNS, "metric_value_detail", "metric_timestamp",
                       "standard_metric_value", "standard_metric_value_target")
+
+
+# -- every OEM at once --------------------------------------------------------
+def raw_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the raw table of every OEM; return their rows together."""
+    store = _store(spark, "raw_ingest")
+    return union_by_name([store.write(ingest.raw_ingest(messages(spark, source_dir, m)),
+                                      f"{m.name}_raw") for m in DEFAULT_OEMS])
+
+
+def silver_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store raw and silver tables of every OEM; return the silver rows by column name."""
+    store = _store(spark, "silver_sections")
+    frames = []
+    for m in DEFAULT_OEMS:
+        raw = store.write(ingest.raw_ingest(messages(spark, source_dir, m)), f"{m.name}_raw")
+        frames.append(store.write(ingest.silver_sections(raw, m), f"{m.name}_silver"))
+    return union_by_name(frames)
+
+
+def dashboard_lights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the dashboard-light table of every OEM; return their rows together."""
+    store = _store(spark, "dashboard_lights")
+    return union_by_name([store.write(_light_rows(silver(spark, source_dir, m), m),
+                                      f"{m.name}_dashboard_lights") for m in DEFAULT_OEMS])
+
+
+def tire_pressures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measured wheel pressures of every OEM, one row per wheel entry."""
+    return union_by_name([array_metric_view(silver(spark, source_dir, m), m, "tire_pressures")
+                          for m in DEFAULT_OEMS if any(a.name == "tire_pressures" for a in m.arrays)])
+
+
+def oem_metric_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every OEM's metric feed (scalars, unjoined arrays, joined tyres), unstored."""
+    return _union_lazy(spark, source_dir)

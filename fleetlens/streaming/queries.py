@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.decode import envelope
 from fleetlens.mappings import DEFAULT_OEMS, PORSCHE, OemMapping
 from fleetlens.operators.combine import union_by_name
+from fleetlens.operators.extract import register_metric_views
 from fleetlens.session import new_run_folder
 from fleetlens.sources.broker import messages_path, read_topic, read_topic_stream, unit_factors_path
 from fleetlens.sources.tables import TableStore
@@ -131,3 +132,23 @@ def late_tire_row_drop(spark: SparkSession, source_dir: str, trigger_seconds: in
     """
     records = read_topic(spark, messages_path(source_dir, PORSCHE.name))
     return late_tyre_rows(records, PORSCHE, trigger_seconds)
+
+
+def streaming_metric_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-metric views over the streaming silver tables, read back through SQL.
+
+    Raw and silver run as streams; every scalar metric is then registered as
+    a view ``<oem>_<metric>`` over the silver stream, and the union of those
+    views, read with ``spark.table``, is streamed into a table.
+    """
+    job = _job(spark, source_dir, "streaming_metric_view", ("raw", "silver"))
+    job.run()
+    frames = []
+    for m in DEFAULT_OEMS:
+        register_metric_views(job._stream(f"{m.name}_silver"), m)
+        frames += [spark.table(f"{m.name}_{s.name}") for s in m.scalars]
+    views = union_by_name(frames)
+    job._prepare("scalar_views")
+    query = job.store.append_stream(views, "scalar_views")
+    query.awaitTermination()
+    return job.table("scalar_views")
