@@ -133,26 +133,26 @@ class TelemetryStream:
         self._schemas.update({f"{m.name}_raw": self._raw_schema() for m in oems})
         self._schemas.update({f"{m.name}_silver": self._silver_schema(m) for m in oems})
         if "raw" in stages:
-            yield lambda: [(f"{m.name}_raw", raw_ingest(self._source(m), self.strict))
+            yield "raw", lambda: [(f"{m.name}_raw", raw_ingest(self._source(m), self.strict))
                            for m in oems]
         if "silver" in stages:
-            yield lambda: [(f"{m.name}_silver", silver_sections(self._stream(f"{m.name}_raw"), m))
+            yield "silver", lambda: [(f"{m.name}_silver", silver_sections(self._stream(f"{m.name}_raw"), m))
                            for m in oems]
         if "lights" in stages:
-            yield lambda: [(f"{m.name}_dashboard_lights",
+            yield "lights", lambda: [(f"{m.name}_dashboard_lights",
                             dashboard_lights(self._stream(f"{m.name}_silver"), m)) for m in oems]
         joins = [m for m in oems if m.tire_join is not None and "join" in stages]
         for m in joins:
             self._ensure_control(m)
         if joins:
-            yield lambda: [(f"{m.name}_tire_pressure_joined", self._tyre_join(m)) for m in joins]
+            yield "join", lambda: [(f"{m.name}_tire_pressure_joined", self._tyre_join(m)) for m in joins]
         if "union" in stages:
-            yield lambda: [(f"{m.name}_metrics_union", self._oem_feed(m, "join" in stages))
-                           for m in oems]
-            yield lambda: [("oem_metrics_union", metrics_union(
+            yield "union", lambda: [(f"{m.name}_metrics_union", self._oem_feed(m, "join" in stages))
+                                    for m in oems]
+            yield "union", lambda: [("oem_metrics_union", metrics_union(
                 [self._stream(f"{m.name}_metrics_union") for m in oems]))]
         if "standardised" in stages:
-            yield lambda: [("oem_metrics_standardised", standardise_metrics(
+            yield "standardised", lambda: [("oem_metrics_standardised", standardise_metrics(
                 self._stream("oem_metrics_union"), self._units_catalog(),
                 self.length_unit, self.pressure_unit))]
 
@@ -168,14 +168,18 @@ class TelemetryStream:
         hpath = jvm.org.apache.hadoop.fs.Path(f"{self.store.path(name)}/_spark_metadata")
         hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
-    def run(self, trigger: dict | None = None) -> None:
+    def run(self, trigger: dict | None = None, from_stage: str = STAGES[0]) -> None:
         """Process what has arrived in every stage, stage by stage.
 
         With the default ``availableNow`` trigger each query stops once it has
         caught up, so a run is one incremental step of the whole job.
+        ``from_stage`` skips the stages before it (they have nothing new).
         """
         self.trigger = trigger or {"availableNow": True}
-        for build in self._waves():
+        first = STAGES.index(from_stage)
+        for stage, build in self._waves():
+            if STAGES.index(stage) < first:
+                continue
             queries = []
             for name, df in build():
                 self._prepare(name)
@@ -194,7 +198,7 @@ class TelemetryStream:
         """
         self.trigger = trigger or {"processingTime": "1 minute"}
         queries = []
-        for build in self._waves():
+        for _, build in self._waves():
             for name, df in build():
                 self._prepare(name)
                 queries.append(self._start(df, name))
@@ -232,7 +236,7 @@ class TelemetryStream:
             marks = [r for r in rows if r[3] in m.tire_join.inputs]
             self.spark.createDataFrame(marks, _TYRE_VIEW).write.mode("append").parquet(
                 self._control_path(m))
-        self.run()
+        self.run(from_stage="join")
 
     def table(self, name: str) -> DataFrame:
         """A stored table as a batch DataFrame (only committed rows)."""
