@@ -107,23 +107,38 @@ def _element_row(a: ArrayMetric):
 _ROW_DDL = "array<struct<" + ", ".join(f"{n}: {t}" for n, t in METRIC_ROW) + ">>"
 
 
-def unjoined_metrics(silver: DataFrame, mapping: OemMapping, strict: bool = False) -> DataFrame:
-    """All scalar rows and all rows of arrays outside the tyre join, in one scan.
-
-    Scalars give one struct each; each array section is typed, mapped to the
-    same struct and concatenated, and a single ``inline`` emits the rows.
-    Columns: core plus :data:`METRIC_ROW`.
-    """
+def _metric_rows(silver: DataFrame, mapping: OemMapping, scalars, arrays, strict: bool,
+                 carry: tuple[str, ...]) -> DataFrame:
     parts = [F.array(*[F.struct(*[p.alias(n) for n, p in _scalar_parts(m, strict).items()])
-                       for m in mapping.scalars])] if mapping.scalars else []
+                       for m in scalars])] if scalars else []
     empty = F.array().cast(_ROW_DDL)
-    for a in mapping.unjoined_arrays:
+    for a in arrays:
         rows = F.transform(_typed_elements(a.section, a), _element_row(a))
         parts.append(F.coalesce(rows, empty))
     if not parts:
         raise ValueError(f"{mapping.name} maps no metrics")
     every = parts[0] if len(parts) == 1 else F.concat(*parts)
-    return silver.select(*CORE_COLUMNS, F.inline(every))
+    return silver.select(*CORE_COLUMNS, F.inline(every), *carry)
+
+
+def unjoined_metrics(silver: DataFrame, mapping: OemMapping, strict: bool = False) -> DataFrame:
+    """All scalar rows and all rows of arrays outside the tyre join, in one scan.
+
+    Scalars give one struct each; each array section is typed, mapped to the
+    same struct and concatenated, and a single ``inline`` emits the rows.
+    Columns: core plus :data:`METRIC_ROW`.
+    """
+    return _metric_rows(silver, mapping, mapping.scalars, mapping.unjoined_arrays, strict, ())
+
+
+def array_metrics(silver: DataFrame, mapping: OemMapping, names: tuple[str, ...] | None = None,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of several array metrics from one scan (all of the mapping's by default).
+
+    Columns: core, :data:`METRIC_ROW` (values as double) and ``carry``.
+    """
+    arrays = mapping.arrays if names is None else tuple(mapping.array(n) for n in names)
+    return _metric_rows(silver, mapping, (), arrays, False, carry)
 
 
 def dashboard_lights(silver: DataFrame, mapping: OemMapping) -> DataFrame:

@@ -19,6 +19,7 @@ from fleetlens.operators import ingest
 from fleetlens.operators.combine import (metrics_union, tire_difference_join as _diff_join,
                                          union_by_name)
 from fleetlens.operators.extract import array_metric_view, scalar_metric_view
+from fleetlens.operators.extract import array_metrics as _array_rows
 from fleetlens.operators.extract import dashboard_lights as _light_rows
 from fleetlens.operators.extract import scalar_metrics as _scalar_metrics
 from fleetlens.operators.standardise import standard_unit_assignment as _assign_units
@@ -168,13 +169,9 @@ def scalar_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def array_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every array reading of both OEMs, unjoined, with values as doubles."""
-    frames = []
-    for m in DEFAULT_OEMS:
-        s = silver(spark, source_dir, m)
-        frames += [array_metric_view(s, m, a.name) for a in m.arrays]
-    out = union_by_name(frames)
-    return out.select(*CORE_COLUMNS, "metric_name", F.col("metric_value").cast("double"),
-                      "metric_value_detail", "metric_unit", "metric_timestamp")
+    out = union_by_name([_array_rows(silver(spark, source_dir, m), m) for m in DEFAULT_OEMS])
+    return out.select(*CORE_COLUMNS, "metric_name", "metric_value", "metric_value_detail",
+                      "metric_unit", "metric_timestamp")
 
 
 # -- joins and unions ---------------------------------------------------------

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.mappings import OemMapping
-from fleetlens.operators.extract import array_metric_view
+from fleetlens.operators.extract import array_metrics
 from fleetlens.operators.ingest import raw_ingest, silver_sections
 
 #: Largest batch sequence joined by broadcast; longer ones are shuffled.
@@ -41,11 +41,9 @@ def _delay_ms(delay: str) -> int:
 def tyre_inputs_with_arrival(records: DataFrame, mapping: OemMapping) -> DataFrame:
     """The three tyre-join inputs of a topic, each row with its broker arrival time."""
     silver = silver_sections(raw_ingest(records, carry=("timestamp",)), mapping, carry=("timestamp",))
-    views = [array_metric_view(silver, mapping, n, carry=("timestamp",))
-             .select("metric_name", "oem", "vin", "ingestion_timestamp", "metric_value_detail",
-                     F.col("timestamp").alias("arrival"))
-             for n in mapping.tire_join.inputs]
-    return reduce(DataFrame.unionByName, views)
+    rows = array_metrics(silver, mapping, mapping.tire_join.inputs, carry=("timestamp",))
+    return rows.select("metric_name", "oem", "vin", "ingestion_timestamp", "metric_value_detail",
+                       F.col("timestamp").alias("arrival"))
 
 
 def late_tyre_rows(records: DataFrame, mapping: OemMapping, trigger_seconds: int = 60) -> DataFrame:
