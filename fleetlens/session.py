@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     # press on executor memory; fixed for a checkpoint once it is created.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Commit a changelog per batch instead of uploading a full snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

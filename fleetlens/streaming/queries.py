@@ -20,7 +20,7 @@ from fleetlens.session import new_run_folder
 from fleetlens.sources.broker import messages_path, read_topic, read_topic_stream, unit_factors_path
 from fleetlens.sources.tables import TableStore
 from fleetlens.streaming.lateness import late_tyre_rows
-from fleetlens.streaming.pipeline import TelemetryStream
+from fleetlens.streaming.pipeline import STAGES, TelemetryStream
 
 
 def _job(spark: SparkSession, source_dir: str, name: str, stages: tuple[str, ...],
@@ -76,8 +76,7 @@ def tire_join_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def telemetry_stream_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole job as streams, every stored table checkpointed; pending rows released."""
-    job = _job(spark, source_dir, "telemetry_stream_build", ("raw", "silver", "lights", "join",
-                                                             "union", "standardised"))
+    job = _job(spark, source_dir, "telemetry_stream_build", STAGES)
     job.run()
     job.release()
     return job.table("oem_metrics_standardised")
@@ -88,31 +87,31 @@ def land_records(records: DataFrame, folder: str) -> None:
     records.write.mode("append").parquet(folder)
 
 
-def telemetry_stream_restart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stop the streaming job after the first half of the records and restart it.
+def replay_with_restart(spark: SparkSession, source_dir: str, root: str,
+                        oems: tuple[OemMapping, ...] = DEFAULT_OEMS) -> TelemetryStream:
+    """Replay the archived topics in two drops, restarting the job in between.
 
     Records land in two drops split at the median ingestion time, so no
     record of the second drop is behind the tyre join's watermark: one run
     of every stage on the first drop, then a new job object restarts from the
-    same checkpoints (join state included) once the second drop has landed.
-    A last run with nothing new must add no rows.
+    same checkpoints (join state included) once the second drop has landed,
+    and pending join rows are released.  A last run with nothing new must add
+    no rows.  Returns the restarted job.
     """
-    root = new_run_folder(spark, "telemetry_stream_restart")
-    stages = ("raw", "silver", "lights", "join", "union", "standardised")
-    landing = {m.name: f"{root}/landing/{m.name}" for m in DEFAULT_OEMS}
+    landing = {m.name: f"{root}/landing/{m.name}" for m in oems}
     drops = {}
-    for m in DEFAULT_OEMS:
+    for m in oems:
         records = read_topic(spark, messages_path(source_dir, m.name))
         t = envelope(F.col("value"))["ingestion_timestamp"].cast("double")
         middle = records.select(F.percentile_approx(t, 0.5).alias("t")).first()["t"]
         early = F.coalesce(t <= F.lit(middle), F.lit(False))
         drops[m.name] = (records.where(early), records.where(~early))
-    for m in DEFAULT_OEMS:
+    for m in oems:
         land_records(drops[m.name][0], landing[m.name])
-    _job(spark, source_dir, "", stages, sources=landing, root=root).run()
-    for m in DEFAULT_OEMS:
+    _job(spark, source_dir, "", STAGES, oems=oems, sources=landing, root=root).run()
+    for m in oems:
         land_records(drops[m.name][1], landing[m.name])
-    restarted = _job(spark, source_dir, "", stages, sources=landing, root=root)
+    restarted = _job(spark, source_dir, "", STAGES, oems=oems, sources=landing, root=root)
     restarted.run()
     restarted.release()
     before = restarted.table("oem_metrics_standardised").count()
@@ -120,7 +119,16 @@ def telemetry_stream_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     after = restarted.table("oem_metrics_standardised").count()
     if after != before:
         raise RuntimeError(f"a run with no new input added {after - before} rows")
-    return restarted.table("oem_metrics_standardised")
+    return restarted
+
+
+def telemetry_stream_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The streaming job stopped after the first half of the records and restarted.
+
+    See :func:`replay_with_restart`; returns the standardised metrics.
+    """
+    root = new_run_folder(spark, "telemetry_stream_restart")
+    return replay_with_restart(spark, source_dir, root).table("oem_metrics_standardised")
 
 
 def late_tire_row_drop(spark: SparkSession, source_dir: str, trigger_seconds: int = 60) -> DataFrame:

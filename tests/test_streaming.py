@@ -10,6 +10,7 @@ from fleetlens.operators.extract import unjoined_metrics
 from fleetlens.operators.standardise import standardise_metrics
 from fleetlens.plans import queries as q
 from fleetlens.streaming import queries as s
+from fleetlens.streaming.pipeline import STAGES
 
 SF = "sf0.001"
 
@@ -21,17 +22,29 @@ def test_tire_join_stream_equals_batch_join(spark):
     assert rows(s.tire_join_stream(spark, folder).toPandas()) == rows(batch.toPandas())
 
 
-def test_stream_build_and_restart_equal_batch(spark):
+def test_stream_build_and_restart_equal_batch(spark, scratch):
     folder = data_dir(SF)
     batch = rows(q.oem_metrics_standardised(spark, folder).toPandas())
     joined_null_time = q.porsche_tire_pressure_joined(spark, folder).where(
         F.col("ingestion_timestamp").isNull()).count()
     built = rows(s.telemetry_stream_build(spark, folder).toPandas())
-    restarted = rows(s.telemetry_stream_restart(spark, folder).toPandas())
-    assert built == restarted
     assert len(built) == len(batch) - joined_null_time
     assert set(built) <= set(batch)
 
+    uninterrupted = s._job(spark, folder, "", STAGES, root=f"{scratch}/whole")
+    uninterrupted.run()
+    uninterrupted.release()
+    restarted = s.replay_with_restart(spark, folder, f"{scratch}/restart")
+    tables = [f"{m.name}_{t}" for m in DEFAULT_OEMS
+              for t in ("raw", "silver", "dashboard_lights", "metrics_union")]
+    tables += ["porsche_tire_pressure_joined", "oem_metrics_union", "oem_metrics_standardised"]
+    assert len(tables) == 11
+    for name in tables:
+        whole, again = uninterrupted.table(name), restarted.table(name)
+        text = [F.to_json(c).alias(c) if t == "variant" else F.col(c) for c, t in whole.dtypes]
+        assert rows(whole.select(text).toPandas()) == rows(again.select(text).toPandas()), name
+    assert rows(restarted.table("oem_metrics_standardised").toPandas()) == built
+
 
 def test_stateless_stream_equals_batch(spark):
     folder = data_dir(SF)
