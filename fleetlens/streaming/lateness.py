@@ -46,12 +46,49 @@ def tyre_inputs_with_arrival(records: DataFrame, mapping: OemMapping) -> DataFra
                        F.col("timestamp").alias("arrival"))
 
 
-def late_tyre_rows(records: DataFrame, mapping: OemMapping, trigger_seconds: int = 60) -> DataFrame:
+def _watermarks(per_batch: DataFrame, names: list[str], delay: int,
+                block_batches: int) -> DataFrame:
+    """The watermark each micro-batch starts with, from per-batch maxima.
+
+    Running maxima are taken in two levels so no window holds more than one
+    block of batches: block maxima carried forward over the (small) block
+    sequence, then running maxima inside each block.  The query watermark
+    after a batch is the least of the inputs' running maxima minus the
+    delay, once every input has data; it never decreases, so the watermark a
+    batch starts with is the one after the batch before it.
+    """
+    blocked = per_batch.withColumn("block", F.floor(F.col("batch") / block_batches))
+    block_max = blocked.groupBy("block").agg(*[F.max(n).alias(n) for n in names])
+    before_block = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_max.select("block", *[F.max(n).over(before_block).alias(f"{n}_before")
+                                          for n in names])
+    n_blocks = carried.limit(MAX_BROADCAST_BATCHES + 1).count()
+    carried = F.broadcast(carried) if n_blocks <= MAX_BROADCAST_BATCHES else carried
+    in_block = (Window.partitionBy("block").orderBy("batch")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = blocked.join(carried, "block")
+
+    def after(cols):
+        ready = reduce(lambda a, b: a & b, [c.isNotNull() for c in cols])
+        return F.when(ready, F.least(*cols) - delay)
+
+    running = [F.greatest(F.max(n).over(in_block), F.col(f"{n}_before")) for n in names]
+    previous = Window.partitionBy("block").orderBy("batch")
+    stepped = joined.select("batch", "block", *[F.col(f"{n}_before") for n in names],
+                            after(running).alias("after_ms"))
+    start_of_block = after([F.col(f"{n}_before") for n in names])
+    return stepped.select("batch", F.coalesce(F.lag("after_ms").over(previous), start_of_block)
+                          .alias("watermark_ms"))
+
+
+def late_tyre_rows(records: DataFrame, mapping: OemMapping, trigger_seconds: int = 60,
+                   block_seconds: int = 86400) -> DataFrame:
     """The tyre-join input rows a replay of ``records`` drops behind the watermark.
 
     Columns: ``input`` (which of the three arrays), core columns, wheel,
     ``arrival``, ``batch`` (micro-batch start), ``watermark`` and
     ``behind_seconds`` (how far the row's ingestion time is behind it).
+    ``block_seconds`` bounds how many batches one window task handles.
     """
     if mapping.tire_join is None:
         raise ValueError(f"{mapping.name} has no tyre join")
@@ -61,17 +98,10 @@ def late_tyre_rows(records: DataFrame, mapping: OemMapping, trigger_seconds: int
             .withColumnRenamed("metric_name", "input")
             .withColumn("batch", F.floor(F.unix_seconds("arrival") / trigger_seconds))
             .withColumn("event_ms", F.floor(F.unix_micros("ingestion_timestamp") / 1000)))
-    per_batch = (rows.groupBy("batch").pivot("input", names)
-                 .agg(F.max("event_ms")))
-    upto = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = [F.max(F.col(n)).over(upto) for n in names]
-    ready = reduce(lambda a, b: a & b, [r.isNotNull() for r in running])
-    after = per_batch.select("batch", F.when(ready, F.least(*running) - delay).alias("after_ms"))
-    # A batch drops rows behind the watermark the batches before it left.
-    before = after.select("batch", F.max("after_ms").over(
-        Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)).alias("watermark_ms"))
-    n_batches = before.limit(MAX_BROADCAST_BATCHES + 1).count()
-    marks = F.broadcast(before) if n_batches <= MAX_BROADCAST_BATCHES else before
+    per_batch = rows.groupBy("batch").pivot("input", names).agg(F.max("event_ms"))
+    marks = _watermarks(per_batch, names, delay, max(1, block_seconds // trigger_seconds))
+    n_batches = marks.limit(MAX_BROADCAST_BATCHES + 1).count()
+    marks = F.broadcast(marks) if n_batches <= MAX_BROADCAST_BATCHES else marks
     late = (rows.join(marks, "batch")
             .where(F.col("watermark_ms").isNotNull()
                    & (F.col("event_ms") <= F.col("watermark_ms"))))

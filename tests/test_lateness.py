@@ -31,3 +31,9 @@ def test_report_matches_rows_a_replayed_stream_drops(spark, scratch):
             dropped += sum(o.get("numRowsDroppedByWatermark", 0)
                            for o in progress["stateOperators"])
     assert dropped == expected
+
+
+def test_block_size_does_not_change_the_report(spark):
+    records = read_topic(spark, f"{data_dir('odd')}/porsche_messages.parquet")
+    counts = {b: late_tyre_rows(records, PORSCHE, 600, b).count() for b in (600, 7200, 10**9)}
+    assert len(set(counts.values())) == 1
