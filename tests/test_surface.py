@@ -50,3 +50,11 @@ def test_kafka_options_carry_credentials_only_in_jaas():
     assert options["maxOffsetsPerTrigger"] == "1000"
     assert [k for k, v in options.items() if "s3cr3t" in v] == ["kafka.sasl.jaas.config"]
     assert len(DEFAULT_OEMS) == 2
+
+
+def test_payload_round_trips_through_json(spark):
+    payloads = q.payload_to_variant(spark, data_dir("odd")).where(F.col("payload").isNotNull())
+    text = payloads.select(F.to_json("payload").alias("a"))
+    again = text.select("a", F.to_json(F.parse_json("a")).alias("b"))
+    assert again.count() > 0
+    assert again.where(F.col("a") != F.col("b")).count() == 0
