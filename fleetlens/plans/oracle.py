@@ -39,6 +39,11 @@ def _json_path(section_path: str, leaf: str) -> str:
     return section_path + leaf[1:]
 
 
+def _at(doc: str, path: str) -> str:
+    """The JSON value at ``path`` inside the JSON column ``doc``."""
+    return f"json_extract({doc}, '{path}')"
+
+
 def decoded(table: str) -> str:
     """Broker records with envelope fields and the payload as JSON (or NULL)."""
     return f"""
@@ -67,14 +72,14 @@ def _section_path(mapping: OemMapping, column: str) -> str:
 
 def scalar_view(mapping: OemMapping, m: ScalarMetric, with_unit: bool | None = None) -> str:
     base = _section_path(mapping, m.section)
-    value = f"json_extract(p, '{_json_path(base, m.value)}')"
-    ts = f"json_extract(p, '{_json_path(base, m.timestamp)}')"
+    value = _at("p", _json_path(base, m.value))
+    ts = _at("p", _json_path(base, m.timestamp))
     unit_col = ""
     if with_unit is None:
         with_unit = m.unit is not None
     if with_unit:
-        unit_col = (f"{_text(chr(39).join(['json_extract(p, ', _json_path(base, m.unit), ')']))}"
-                    if m.unit else "CAST(NULL AS VARCHAR)") + " AS metric_unit, "
+        unit = _text(_at("p", _json_path(base, m.unit))) if m.unit else "CAST(NULL AS VARCHAR)"
+        unit_col = f"{unit} AS metric_unit, "
     return f"""
     SELECT oem, vin, ingestion_timestamp, '{m.name}' AS metric_name,
            {_number(value)} AS metric_value, {unit_col}{_time(ts)} AS metric_timestamp
@@ -100,11 +105,11 @@ def array_view(mapping: OemMapping, a: ArrayMetric, value_type: str | None = Non
     shape = a.shape
     sql_type = value_type or ("DOUBLE" if shape.value_type == "double" else "INTEGER")
     cols = [f"'{a.name}' AS metric_name",
-            f"{_strict_number('json_extract(e, ' + chr(39) + '$.' + shape.value + chr(39) + ')', sql_type)} AS metric_value"]
-    cols.append(f"json_extract_string(e, '$.{shape.detail}') AS metric_value_detail")
+            f"{_strict_number(_at('e', '$.' + shape.value), sql_type)} AS metric_value",
+            f"json_extract_string(e, '$.{shape.detail}') AS metric_value_detail"]
     if shape.unit:
         cols.append(f"json_extract_string(e, '$.{shape.unit}') AS metric_unit")
-    cols.append(f"{_time(chr(39).join(['json_extract(e, ', '$.timestamp', ')']))} AS metric_timestamp")
+    cols.append(f"{_time(_at('e', '$.timestamp'))} AS metric_timestamp")
     return f"""
     SELECT oem, vin, ingestion_timestamp, {', '.join(cols)}
     FROM ({_elements(mapping, a.section)})"""
@@ -116,7 +121,7 @@ def lights(mapping: OemMapping) -> str:
            json_extract_string(e, '$.data.name') AS dashboard_light_name,
            json_extract_string(e, '$.data.state') AS dashboard_light_state,
            json_extract_string(e, '$.failure') AS dashboard_light_failure,
-           {_time(chr(39).join(['json_extract(e, ', '$.timestamp', ')']))} AS dashboard_light_timestamp
+           {_time(_at('e', '$.timestamp'))} AS dashboard_light_timestamp
     FROM ({_elements(mapping, mapping.lights_section)})"""
 
 

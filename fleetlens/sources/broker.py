@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleetlens.sources.paths import is_file
+
 #: The record schema of Spark's Kafka source, declared rather than inferred
 #: (archived tables spell the last column in lower case).
 RECORD_SCHEMA = T.StructType([
@@ -96,13 +98,6 @@ def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None
     return spread(df, min_partitions or spark.sparkContext.defaultParallelism)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
 def read_topic_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Archived records of one topic as a stream, from the earliest record.
 
@@ -112,7 +107,7 @@ def read_topic_stream(spark: SparkSession, path: str, **options: str) -> DataFra
     go to the file source.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA).options(**options)
-    if not _is_file(spark, path):
+    if not is_file(spark, path):
         return reader.parquet(path)
     # A single archived file arrives as one input split per micro-batch;
     # spread it so the stages after it are not single tasks.

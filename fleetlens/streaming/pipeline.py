@@ -32,6 +32,7 @@ from fleetlens.operators.extract import (array_metric_view, dashboard_lights,
 from fleetlens.operators.ingest import raw_ingest, silver_sections
 from fleetlens.operators.standardise import standardise_metrics
 from fleetlens.sources.broker import read_topic_stream
+from fleetlens.sources.paths import exists, make_dirs
 from fleetlens.sources.tables import TableStore
 
 #: Every stage, in the order a run starts them.
@@ -100,10 +101,7 @@ class TelemetryStream:
 
     def _ensure_control(self, mapping: OemMapping) -> None:
         path = self._control_path(mapping)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
+        if not exists(self.spark, path):
             self.spark.createDataFrame([], _TYRE_VIEW).write.parquet(path)
 
     def _units_catalog(self) -> UnitCatalog:
@@ -136,8 +134,9 @@ class TelemetryStream:
             yield "raw", lambda: [(f"{m.name}_raw", raw_ingest(self._source(m), self.strict))
                            for m in oems]
         if "silver" in stages:
-            yield "silver", lambda: [(f"{m.name}_silver", silver_sections(self._stream(f"{m.name}_raw"), m))
-                           for m in oems]
+            yield "silver", lambda: [(f"{m.name}_silver",
+                                      silver_sections(self._stream(f"{m.name}_raw"), m))
+                                     for m in oems]
         if "lights" in stages:
             yield "lights", lambda: [(f"{m.name}_dashboard_lights",
                             dashboard_lights(self._stream(f"{m.name}_silver"), m)) for m in oems]
@@ -145,10 +144,11 @@ class TelemetryStream:
         for m in joins:
             self._ensure_control(m)
         if joins:
-            yield "join", lambda: [(f"{m.name}_tire_pressure_joined", self._tyre_join(m)) for m in joins]
+            yield "join", lambda: [(f"{m.name}_tire_pressure_joined", self._tyre_join(m))
+                                   for m in joins]
         if "union" in stages:
-            yield "union", lambda: [(f"{m.name}_metrics_union", self._oem_feed(m, "join" in stages))
-                                    for m in oems]
+            yield "union", lambda: [(f"{m.name}_metrics_union",
+                                     self._oem_feed(m, "join" in stages)) for m in oems]
             yield "union", lambda: [("oem_metrics_union", metrics_union(
                 [self._stream(f"{m.name}_metrics_union") for m in oems]))]
         if "standardised" in stages:
@@ -164,9 +164,7 @@ class TelemetryStream:
         plain folder; an empty log makes that decision right before the first
         commit.
         """
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.store.path(name)}/_spark_metadata")
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+        make_dirs(self.spark, f"{self.store.path(name)}/_spark_metadata")
 
     def run(self, trigger: dict | None = None, from_stage: str = STAGES[0]) -> None:
         """Process what has arrived in every stage, stage by stage.
