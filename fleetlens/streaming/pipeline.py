@@ -126,35 +126,53 @@ class TelemetryStream:
         return joined.where(~F.col("metric_unit_target").eqNullSafe(F.lit(END_MARKER)))
 
     def _waves(self):
-        """Stages in dependency order; each wave's queries can run together."""
+        """Stored tables in dependency order, as waves of independent tables.
+
+        Each wave is a list of ``(stage, table, build)``; the tables of one
+        wave only read tables of earlier waves, so their queries run together.
+        """
         stages, oems = set(self.stages), self.oems
         self._schemas.update({f"{m.name}_raw": self._raw_schema() for m in oems})
         self._schemas.update({f"{m.name}_silver": self._silver_schema(m) for m in oems})
-        if "raw" in stages:
-            yield "raw", lambda: [(f"{m.name}_raw", raw_ingest(self._source(m), self.strict))
-                           for m in oems]
-        if "silver" in stages:
-            yield "silver", lambda: [(f"{m.name}_silver",
-                                      silver_sections(self._stream(f"{m.name}_raw"), m))
-                                     for m in oems]
-        if "lights" in stages:
-            yield "lights", lambda: [(f"{m.name}_dashboard_lights",
-                            dashboard_lights(self._stream(f"{m.name}_silver"), m)) for m in oems]
-        joins = [m for m in oems if m.tire_join is not None and "join" in stages]
-        for m in joins:
-            self._ensure_control(m)
-        if joins:
-            yield "join", lambda: [(f"{m.name}_tire_pressure_joined", self._tyre_join(m))
-                                   for m in joins]
-        if "union" in stages:
-            yield "union", lambda: [(f"{m.name}_metrics_union",
-                                     self._oem_feed(m, "join" in stages)) for m in oems]
-            yield "union", lambda: [("oem_metrics_union", metrics_union(
-                [self._stream(f"{m.name}_metrics_union") for m in oems]))]
-        if "standardised" in stages:
-            yield "standardised", lambda: [("oem_metrics_standardised", standardise_metrics(
+        joined = {m.name for m in oems if m.tire_join is not None and "join" in stages}
+        for m in oems:
+            if m.name in joined:
+                self._ensure_control(m)
+
+        def raw(m):
+            return lambda: raw_ingest(self._source(m), self.strict)
+
+        def silver(m):
+            return lambda: silver_sections(self._stream(f"{m.name}_raw"), m)
+
+        def lights(m):
+            return lambda: dashboard_lights(self._stream(f"{m.name}_silver"), m)
+
+        def join(m):
+            return lambda: self._tyre_join(m)
+
+        def feed(m):
+            return lambda: self._oem_feed(m, m.name in joined)
+
+        waves = [
+            [("raw", f"{m.name}_raw", raw(m)) for m in oems],
+            [("silver", f"{m.name}_silver", silver(m)) for m in oems],
+            [("lights", f"{m.name}_dashboard_lights", lights(m)) for m in oems]
+            + [("join", f"{m.name}_tire_pressure_joined", join(m)) for m in oems
+               if m.name in joined]
+            + [("union", f"{m.name}_metrics_union", feed(m)) for m in oems
+               if m.name not in joined],
+            [("union", f"{m.name}_metrics_union", feed(m)) for m in oems if m.name in joined],
+            [("union", "oem_metrics_union", lambda: metrics_union(
+                [self._stream(f"{m.name}_metrics_union") for m in oems]))],
+            [("standardised", "oem_metrics_standardised", lambda: standardise_metrics(
                 self._stream("oem_metrics_union"), self._units_catalog(),
-                self.length_unit, self.pressure_unit))]
+                self.length_unit, self.pressure_unit))],
+        ]
+        for wave in waves:
+            wanted = [w for w in wave if w[0] in stages]
+            if wanted:
+                yield wanted
 
     def _prepare(self, name: str) -> None:
         """Create a table's sink log folder before anything reads the table.
@@ -175,13 +193,13 @@ class TelemetryStream:
         """
         self.trigger = trigger or {"availableNow": True}
         first = STAGES.index(from_stage)
-        for stage, build in self._waves():
-            if STAGES.index(stage) < first:
-                continue
+        for wave in self._waves():
             queries = []
-            for name, df in build():
+            for stage, name, build in wave:
+                if STAGES.index(stage) < first:
+                    continue
                 self._prepare(name)
-                queries.append(self._start(df, name))
+                queries.append(self._start(build(), name))
             for q in queries:
                 q.awaitTermination()
                 if q.exception() is not None:
@@ -196,10 +214,10 @@ class TelemetryStream:
         """
         self.trigger = trigger or {"processingTime": "1 minute"}
         queries = []
-        for _, build in self._waves():
-            for name, df in build():
+        for wave in self._waves():
+            for _, name, build in wave:
                 self._prepare(name)
-                queries.append(self._start(df, name))
+                queries.append(self._start(build(), name))
         return queries
 
     def _oem_feed(self, mapping: OemMapping, with_join: bool) -> DataFrame:
