@@ -47,7 +47,7 @@ def tyre_inputs_with_arrival(records: DataFrame, mapping: OemMapping) -> DataFra
 
 
 def _watermarks(per_batch: DataFrame, names: list[str], delay: int,
-                block_batches: int) -> DataFrame:
+                block_batches: int, small: bool) -> DataFrame:
     """The watermark each micro-batch starts with, from per-batch maxima.
 
     Running maxima are taken in two levels so no window holds more than one
@@ -62,8 +62,7 @@ def _watermarks(per_batch: DataFrame, names: list[str], delay: int,
     before_block = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select("block", *[F.max(n).over(before_block).alias(f"{n}_before")
                                           for n in names])
-    n_blocks = carried.limit(MAX_BROADCAST_BATCHES + 1).count()
-    carried = F.broadcast(carried) if n_blocks <= MAX_BROADCAST_BATCHES else carried
+    carried = F.broadcast(carried) if small else carried
     in_block = (Window.partitionBy("block").orderBy("batch")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     joined = blocked.join(carried, "block")
@@ -98,10 +97,15 @@ def late_tyre_rows(records: DataFrame, mapping: OemMapping, trigger_seconds: int
             .withColumnRenamed("metric_name", "input")
             .withColumn("batch", F.floor(F.unix_seconds("arrival") / trigger_seconds))
             .withColumn("event_ms", F.floor(F.unix_micros("ingestion_timestamp") / 1000)))
+    # The batch sequence is bounded by the arrival-time span, read from the
+    # broker timestamps alone (no payload parsing) before anything is joined.
+    first, last = records.select(F.min(F.unix_seconds("timestamp")),
+                                 F.max(F.unix_seconds("timestamp"))).first()
+    n_batches = 0 if first is None else last // trigger_seconds - first // trigger_seconds + 1
+    small = n_batches <= MAX_BROADCAST_BATCHES
     per_batch = rows.groupBy("batch").pivot("input", names).agg(F.max("event_ms"))
-    marks = _watermarks(per_batch, names, delay, max(1, block_seconds // trigger_seconds))
-    n_batches = marks.limit(MAX_BROADCAST_BATCHES + 1).count()
-    marks = F.broadcast(marks) if n_batches <= MAX_BROADCAST_BATCHES else marks
+    marks = _watermarks(per_batch, names, delay, max(1, block_seconds // trigger_seconds), small)
+    marks = F.broadcast(marks) if small else marks
     late = (rows.join(marks, "batch")
             .where(F.col("watermark_ms").isNotNull()
                    & (F.col("event_ms") <= F.col("watermark_ms"))))
