@@ -190,3 +190,12 @@ def test_topic_mismatch_is_exact(spark, scratch):
     got = sorted((r.topic, r.oem) for r in q.oem_topic_mismatch(spark, folder).collect())
     assert got == [("telemetry.ford", " Ford"), ("telemetry.ford", "FORD"),
                    ("telemetry.porsche", "ford")]
+
+
+def test_strict_job_fails_on_malformed_payload(spark, scratch):
+    from fleetlens.plans.batch import TelemetryJob
+    folder = write_source(spark, f"{scratch}/src", [envelope("ford", "F1", "{oops")], [])
+    job = TelemetryJob(spark, f"{scratch}/job", oems=(FORD,), strict=True)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        job.run({"ford": q.messages(spark, folder, FORD)}, spark.read.parquet(
+            f"{folder}/unit_factors.parquet"))
