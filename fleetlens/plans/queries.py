@@ -47,6 +47,20 @@ def silver(spark: SparkSession, source_dir: str, mapping: OemMapping) -> DataFra
     return ingest.silver_sections(raw, mapping)
 
 
+def shared_silver(spark: SparkSession, source_dir: str, mapping: OemMapping,
+                  store: TableStore) -> DataFrame:
+    """Silver rows that several branches read: stored once when the OEM has a tyre join.
+
+    The tyre join reads three sections besides the metric rows; storing the
+    silver table first means the payload JSON is parsed once instead of once
+    per branch.
+    """
+    rows = silver(spark, source_dir, mapping)
+    if mapping.tire_join is None:
+        return rows
+    return store.write(rows, f"{mapping.name}_silver")
+
+
 def _both(spark, source_dir, per_oem) -> DataFrame:
     return union_by_name([per_oem(messages(spark, source_dir, m)) for m in DEFAULT_OEMS])
 
@@ -177,22 +191,22 @@ def array_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- joins and unions ---------------------------------------------------------
 def tire_difference_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Porsche wheel pressures with their reported differences."""
-    s = silver(spark, source_dir, PORSCHE)
+    s = shared_silver(spark, source_dir, PORSCHE, _store(spark, "tire_difference_join"))
     return _diff_join(array_metric_view(s, PORSCHE, "tire_pressures"),
                       array_metric_view(s, PORSCHE, "tire_pressures_differences"))
 
 
 def porsche_tire_pressure_joined(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the joined porsche tyre table."""
-    joined = tire_join_of(silver(spark, source_dir, PORSCHE), PORSCHE)
-    return _store(spark, "porsche_tire_pressure_joined").write(
-        joined, "porsche_tire_pressure_joined")
+    store = _store(spark, "porsche_tire_pressure_joined")
+    joined = tire_join_of(shared_silver(spark, source_dir, PORSCHE, store), PORSCHE)
+    return store.write(joined, "porsche_tire_pressure_joined")
 
 
 def _oem_union(mapping: OemMapping):
     def query(spark: SparkSession, source_dir: str) -> DataFrame:
         store = _store(spark, f"{mapping.name}_metrics_union")
-        s = silver(spark, source_dir, mapping)
+        s = shared_silver(spark, source_dir, mapping, store)
         joined = None
         if mapping.tire_join is not None:
             joined = store.write(tire_join_of(s, mapping), f"{mapping.name}_tire_pressure_joined")
@@ -206,9 +220,10 @@ ford_metrics_union, porsche_metrics_union = _oem_union(FORD), _oem_union(PORSCHE
 
 def _union_lazy(spark: SparkSession, source_dir: str,
                 oems: tuple[OemMapping, ...] = DEFAULT_OEMS) -> DataFrame:
+    store = _store(spark, "metrics")
     feeds = []
     for m in oems:
-        s = silver(spark, source_dir, m)
+        s = shared_silver(spark, source_dir, m, store)
         joined = tire_join_of(s, m) if m.tire_join is not None else None
         feeds.append(_feed(s, m, joined))
     return metrics_union(feeds)
@@ -279,9 +294,10 @@ def odometer_in_meters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tire_pressure_standardised(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every wheel pressure in bars, with its target in bars."""
+    store = _store(spark, "tire_pressure_standardised")
     frames = []
     for m in DEFAULT_OEMS:
-        s = silver(spark, source_dir, m)
+        s = shared_silver(spark, source_dir, m, store)
         frames.append(tire_join_of(s, m) if m.tire_join is not None
                       else array_metric_view(s, m, "tire_pressures"))
     out = standardise_metrics(metrics_union(frames), units(spark, source_dir))
