@@ -1,4 +1,8 @@
-"""Exact results for two hand-made messages, and the edge cases around them."""
+"""Exact results for two hand-made messages, and the edge cases around them.
+
+Every message here, including the deliberately corrupted ones (cut-off or
+malformed JSON, repeated keys, junk values), is made up for the tests.
+"""
 
 import datetime as dt
 import json
@@ -98,6 +102,7 @@ def test_bad_payload_is_null_when_lenient_and_fails_when_strict(spark, response)
 
 
 def test_quarantine_reasons(spark):
+    # Corrupted envelopes made up for the test: no bytes, an array, cut-off JSON.
     topic = records(spark, FORD.topic, [None, b"[1, 2]", b'{"oem": "ford", "ve',
                                         envelope("ford", "F1", None),
                                         envelope("ford", "F1", ford_payload(), ingestion="x")])
