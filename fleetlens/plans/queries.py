@@ -219,8 +219,9 @@ ford_metrics_union, porsche_metrics_union = _oem_union(FORD), _oem_union(PORSCHE
 
 
 def _union_lazy(spark: SparkSession, source_dir: str,
-                oems: tuple[OemMapping, ...] = DEFAULT_OEMS) -> DataFrame:
-    store = _store(spark, "metrics")
+                oems: tuple[OemMapping, ...] = DEFAULT_OEMS,
+                store: TableStore | None = None) -> DataFrame:
+    store = store or _store(spark, "metrics")
     feeds = []
     for m in oems:
         s = shared_silver(spark, source_dir, m, store)
@@ -263,8 +264,17 @@ def telemetry_batch_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def oem_metrics_standardised(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every metric reading of both OEMs in standard units (stored)."""
-    return _batch_job(spark, source_dir, "oem_metrics_standardised")
+    """Every metric reading of both OEMs in standard units, stored.
+
+    Only the final table is kept: each topic is parsed once (an OEM with a
+    tyre join stores its silver table for the four branches that read it)
+    and the unions and conversion run in the same job as the final write.
+    :func:`telemetry_batch_build` stores every intermediate table instead.
+    """
+    store = _store(spark, "oem_metrics_standardised")
+    union = _union_lazy(spark, source_dir, store=store)
+    return store.write(standardise_metrics(union, units(spark, source_dir)),
+                       "oem_metrics_standardised")
 
 
 def ford_only_standardised(spark: SparkSession, source_dir: str) -> DataFrame:
