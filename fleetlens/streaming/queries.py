@@ -43,26 +43,37 @@ def topic_stream_read(spark: SparkSession, source_dir: str, **options: str) -> D
     return union_by_name([store.read(f"{m.name}_records") for m in DEFAULT_OEMS])
 
 
+def _run_twice(job: TelemetryStream, tables: list[str]) -> None:
+    """Run every stage, then rerun from the checkpoints: the rerun must add nothing."""
+    job.run()
+    before = {t: job.table(t).count() for t in tables}
+    job.run()
+    after = {t: job.table(t).count() for t in tables}
+    if after != before:
+        raise RuntimeError(f"a rerun with no new input changed row counts: {before} -> {after}")
+
+
 def raw_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land both topics into their raw tables as append streams; a rerun adds nothing."""
     job = _job(spark, source_dir, "raw_stream_ingest", ("raw",))
-    job.run()
-    job.run()
-    return union_by_name([job.table(f"{m.name}_raw") for m in DEFAULT_OEMS])
+    tables = [f"{m.name}_raw" for m in DEFAULT_OEMS]
+    _run_twice(job, tables)
+    return union_by_name([job.table(t) for t in tables])
 
 
 def dashboard_lights_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw, silver and light tables as chained streams; returns both light tables."""
     job = _job(spark, source_dir, "dashboard_lights_stream", ("raw", "silver", "lights"))
-    job.run()
-    return union_by_name([job.table(f"{m.name}_dashboard_lights") for m in DEFAULT_OEMS])
+    tables = [f"{m.name}_dashboard_lights" for m in DEFAULT_OEMS]
+    _run_twice(job, tables)
+    return union_by_name([job.table(t) for t in tables])
 
 
 def standardised_metrics_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stateless metric branch streamed through the unions to standard units."""
     job = _job(spark, source_dir, "standardised_metrics_stream",
                ("raw", "silver", "union", "standardised"))
-    job.run()
+    _run_twice(job, ["oem_metrics_standardised"])
     return job.table("oem_metrics_standardised")
 
 
