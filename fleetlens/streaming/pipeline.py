@@ -91,8 +91,10 @@ class TelemetryStream:
         self._schemas[name] = df.schema
         return self.store.append_stream(df, name, self.trigger)
 
-    def _stream(self, name: str) -> DataFrame:
-        return self.store.read_stream(name, self._schemas[name])
+    def table_stream(self, name: str) -> DataFrame:
+        """A stored table as a stream of its appended rows."""
+        schema = self._schemas.get(name) or self.store.read(name).schema
+        return self.store.read_stream(name, schema)
 
     def _source(self, mapping: OemMapping) -> DataFrame:
         if mapping.name in self.source_frames:
@@ -113,7 +115,7 @@ class TelemetryStream:
 
     # -- stages -------------------------------------------------------------
     def _tyre_join(self, mapping: OemMapping) -> DataFrame:
-        silver = self._stream(f"{mapping.name}_silver")
+        silver = self.table_stream(f"{mapping.name}_silver")
         control = self.spark.readStream.schema(_TYRE_VIEW).parquet(self._control_path(mapping))
         views = [array_metric_view(silver, mapping, n)
                  .select(*_TYRE_VIEW.names)
@@ -143,10 +145,10 @@ class TelemetryStream:
             return lambda: raw_ingest(self._source(m), self.strict)
 
         def silver(m):
-            return lambda: silver_sections(self._stream(f"{m.name}_raw"), m)
+            return lambda: silver_sections(self.table_stream(f"{m.name}_raw"), m)
 
         def lights(m):
-            return lambda: dashboard_lights(self._stream(f"{m.name}_silver"), m)
+            return lambda: dashboard_lights(self.table_stream(f"{m.name}_silver"), m)
 
         def join(m):
             return lambda: self._tyre_join(m)
@@ -164,9 +166,9 @@ class TelemetryStream:
                if m.name not in joined],
             [("union", f"{m.name}_metrics_union", feed(m)) for m in oems if m.name in joined],
             [("union", "oem_metrics_union", lambda: metrics_union(
-                [self._stream(f"{m.name}_metrics_union") for m in oems]))],
+                [self.table_stream(f"{m.name}_metrics_union") for m in oems]))],
             [("standardised", "oem_metrics_standardised", lambda: standardise_metrics(
-                self._stream("oem_metrics_union"), self._units_catalog(),
+                self.table_stream("oem_metrics_union"), self._units_catalog(),
                 self.length_unit, self.pressure_unit))],
         ]
         for wave in waves:
@@ -174,7 +176,7 @@ class TelemetryStream:
             if wanted:
                 yield wanted
 
-    def _prepare(self, name: str) -> None:
+    def prepare(self, name: str) -> None:
         """Create a table's sink log folder before anything reads the table.
 
         A file source decides at start whether a folder is a sink's output
@@ -198,7 +200,7 @@ class TelemetryStream:
             for stage, name, build in wave:
                 if STAGES.index(stage) < first:
                     continue
-                self._prepare(name)
+                self.prepare(name)
                 queries.append(self._start(build(), name))
             for q in queries:
                 q.awaitTermination()
@@ -216,15 +218,15 @@ class TelemetryStream:
         queries = []
         for wave in self._waves():
             for _, name, build in wave:
-                self._prepare(name)
+                self.prepare(name)
                 queries.append(self._start(build(), name))
         return queries
 
     def _oem_feed(self, mapping: OemMapping, with_join: bool) -> DataFrame:
-        silver = self._stream(f"{mapping.name}_silver")
+        silver = self.table_stream(f"{mapping.name}_silver")
         frames = [unjoined_metrics(silver, mapping, self.strict)]
         if mapping.tire_join is not None and with_join:
-            frames.append(self._stream(f"{mapping.name}_tire_pressure_joined"))
+            frames.append(self.table_stream(f"{mapping.name}_tire_pressure_joined"))
         return metrics_union(frames, with_tyre_join_columns=mapping.tire_join is not None)
 
     def _raw_schema(self) -> T.StructType:

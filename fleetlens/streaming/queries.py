@@ -164,10 +164,10 @@ def streaming_metric_view(spark: SparkSession, source_dir: str) -> DataFrame:
     job.run()
     frames = []
     for m in DEFAULT_OEMS:
-        register_metric_views(job._stream(f"{m.name}_silver"), m)
+        register_metric_views(job.table_stream(f"{m.name}_silver"), m)
         frames += [spark.table(f"{m.name}_{s.name}") for s in m.scalars]
     views = union_by_name(frames)
-    job._prepare("scalar_views")
+    job.prepare("scalar_views")
     query = job.store.append_stream(views, "scalar_views")
     query.awaitTermination()
     return job.table("scalar_views")
