@@ -8,6 +8,7 @@ read as a batch or replayed as a file stream.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -83,9 +84,11 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     splits - any large one - is returned as is, so no shuffle is added where
     the data is big.
     """
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
+    try:
+        splits = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        return df  # sessions without RDD access (Spark Connect) read as is
+    return df.repartition(min_partitions) if splits < min_partitions else df
 
 
 def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
