@@ -53,7 +53,7 @@ def silver_sections(raw: DataFrame, mapping: OemMapping, carry: tuple[str, ...]
                       *[variant_at(v, s.path).alias(s.column) for s in mapping.sections], *carry)
 
 
-def _rejection(value: Column) -> Column:
+def rejection_reason(value: Column) -> Column:
     """Why strict decoding rejects a record, or NULL if it accepts it."""
     text = envelope_text(value)
     response = text["response"]
@@ -73,7 +73,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
     rejected records move.
     """
     flagged = (messages
-               .select(*RECORD_ID, _rejection(F.col("value")).alias("reason"), "value")
+               .select(*RECORD_ID, rejection_reason(F.col("value")).alias("reason"), "value")
                .where(F.col("reason").isNotNull()))
     return flagged.dropDuplicates(list(RECORD_ID)).select(*RECORD_ID, "reason", "value")
 

@@ -126,7 +126,7 @@ def strict_payload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     frames = []
     for m in DEFAULT_OEMS:
         records = messages(spark, source_dir, m)
-        accepted = records.where(ingest._rejection(F.col("value")).isNull())
+        accepted = records.where(ingest.rejection_reason(F.col("value")).isNull())
         frames.append(ingest.raw_ingest(accepted, strict=True))
     return _store(spark, "strict_raw").write(union_by_name(frames), "raw")
 
