@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from fleetlens.mappings import OemMapping
 from fleetlens.operators.extract import array_metrics
 from fleetlens.operators.ingest import raw_ingest, silver_sections
+from fleetlens.sources.tables import TableStore
 
 #: Largest batch sequence joined by broadcast; longer ones are shuffled.
 MAX_BROADCAST_BATCHES = 1_000_000
@@ -81,13 +82,15 @@ def _watermarks(per_batch: DataFrame, names: list[str], delay: int,
 
 
 def late_tyre_rows(records: DataFrame, mapping: OemMapping, trigger_seconds: int = 60,
-                   block_seconds: int = 86400) -> DataFrame:
+                   block_seconds: int = 86400, store: TableStore | None = None) -> DataFrame:
     """The tyre-join input rows a replay of ``records`` drops behind the watermark.
 
     Columns: ``input`` (which of the three arrays), core columns, wheel,
     ``arrival``, ``batch`` (micro-batch start), ``watermark`` and
     ``behind_seconds`` (how far the row's ingestion time is behind it).
     ``block_seconds`` bounds how many batches one window task handles.
+    With a ``store`` the tyre rows are stored once, since both the batch
+    maxima and the final join read them; otherwise payloads are parsed twice.
     """
     if mapping.tire_join is None:
         raise ValueError(f"{mapping.name} has no tyre join")
@@ -97,6 +100,8 @@ def late_tyre_rows(records: DataFrame, mapping: OemMapping, trigger_seconds: int
             .withColumnRenamed("metric_name", "input")
             .withColumn("batch", F.floor(F.unix_seconds("arrival") / trigger_seconds))
             .withColumn("event_ms", F.floor(F.unix_micros("ingestion_timestamp") / 1000)))
+    if store is not None:
+        rows = store.write(rows, f"{mapping.name}_tyre_arrivals")
     # The batch sequence is bounded by the arrival-time span, read from the
     # broker timestamps alone (no payload parsing) before anything is joined.
     first, last = records.select(F.min(F.unix_seconds("timestamp")),

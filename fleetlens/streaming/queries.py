@@ -150,7 +150,8 @@ def late_tire_row_drop(spark: SparkSession, source_dir: str, trigger_seconds: in
     with the watermark it missed.
     """
     records = read_topic(spark, messages_path(source_dir, PORSCHE.name))
-    return late_tyre_rows(records, PORSCHE, trigger_seconds)
+    store = TableStore(spark, new_run_folder(spark, "late_tire_row_drop"))
+    return late_tyre_rows(records, PORSCHE, trigger_seconds, store=store)
 
 
 def streaming_metric_view(spark: SparkSession, source_dir: str) -> DataFrame:
