@@ -58,3 +58,11 @@ def test_payload_round_trips_through_json(spark):
     again = text.select("a", F.to_json(F.parse_json("a")).alias("b"))
     assert again.count() > 0
     assert again.where(F.col("a") != F.col("b")).count() == 0
+
+
+def test_tables_go_under_the_sessions_checkpoint_folder(spark):
+    from fleetlens.session import new_run_folder, storage_root
+    folder = spark.sparkContext.getCheckpointDir()
+    assert folder and storage_root(spark) == folder.rstrip("/")
+    a, b = new_run_folder(spark, "job"), new_run_folder(spark, "job")
+    assert a.startswith(folder.rstrip("/") + "/fleetlens/job-") and a != b
