@@ -33,14 +33,26 @@ def _job(spark: SparkSession, source_dir: str, name: str, stages: tuple[str, ...
 
 
 def topic_stream_read(spark: SparkSession, source_dir: str, **options: str) -> DataFrame:
-    """Both topics read as streams with the declared record schema, stored as they arrive."""
+    """Both topics read as streams with the declared record schema, stored as they arrive.
+
+    The stores are checkpointed: a second run from the same checkpoints finds
+    nothing new and must add no records.
+    """
     store = TableStore(spark, new_run_folder(spark, "topic_stream_read"))
-    queries = [store.append_stream(read_topic_stream(spark, messages_path(source_dir, m.name),
-                                                     **options), f"{m.name}_records")
-               for m in DEFAULT_OEMS]
-    for q in queries:
-        q.awaitTermination()
-    return union_by_name([store.read(f"{m.name}_records") for m in DEFAULT_OEMS])
+    names = [f"{m.name}_records" for m in DEFAULT_OEMS]
+
+    def run() -> dict[str, int]:
+        queries = [store.append_stream(read_topic_stream(spark, messages_path(source_dir, m.name),
+                                                         **options), name)
+                   for m, name in zip(DEFAULT_OEMS, names)]
+        for q in queries:
+            q.awaitTermination()
+        return {name: store.read(name).count() for name in names}
+
+    first, again = run(), run()
+    if first != again:
+        raise RuntimeError(f"a rerun with no new records changed row counts: {first} -> {again}")
+    return union_by_name([store.read(name) for name in names])
 
 
 def _run_twice(job: TelemetryStream, tables: list[str]) -> None:
