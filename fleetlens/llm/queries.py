@@ -7,11 +7,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.byte_repeats import repeated_bytes, sha256_without
 from fleetlens.llm.decontaminate import leaks
 from fleetlens.llm.jaccard import alike_groups
 from fleetlens.llm.mixture import mix
 from fleetlens.llm.personal_data import KINDS, fit_field
 from fleetlens.llm.quality import fit_quality
+from fleetlens.llm.repeats import length
+from fleetlens.llm.toxicity import fit_toxicity
+from fleetlens.llm.url_trees import judge
+from fleetlens.llm.vector_groups import vector_links
+from fleetlens.llm.word_repeats import repeated_words, words_without
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +73,51 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     known = F.filter("found", lambda s: s.pattern)
     return found.select("doc_id", *map(count, KINDS), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def byte_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that stand earlier in the corpus."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    removed = F.coalesce(length(F.col("removed")), F.lit(0))
+    return (documents.join(repeated_bytes(documents), "doc_id", "left")
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                    F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_spans"),
+                    sha256_without("text", "removed").alias("kept_sha256")))
+
+
+def word_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 13-word passages that stand in an earlier one."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return (documents.join(repeated_words(documents), "doc_id", "left")
+            .select("doc_id", words_without("text", "removed").alias("kept"), F.coalesce(length(F.col("removed")), F.lit(0)).alias("n_removed"))
+            .select("doc_id", "kept.n_words", "n_removed", F.col("kept.sha256").alias("kept_sha256")))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors linked by a cosine of at least 0.9; the first of each group is ``kept``."""
+    return (vector_links(_table(spark, folder, "embeddings"), least=0.9)
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+
+
+#: Verdict, host and start of path of the addresses with a known verdict.
+ADDRESS_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to use each page, judged by its address."""
+    return judge(_table(spark, folder, "pages"), ADDRESS_RULES)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four of five folds: ``held_out`` marks the fifth."""
+    held_out = _fold(5) == 0
+    documents = _table(spark, folder, "documents")
+    model = fit_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
+    return (documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
