@@ -9,60 +9,37 @@ with others, and suffixes still equal after the last are the repeats.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.repeats import covered, leading_digits, open_windows, symbols_of, with_open_runs
-from fleetlens.llm.textscan import Rolling, text_slices
+from fleetlens.llm.repeats import leading_digits, open_windows, packed, short, without
+from fleetlens.llm.textscan import Rolling
 
 #: Neighbouring suffixes that may share an anchor.
 SPREAD = 64
 
 
-def repeated_bytes(documents: DataFrame, *, depth: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Stretches of each document covered by ``depth``-byte strings that also start earlier.
+def remove_repeated_bytes(documents: DataFrame, *, depth: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Cut each byte that a ``depth``-byte string covers which also starts earlier.
 
     Earlier means in a document with a smaller key, or before in the same one.
-    Returns ``key`` and ``removed``, an array of (start, end) in UTF-8 bytes,
-    for documents that have any.  Texts shorter than ``depth``, empty or null
-    have none.
+    Returns for every document ``key``, ``size`` in UTF-8 bytes, ``kept`` (the
+    bytes left) and ``removed`` (stretches as start and end).  Texts shorter
+    than ``depth`` stay whole; null is an empty text.
     """
     texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     runs = leading_digits(texts, depth, min(SPREAD, depth), words=False)
 
-    def suffixes(batches):
-        for rows in text_slices(batches):
-            symbols, bounds = symbols_of(rows.column("text"), words=False)
-            row, first, count, gram, _ = open_windows(rows, bounds)
-            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            row = np.repeat(row, count)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(gram, count)), pa.array(Rolling(symbols)(at, at + depth).view(np.int64)),
-                 rows.column("id").take(pa.array(row)), pa.array(at - bounds[row])], ["gram", "suffix", "id", "start"])
+    def suffixes(symbols, bounds, ids, row, first, count, gram, alike):
+        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        row = np.repeat(row, count)
+        return pa.RecordBatch.from_arrays([pa.array(np.repeat(gram, count)), short(Rolling(symbols)(at, at + depth)),
+                                           ids.take(pa.array(row)), pa.array(at - bounds[row])], ["gram", "suffix", "id", "start"])
 
-    id_type = texts.schema["id"].dataType.simpleString()
     equal = Window.partitionBy("gram", "suffix").orderBy("id", "start")
-    last = (with_open_runs(texts, runs).mapInArrow(suffixes, f"gram long, suffix long, id {id_type}, start long")
-            .withColumn("number", F.row_number().over(equal)).where("number > 1"))
-    return covered(runs, last, depth).toDF(key, "removed")
-
-
-def sha256_without(text: Column | str, removed: Column | str) -> Column:
-    """SHA-256, in hexadecimal, of a text's UTF-8 bytes outside ``removed``."""
-    @F.pandas_udf("string")
-    def digest(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-        out = []
-        for own, spans in zip(texts, cuts):
-            data, done, kept = memoryview((own or "").encode()), 0, hashlib.sha256()
-            for span in spans if spans is not None else ():
-                kept.update(data[done:span["start"]])
-                done = span["end"]
-            kept.update(data[done:])
-            out.append(kept.hexdigest())
-        return pd.Series(out, dtype=object)
-    return digest(text, removed)
+    own = packed(texts)
+    id_type = texts.schema["id"].dataType.simpleString()
+    last = open_windows(own, runs, False, suffixes, f"gram long, suffix int, id {id_type}, start long")
+    return without(own, runs, last.withColumn("number", F.row_number().over(equal)).where("number > 1"), depth, False, key)

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.byte_repeats import repeated_bytes, sha256_without
+from fleetlens.llm.byte_repeats import remove_repeated_bytes
 from fleetlens.llm.decontaminate import leaks
 from fleetlens.llm.jaccard import alike_groups
 from fleetlens.llm.mixture import mix
@@ -17,7 +17,7 @@ from fleetlens.llm.repeats import length
 from fleetlens.llm.toxicity import fit_toxicity
 from fleetlens.llm.url_trees import judge
 from fleetlens.llm.vector_groups import vector_links
-from fleetlens.llm.word_repeats import repeated_words, words_without
+from fleetlens.llm.word_repeats import remove_repeated_words
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,20 +77,16 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 100-byte strings that stand earlier in the corpus."""
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
-    removed = F.coalesce(length(F.col("removed")), F.lit(0))
-    return (documents.join(repeated_bytes(documents), "doc_id", "left")
-            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
-                    F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_spans"),
-                    sha256_without("text", "removed").alias("kept_sha256")))
+    return (remove_repeated_bytes(_table(spark, folder, "documents"), depth=100)
+            .select("doc_id", F.col("size").alias("n_bytes"), length("removed").alias("n_removed"),
+                    F.array_size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
 
 
 def word_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 13-word passages that stand in an earlier one."""
-    documents = _table(spark, folder, "documents").select("doc_id", "text")
-    return (documents.join(repeated_words(documents), "doc_id", "left")
-            .select("doc_id", words_without("text", "removed").alias("kept"), F.coalesce(length(F.col("removed")), F.lit(0)).alias("n_removed"))
-            .select("doc_id", "kept.n_words", "n_removed", F.col("kept.sha256").alias("kept_sha256")))
+    return (remove_repeated_words(_table(spark, folder, "documents"), window=13)
+            .select("doc_id", F.col("size").alias("n_words"), length("removed").alias("n_removed"),
+                    F.sha2("kept", 256).alias("kept_sha256")))
 
 
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:

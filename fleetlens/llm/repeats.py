@@ -4,17 +4,19 @@ A window is a fixed number of consecutive symbols of one document.  Moving
 every window through a shuffle would move the corpus many times over.  Instead,
 windows travel in runs that share an anchor (``textscan.anchored_windows``): a
 run is settled at once where an equal run stands earlier, and only runs at the
-edge of a repeat are taken apart.
+edge of a repeat are taken apart.  Two hashes, of 64 and 32 bits, tell windows
+apart.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.textscan import Words, anchored_windows, byte_symbols, text_bytes, text_slices
+from fleetlens.llm.textscan import SLICE_BYTES, Words, anchored_windows, byte_symbols, text_bytes, text_slices
 from fleetlens.session import storage_root
 
 #: A run's place holds the first window's start times this, plus the number of windows.
@@ -30,6 +32,11 @@ def symbols_of(column: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray]:
     return byte_symbols(data), bounds
 
 
+def short(hashes: np.ndarray) -> pa.Array:
+    """The upper half of each hash."""
+    return pa.array((hashes.view(np.uint64) >> np.uint64(32)).astype(np.uint32).view(np.int32))
+
+
 def leading_digits(texts: DataFrame, depth: int, spread: int, words: bool) -> DataFrame:
     """Sort runs of windows by anchor, then by all they cover: ``id, place, gram, repeated, alike``.
 
@@ -45,57 +52,99 @@ def leading_digits(texts: DataFrame, depth: int, spread: int, words: bool) -> Da
         for rows in text_slices(batches):
             row, start, count, gram, span = anchored_windows(*symbols_of(rows.column("text"), words), depth, spread)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram, pa.int64()), pa.array(span, pa.int64()), rows.column("id").take(pa.array(row)),
-                 pa.array(start * RUN + count)], ["gram", "span", "id", "place"])
+                [pa.array(gram, pa.int64()), short(span), rows.column("id").take(pa.array(row)), pa.array(start * RUN + count)],
+                ["gram", "span", "id", "place"])
 
     id_type = texts.schema["id"].dataType.simpleString()
     equal, same_anchor = Window.partitionBy("gram", "span").orderBy("id", "place"), Window.partitionBy("gram")
     repeated = F.col("id") > F.first("id").over(equal) if words else F.row_number().over(equal) > 1
-    return (texts.mapInArrow(runs, f"gram long, span long, id {id_type}, place long").repartition("gram")
+    return (texts.mapInArrow(runs, f"gram long, span int, id {id_type}, place long").repartition("gram")
             .withColumn("repeated", repeated)
             .withColumns({"low": F.min("span").over(same_anchor), "high": F.max("span").over(same_anchor),
                           "alike": F.count("*").over(same_anchor)})
             .where("repeated or low != high").select("id", "place", "gram", "repeated", "alike").checkpoint())
 
 
-def with_open_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The texts that have unsettled runs, with these as ``runs``."""
+def packed(texts: DataFrame) -> DataFrame:
+    """The texts compressed, for joins: (``id``, ``data``)."""
+    def pack(batches):
+        compressor = zstandard.ZstdCompressor(level=3, write_checksum=False)
+        for rows in text_slices(batches):
+            data = [None if text is None else compressor.compress(text) for text in rows.column("text").cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(data, pa.binary())], ["id", "data"])
+
+    return texts.mapInArrow(pack, f"id {texts.schema['id'].dataType.simpleString()}, data binary")
+
+
+def _unpacked(batches):
+    """The rows of Arrow batches with ``data`` as text again, a few at once."""
+    reader = zstandard.ZstdDecompressor()
+    for rows in text_slices(batches, "data", SLICE_BYTES // 3):
+        data = [None if own is None else reader.decompress(own) for own in rows.column("data").to_pylist()]
+        yield rows.set_column(rows.schema.get_field_index("data"), "data", pa.array(data, pa.large_binary()))
+
+
+def open_windows(texts: DataFrame, runs: DataFrame, words: bool, emit, schema: str) -> DataFrame:
+    """Take apart the unsettled ``runs`` with the ``packed`` texts at hand.
+
+    ``emit`` gets a batch's symbols, bounds and ids, and each run's row, first
+    window, number of windows, anchor and ``alike``; it returns rows of ``schema``.
+    """
+    def take_apart(batches):
+        # Chosen here and not in the join, so that both joins with the texts share one shuffle of them.
+        for rows in _unpacked(batch.filter(batch.column("runs").is_valid()) for batch in batches):
+            symbols, bounds = symbols_of(rows.column("data"), words)
+            listed = rows.column("runs")
+            row = np.repeat(np.arange(rows.num_rows), listed.value_lengths().to_numpy())
+            place, gram, alike = (field.to_numpy() for field in listed.flatten().flatten())
+            yield emit(symbols, bounds, rows.column("id"), row, bounds[row] + place // RUN, place % RUN, gram, alike)
+
     unsettled = runs.where(~F.col("repeated")).groupBy("id").agg(F.collect_list(F.struct("place", "gram", "alike")).alias("runs"))
-    return texts.join(unsettled, "id")
-
-
-def open_windows(rows: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of a batch of ``with_open_runs``: each run's row, first window, number of windows, anchor and ``alike``."""
-    listed = rows.column("runs")
-    row = np.repeat(np.arange(rows.num_rows), np.diff(listed.offsets.to_numpy()))
-    place, gram, alike = (f.to_numpy() for f in listed.flatten().flatten())
-    return row, bounds[row] + place // RUN, place % RUN, gram, alike
-
-
-def covered(runs: DataFrame, windows: DataFrame, depth: int) -> DataFrame:
-    """(``id``, ``removed``): each document's maximal stretches of repeated symbols, as start and end."""
-    places = (runs.where("repeated").select("id", "place")
-              .union(windows.select("id", F.col("start") * RUN + 1)).groupBy("id").agg(F.sort_array(F.collect_list("place")).alias("places")))
-
-    def merge(batches):
-        for rows in batches:
-            place, offsets = rows.column("places").flatten().to_numpy(), np.diff(rows.column("places").offsets.to_numpy())
-            row, start = np.repeat(np.arange(rows.num_rows), offsets), place // RUN
-            end = start + place % RUN - 1 + depth
-            far = row * (1 << 40)  # documents end up far apart
-            reach = np.maximum.accumulate(end + far)
-            first = np.ones(len(row), bool)
-            first[1:] = (start + far)[1:] > reach[:-1]
-            last = np.append(first[1:], True)[:len(row)]
-            spans = pa.StructArray.from_arrays([pa.array(start[first]), pa.array((reach - far)[last])], ["start", "end"])
-            bounds = np.searchsorted(row[first], np.arange(rows.num_rows + 1))
-            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans)],
-                                             ["id", "removed"])
-
-    id_type = runs.schema["id"].dataType.simpleString()
-    return places.mapInArrow(merge, f"id {id_type}, removed array<struct<start:long,end:long>>")
-
-
-def length(removed: Column) -> Column:
-    """How many symbols the stretches of ``covered`` hold."""
+    return texts.join(unsettled, "id", "left").mapInArrow(take_apart, schema)
+
+
+def _stretches(places: np.ndarray, depth: int) -> np.ndarray:
+    """Maximal stretches, as rows of start and end, that runs of windows in ascending order cover."""
+    start = places // RUN
+    reach = np.maximum.accumulate(start + places % RUN - 1 + depth)
+    first = np.append(True, start[1:] > reach[:-1])
+    return np.column_stack([start[first], reach[np.append(first[1:], True)]])
+
+
+def without(texts: DataFrame, runs: DataFrame, windows: DataFrame, depth: int, words: bool, key: str) -> DataFrame:
+    """Cut the repeats out of the ``packed`` texts.
+
+    ``windows`` are those of unsettled runs that turned out to repeat, as
+    (``id``, ``start``).  Returns every text's ``key``, its ``size`` in
+    symbols, ``kept`` (the rest in UTF-8; words joined by one space) and
+    ``removed`` (maximal stretches as start and end).
+    """
+    places = (runs.where("repeated").select("id", "place").union(windows.select("id", F.col("start") * RUN + 1))
+              .groupBy("id").agg(F.sort_array(F.collect_list("place")).alias("places")))
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+
+    def cut(batches):
+        for rows in _unpacked(batches):
+            sizes, kept, removed = [], [], []
+            for data, listed in zip(rows.column("data").to_pylist(), rows.column("places")):
+                symbols = (data or b"").split() if words else data or b""
+                spans = _stretches(listed.values.to_numpy(), depth).tolist() if listed.is_valid else []
+                rest, done = [], 0
+                for start, end in spans:
+                    rest.append(symbols[done:start])
+                    done = end
+                rest.append(symbols[done:])
+                sizes.append(len(symbols))
+                kept.append(b" ".join(word for part in rest for word in part) if words else b"".join(rest))
+                removed.append([{"start": start, "end": end} for start, end in spans])
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()),
+                                              pa.array(removed, pa.list_(span))], [key, "size", "kept", "removed"])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.join(places, "id", "left").mapInArrow(
+        cut, f"{key} {id_type}, size long, kept binary, removed array<struct<start:long,end:long>>")
+
+
+def length(removed: str) -> Column:
+    """How many symbols the stretches in a column ``removed`` hold."""
     return F.aggregate(removed, F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)

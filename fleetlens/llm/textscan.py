@@ -43,8 +43,8 @@ def text_slices(batches, text: str = "text", size: int = SLICE_BYTES) -> Iterato
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All UTF-8 bytes of a text column, and where each text begins and the last ends."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """All UTF-8 bytes of a string or binary column, and where each text begins and the last ends."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     if data is None or offsets[-1] == offsets[0]:

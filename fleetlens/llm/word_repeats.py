@@ -9,17 +9,15 @@ executor and would grow with the corpus, so the passages come to them instead.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.repeats import covered, leading_digits, open_windows, symbols_of, with_open_runs
-from fleetlens.llm.textscan import Rolling, text_slices
+from fleetlens.llm.repeats import leading_digits, open_windows, packed, without
+from fleetlens.llm.textscan import Rolling
 
 #: Neighbouring windows that may share an anchor.
 SPREAD = 9
@@ -77,35 +75,9 @@ class SuffixAutomaton:
             yield size
 
 
-def repeated_words(documents: DataFrame, *, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Stretches of each document covered by ``window`` words that also stand in a document with a smaller key.
-
-    Words are runs of characters other than ASCII white space, compared as they
-    are.  Returns ``key`` and ``removed``, an array of (start, end) in words,
-    for documents that have any.  Shorter, empty and null texts have none.
-    """
-    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    runs = leading_digits(texts, window, min(SPREAD, window), words=True)
-
-    def passages(batches):
-        for rows in text_slices(batches):
-            symbols, bounds = symbols_of(rows.column("text"), words=True)
-            row, first, count, gram, alike = open_windows(rows, bounds)
-            crowded = alike > PASSAGES  # equal windows still meet: their hash picks the shard
-            pieces = np.where(crowded, count, 1)
-            at = np.repeat(first - np.cumsum(pieces) + pieces, pieces) + np.arange(pieces.sum())
-            size = np.repeat(np.where(crowded, window, count - 1 + window), pieces)
-            shards = np.repeat(np.where(crowded, 1 + alike * SPREAD // PASSAGES, 1), pieces)
-            row, gram = np.repeat(row, pieces), np.repeat(gram, pieces)
-            shard = Rolling(symbols)(at, at + window) % shards.astype(np.uint64)
-            offsets = np.concatenate([[0], np.cumsum(size)])
-            inner = np.repeat(at - offsets[:-1], size) + np.arange(offsets[-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(gram), pa.array(shard.astype(np.int64)), rows.column("id").take(pa.array(row)), pa.array(at - bounds[row]),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(symbols.view(np.int64)[inner]))],
-                ["gram", "shard", "id", "start", "words"])
-
+def _stream(window: int):
     def stream(batches):
+        """Rows come sorted by shard, document and start."""
         shard = automaton = document = None
         waiting: list[list[int]] = []
         for rows in batches:
@@ -122,25 +94,39 @@ def repeated_words(documents: DataFrame, *, window: int = 13, key: str = "doc_id
             row, offset = np.array(found, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id").take(pa.array(row)), pa.array(rows.column("start").to_numpy()[row] + offset)], ["id", "start"])
+    return stream
+
+
+def remove_repeated_words(documents: DataFrame, *, window: int = 13, passages: int = PASSAGES, key: str = "doc_id",
+                          text: str = "text") -> DataFrame:
+    """Cut each word that a window of words covers which also stands in a document with a smaller key.
+
+    Words are runs of characters other than ASCII white space, compared as they
+    are.  Returns for every document ``key``, ``size`` in words, ``kept`` (the
+    words left, joined by one space) and ``removed`` (stretches as start and
+    end).  Texts of fewer than ``window`` words stay whole; null has no words.
+    """
+    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    runs = leading_digits(texts, window, min(SPREAD, window), words=True)
 
+    def deal(symbols, bounds, ids, row, first, count, gram, alike):
+        crowded = alike > passages  # equal windows still meet: their hash picks the shard
+        pieces = np.where(crowded, count, 1)
+        at = np.repeat(first - np.cumsum(pieces) + pieces, pieces) + np.arange(pieces.sum())
+        size = np.repeat(np.where(crowded, window, count - 1 + window), pieces)
+        shards = np.repeat(np.where(crowded, 1 + alike * SPREAD // passages, 1), pieces)
+        row, gram = np.repeat(row, pieces), np.repeat(gram, pieces)
+        shard = Rolling(symbols)(at, at + window) % shards.astype(np.uint64)
+        offsets = np.concatenate([[0], np.cumsum(size)])
+        inner = np.repeat(at - offsets[:-1], size) + np.arange(offsets[-1])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(gram), pa.array(np.where(shards > 1, shard, 0).astype(np.int64)), ids.take(pa.array(row)), pa.array(at - bounds[row]),
+             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(symbols.view(np.int64)[inner]))],
+            ["gram", "shard", "id", "start", "words"])
+
+    own = packed(texts)
     id_type = texts.schema["id"].dataType.simpleString()
-    found = (with_open_runs(texts, runs)
-             .mapInArrow(passages, f"gram long, shard long, id {id_type}, start long, words array<long>")
+    found = (open_windows(own, runs, True, deal, f"gram long, shard long, id {id_type}, start long, words array<long>")
              .repartition("gram", "shard").sortWithinPartitions("gram", "shard", "id", "start")
-             .mapInArrow(stream, f"id {id_type}, start long"))
-    return covered(runs, found, window).toDF(key, "removed")
-
-
-def words_without(text: Column | str, removed: Column | str) -> Column:
-    """(``n_words``, ``sha256``): a text's words, and the digest of those outside ``removed`` joined by a space."""
-    @F.pandas_udf("n_words long, sha256 string")
-    def digest(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
-        out = []
-        for own, spans in zip(texts, cuts):
-            words = (own or "").encode().split()
-            n = len(words)
-            for span in reversed(spans if spans is not None else ()):
-                del words[span["start"]:span["end"]]
-            out.append((n, hashlib.sha256(b" ".join(words)).hexdigest()))
-        return pd.DataFrame(out, columns=["n_words", "sha256"])
-    return digest(text, removed)
+             .mapInArrow(_stream(window), f"id {id_type}, start long"))
+    return without(own, runs, found, window, True, key)
