@@ -16,8 +16,9 @@ import sys
 from fleetlens.mappings import DEFAULT_LENGTH_UNIT, DEFAULT_OEMS, DEFAULT_PRESSURE_UNIT
 from fleetlens.plans.batch import TelemetryJob
 from fleetlens.session import build_session
-from fleetlens.sources.broker import messages_path, read_topic, unit_factors_path
-from fleetlens.streaming.pipeline import TelemetryStream
+from fleetlens.sources.broker import (kafka_options_from_conf, messages_path, read_kafka_stream, read_topic,
+                                      unit_factors_path)
+from fleetlens.streaming.pipeline import TelemetryStream, keep_running
 
 _BY_NAME = {m.name: m for m in DEFAULT_OEMS}
 
@@ -34,6 +35,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--strict", action="store_true", help="fail on malformed payloads")
     p.add_argument("--continuous", metavar="INTERVAL",
                    help="keep the streams running with this trigger interval")
+    p.add_argument("--live", action="store_true",
+                   help="subscribe to each OEM's broker topic instead of reading its archive (see fleetlens.ingestion.* settings)")
     p.add_argument("--release", action="store_true",
                    help="after a finite stream run, emit pending tyre-join rows")
     return p
@@ -51,13 +54,13 @@ def main(argv: list[str] | None = None) -> int:
                         for m in oems}, factors).count()
         print(f"oem_metrics_standardised: {rows} rows under {args.root}")
         return 0
-    stream = TelemetryStream(spark, args.root,
+    live = {m.name: read_kafka_stream(spark, kafka_options_from_conf(spark, m)) for m in oems} if args.live else {}
+    stream = TelemetryStream(spark, args.root, source_frames=live,
                              sources={m.name: messages_path(args.source, m.name) for m in oems},
                              unit_factors=factors, oems=oems, length_unit=args.length_unit,
                              pressure_unit=args.pressure_unit, strict=args.strict)
     if args.continuous:
-        for query in stream.start({"processingTime": args.continuous}):
-            query.awaitTermination()
+        keep_running(stream.start({"processingTime": args.continuous}))
         return 0
     stream.run()
     if args.release:

@@ -5,7 +5,8 @@ The record ``value`` holds an *envelope* (a JSON object with ``oem``, ``vin``,
 the *payload*, a second, schemaless JSON document kept as VARIANT.
 
 Two parsing modes exist.  *Lenient* (the default for jobs) turns a payload
-that does not parse - empty, malformed, or with a repeated key - into NULL,
+that does not parse - empty, malformed, followed by more text, or with a
+repeated key - into NULL,
 and an impossible cast into NULL.  *Strict* raises instead, so a bad record
 fails the query.
 """
@@ -15,34 +16,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Envelope fields in their declared types.
-ENVELOPE_DDL = "oem string, vin string, ingestion_timestamp timestamp, response string"
+#: Envelope fields, all read as text and typed afterwards.
+ENVELOPE_DDL = "array<struct<oem: string, vin: string, ingestion_timestamp: string, response: string>>"
 
-#: The same fields read as text, plus the corrupt-record column Spark fills
-#: when the text is not a JSON object.  Used to tell a malformed envelope from
-#: one whose timestamp merely fails to convert.
-ENVELOPE_TEXT_DDL = ("oem string, vin string, ingestion_timestamp string, response string, "
-                     "_corrupt_record string")
+#: A full ISO-8601 date-time with its zone, and a decimal number.
+INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def envelope(value: Column) -> Column:
-    """Decode UTF-8 message bytes into the envelope struct.
+def instant(text: Column) -> Column:
+    """The instant an ISO-8601 date-time with a zone denotes; NULL for any other text, a bare time or number too."""
+    return F.when(text.rlike(INSTANT), text.try_cast("timestamp"))
 
-    Bytes that are not a JSON object give all-NULL fields; a timestamp that is
-    not a time nulls only that field.
-    """
-    return F.from_json(value.cast("string"), ENVELOPE_DDL)
 
+def envelope(value: Column) -> Column:
+    """Decode UTF-8 message bytes into an array of one struct of texts, for ``inline``.
 
-def envelope_text(value: Column) -> Column:
-    """Decode the envelope keeping every field as text, flagging corrupt input."""
-    return F.from_json(value.cast("string"), ENVELOPE_TEXT_DDL,
-                       {"columnNameOfCorruptRecord": "_corrupt_record"})
+    The struct is NULL unless the bytes are one JSON object and nothing else.
+    Reading the text as the only element of an array shows what follows it.
+    """
+    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+    parsed = F.from_json(wrapped, ENVELOPE_DDL, {"allowSingleQuotes": "false"})
+    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))
 
 
 def payload(response: Column, strict: bool = False) -> Column:
-    """Parse the payload JSON text into VARIANT, keeping every field."""
-    return F.parse_json(response) if strict else F.try_parse_json(response)
+    """Parse the payload JSON text into VARIANT, keeping every field.
+
+    Text that is not exactly one document is malformed.
+    """
+    wrapped = F.concat(F.lit("["), response, F.lit("]"))
+    documents = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+    only = F.transform(F.array(documents), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    if not strict:
+        return only
+    return F.when(response.isNull() | only.isNotNull(), only).otherwise(F.raise_error(F.lit("malformed payload")).cast("variant"))
 
 
 def variant_at(v: Column, path: str) -> Column:
@@ -51,22 +59,38 @@ def variant_at(v: Column, path: str) -> Column:
 
 
 def typed_at(v: Column, path: str, data_type: str, strict: bool = False) -> Column:
-    """The leaf at ``path`` cast to ``data_type``.
+    """The leaf at ``path`` as ``double``, ``timestamp`` or ``string``.
 
-    A JSON number or numeric text casts to a number, ISO-8601 text to a
-    timestamp; anything else is NULL in lenient mode and an error in strict
-    mode.
+    A number, or text holding a decimal number, gives a number; ISO-8601 text
+    with a zone gives a timestamp; text gives a string.  Anything else is NULL
+    in lenient mode and an error in strict mode.
     """
-    get = F.variant_get if strict else F.try_variant_get
-    return get(v, path, data_type)
+    text = F.try_variant_get(v, path, "string")
+    typed = {"double": F.when(text.rlike(NUMBER), text.try_cast("double")), "timestamp": instant(text),
+             "string": F.when(F.schema_of_variant(F.try_variant_get(v, path, "variant")) == "STRING", text)}[data_type]
+    if not strict:
+        return typed
+    wrong = F.raise_error(F.concat(F.lit(f"not a {data_type}: "), text)).cast(data_type)
+    return F.when(text.isNull() | typed.isNotNull(), typed).otherwise(wrong)
 
 
-def typed_array(section: Column, array_ddl: str) -> Column:
-    """Type an array section through its JSON text.
+def elements(section: Column) -> Column:
+    """An array section's elements as VARIANTs, each still untyped.
 
-    Going through text means a lone object counts as a one-element array, an
-    array sent as a JSON string is parsed, and an element field of the wrong
-    type (``"7"`` or ``1.5`` for an int) is NULL while the element is kept.
-    A missing or JSON-null section gives NULL.
+    A lone object counts as a one-element array, and an array or object sent as
+    JSON text is parsed.  A missing or JSON-null section gives NULL.
     """
-    return F.from_json(section.cast("string"), array_ddl)
+    def listed(v: Column) -> Column:
+        lone = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+        return F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.when(lone, F.array(v)))
+
+    return F.coalesce(listed(section), listed(F.try_parse_json(F.try_variant_get(section, "$", "string"))))
+
+
+def element_at(element: Column, path: str, data_type: str) -> Column:
+    """A field of an array element; NULL if it has another JSON type (``"7"`` or 1.5 for an int, 7 for a string)."""
+    kind = F.schema_of_variant(F.try_variant_get(element, path, "variant"))
+    if data_type == "int":
+        return F.when(kind == "BIGINT", F.try_variant_get(element, path, "int"))
+    typed = typed_at(element, path, data_type)
+    return F.when(kind != "STRING", typed) if data_type == "double" else typed

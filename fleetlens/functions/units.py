@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Largest unit table that is broadcast to every task.  Its same-dimension
-#: pairs (at most the square of this) stay a few megabytes; a larger table is
+#: pairs with the wanted units stay small; a larger table is
 #: joined by shuffle instead.
 MAX_BROADCAST_UNITS = 1000
 
 
 class UnitCatalog:
-    """Conversion factors for every ordered pair of units of one dimension.
+    """Conversion factors from every unit into the wanted ones of its dimension.
 
     The pairs come from an equi-join of the unit table with itself on
-    ``dimension``.  The table's row count is checked once; within
+    ``dimension``, one side cut to the units that are converted into.  The table's row count is checked once; within
     :data:`MAX_BROADCAST_UNITS` the pairs are broadcast, so each conversion is
     a map-side hash lookup with no shuffle of the metric rows.
     """
@@ -33,18 +33,20 @@ class UnitCatalog:
                                 F.col("factor_to_base").alias("from_factor"))
         target = factors.select(F.col("unit").alias("to_unit"), "dimension",
                                 F.col("factor_to_base").alias("to_factor"))
-        pairs = source.join(target, "dimension").drop("dimension")
+        self._source, self._target = source, target
         n = factors.limit(max_broadcast_units + 1).count()
         self.broadcast = n <= max_broadcast_units
-        self.pairs = F.broadcast(pairs) if self.broadcast else pairs
 
-    def attach(self, df: DataFrame, unit_col: str, to_col: str, tag: str) -> DataFrame:
-        """Left-join the factors converting ``unit_col`` into ``to_col``.
+    def attach(self, df: DataFrame, unit_col: str, to_col: str, tag: str,
+               into: tuple[str | None, ...] | None = None) -> DataFrame:
+        """Left-join the factors converting ``unit_col`` into ``to_col``, whose values are among ``into`` if given.
 
         Adds ``_{tag}_from_factor`` and ``_{tag}_to_factor``; both are NULL
         unless the pair is convertible.
         """
-        p = self.pairs.select(F.col("from_unit").alias(f"_{tag}_from"),
+        wanted = self._target if into is None else self._target.where(F.col("to_unit").isin([u for u in into if u is not None]))
+        pairs = self._source.join(wanted, "dimension")
+        p = (F.broadcast(pairs) if self.broadcast else pairs).select(F.col("from_unit").alias(f"_{tag}_from"),
                               F.col("to_unit").alias(f"_{tag}_to"),
                               F.col("from_factor").alias(f"_{tag}_from_factor"),
                               F.col("to_factor").alias(f"_{tag}_to_factor"))

@@ -15,9 +15,6 @@ from dataclasses import dataclass, field
 
 CORE_COLUMNS = ("oem", "vin", "ingestion_timestamp")
 
-#: One element of any array section: ``{"data": D, "failure": str, "timestamp": ts}``.
-_ELEMENT = "array<struct<data: struct<{data}>, failure: string, timestamp: timestamp>>"
-
 
 @dataclass(frozen=True)
 class Section:
@@ -40,32 +37,20 @@ class ScalarMetric:
 
 @dataclass(frozen=True)
 class ElementShape:
-    """How to type an array section and which element fields make a reading."""
+    """Which fields of an array element make a reading, as paths from the element."""
 
-    data_ddl: str
     value: str
     value_type: str
     detail: str | None = None
     unit: str | None = None
 
-    @property
-    def array_ddl(self) -> str:
-        return _ELEMENT.format(data=self.data_ddl)
-
 
 #: Tyre pressure element: wheel location plus a pressure measure.
-PRESSURE = ElementShape(
-    data_ddl="location: string, pressure: struct<unit: string, value: double>",
-    value="data.pressure.value", value_type="double",
-    detail="data.location", unit="data.pressure.unit")
+PRESSURE = ElementShape(value="$.data.pressure.value", value_type="double",
+                        detail="$.data.location", unit="$.data.pressure.unit")
 
 #: Diagnostic trouble code element: the value is how often the code occurred.
-TROUBLE_CODE = ElementShape(
-    data_ddl="ecu_id: string, id: string, occurrences: int, status: string, system: string",
-    value="data.occurrences", value_type="int", detail="data.id")
-
-#: Dashboard warning light element (stored in its own table, not as a metric).
-LIGHT_DDL = _ELEMENT.format(data="name: string, state: string")
+TROUBLE_CODE = ElementShape(value="$.data.occurrences", value_type="int", detail="$.data.id")
 
 
 @dataclass(frozen=True)

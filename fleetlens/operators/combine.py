@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.mappings import CORE_COLUMNS
@@ -37,10 +37,6 @@ def _right_side(df: DataFrame, suffix: str) -> DataFrame:
     return df.select(*JOIN_KEYS, *[F.col(c).alias(f"{c}_{suffix}") for c, _ in _CARRIED])
 
 
-def _any_key_null() -> Column:
-    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in JOIN_KEYS])
-
-
 def _join_wheels(left: DataFrame, rights: list[tuple[DataFrame, str]]) -> DataFrame:
     """Chain left joins on the wheel key; batch and streaming alike."""
     out = left
@@ -49,25 +45,13 @@ def _join_wheels(left: DataFrame, rights: list[tuple[DataFrame, str]]) -> DataFr
     return out
 
 
-def _join_wheels_batch(left: DataFrame, rights: list[tuple[DataFrame, str]]) -> DataFrame:
-    """Batch join that keeps rows with a NULL key out of the shuffle.
-
-    A NULL key never matches, so such rows are routed around the join and
-    given NULL right-hand columns; otherwise they would all hash to one
-    shuffle partition.  Both joins use the same keys, so the second reuses
-    the first one's partitioning and only the right side moves.
-    """
-    keyed = _join_wheels(left.where(~_any_key_null()),
-                         [(df.where(~_any_key_null()), s) for df, s in rights])
-    extra = [F.lit(None).cast(t).alias(f"{c}_{s}") for _, s in rights for c, t in _CARRIED]
-    unkeyed = left.where(_any_key_null()).select(*keyed.columns[:len(left.columns)], *extra)
-    return keyed.unionByName(unkeyed)
-
-
 def wheel_join(pressures: DataFrame, rights: list[tuple[DataFrame, str]],
                watermark: str | None = None) -> DataFrame:
     """Attach each right-hand table's value, unit and time to measured wheels.
 
+    Both joins have the same keys, so the joined rows move once.  A row with a
+    NULL key matches nothing and still spreads by its other keys.
+
     On streams every input gets a watermark on ``ingestion_timestamp``; the
     join key contains that column, so join state is evicted once the
     watermark passes it and unmatched wheels are emitted then.  Rows without
@@ -84,7 +68,7 @@ def wheel_join(pressures: DataFrame, rights: list[tuple[DataFrame, str]],
                     .withWatermark("ingestion_timestamp", watermark))
         out = _join_wheels(wm(pressures), [(wm(df), s) for df, s in rights])
     else:
-        out = _join_wheels_batch(pressures, rights)
+        out = _join_wheels(pressures, rights)
     return out.select(*[c for c in JOINED_COLUMNS if c in out.columns])
 
 

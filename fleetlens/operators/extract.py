@@ -7,13 +7,11 @@ when the array is missing, JSON null or empty.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.decode import typed_array, typed_at
-from fleetlens.mappings import CORE_COLUMNS, LIGHT_DDL, ArrayMetric, OemMapping, ScalarMetric
+from fleetlens.functions.decode import element_at, elements, typed_at
+from fleetlens.mappings import CORE_COLUMNS, ArrayMetric, OemMapping, ScalarMetric
 
 #: Columns of a metric row before any join, in union order.
 METRIC_ROW = (("metric_name", "string"), ("metric_value", "double"),
@@ -21,10 +19,6 @@ METRIC_ROW = (("metric_name", "string"), ("metric_value", "double"),
               ("metric_timestamp", "timestamp"))
 
 
-def _field(c: Column, dotted: str) -> Column:
-    return reduce(lambda acc, name: acc.getField(name), dotted.split("."), c)
-
-
 def _null(data_type: str) -> Column:
     return F.lit(None).cast(data_type)
 
@@ -65,10 +59,6 @@ def scalar_metrics(silver: DataFrame, mapping: OemMapping, strict: bool = False)
     return silver.select(*CORE_COLUMNS, F.inline(F.array(*rows)))
 
 
-def _typed_elements(silver_col: str, a: ArrayMetric) -> Column:
-    return typed_array(F.col(silver_col), a.shape.array_ddl)
-
-
 def array_metric_view(silver: DataFrame, mapping: OemMapping, name: str,
                       carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per element of one array metric.
@@ -78,16 +68,15 @@ def array_metric_view(silver: DataFrame, mapping: OemMapping, name: str,
     ``metric_timestamp`` and any ``carry`` columns of ``silver``.
     """
     a = mapping.array(name)
-    shape = a.shape
-    x = F.col("x")
-    cols = [F.lit(a.name).alias("metric_name"), _field(x, shape.value).alias("metric_value")]
+    shape, x = a.shape, F.col("x")
+    cols = [F.lit(a.name).alias("metric_name"), element_at(x, shape.value, shape.value_type).alias("metric_value")]
     if shape.detail:
-        cols.append(_field(x, shape.detail).alias("metric_value_detail"))
+        cols.append(element_at(x, shape.detail, "string").alias("metric_value_detail"))
     if shape.unit:
-        cols.append(_field(x, shape.unit).alias("metric_unit"))
-    cols.append(x["timestamp"].alias("metric_timestamp"))
+        cols.append(element_at(x, shape.unit, "string").alias("metric_unit"))
+    cols.append(element_at(x, "$.timestamp", "timestamp").alias("metric_timestamp"))
     return (silver
-            .select(*CORE_COLUMNS, F.explode(_typed_elements(a.section, a)).alias("x"), *carry)
+            .select(*CORE_COLUMNS, F.explode(elements(F.col(a.section))).alias("x"), *carry)
             .select(*CORE_COLUMNS, *cols, *carry))
 
 
@@ -97,10 +86,10 @@ def _element_row(a: ArrayMetric):
     def to_row(e: Column) -> Column:
         return F.struct(
             F.lit(a.name).alias("metric_name"),
-            _field(e, shape.value).cast("double").alias("metric_value"),
-            (_field(e, shape.unit) if shape.unit else _null("string")).alias("metric_unit"),
-            (_field(e, shape.detail) if shape.detail else _null("string")).alias("metric_value_detail"),
-            e["timestamp"].alias("metric_timestamp"))
+            element_at(e, shape.value, shape.value_type).cast("double").alias("metric_value"),
+            (element_at(e, shape.unit, "string") if shape.unit else _null("string")).alias("metric_unit"),
+            (element_at(e, shape.detail, "string") if shape.detail else _null("string")).alias("metric_value_detail"),
+            element_at(e, "$.timestamp", "timestamp").alias("metric_timestamp"))
     return to_row
 
 
@@ -113,7 +102,7 @@ def _metric_rows(silver: DataFrame, mapping: OemMapping, scalars, arrays, strict
                        for m in scalars])] if scalars else []
     empty = F.array().cast(_ROW_DDL)
     for a in arrays:
-        rows = F.transform(_typed_elements(a.section, a), _element_row(a))
+        rows = F.transform(elements(F.col(a.section)), _element_row(a))
         parts.append(F.coalesce(rows, empty))
     if not parts:
         raise ValueError(f"{mapping.name} maps no metrics")
@@ -146,12 +135,12 @@ def dashboard_lights(silver: DataFrame, mapping: OemMapping) -> DataFrame:
     x = F.col("x")
     return (silver
             .select(*CORE_COLUMNS,
-                    F.explode(typed_array(F.col(mapping.lights_section), LIGHT_DDL)).alias("x"))
+                    F.explode(elements(F.col(mapping.lights_section))).alias("x"))
             .select(*CORE_COLUMNS,
-                    x["data"]["name"].alias("dashboard_light_name"),
-                    x["data"]["state"].alias("dashboard_light_state"),
-                    x["failure"].alias("dashboard_light_failure"),
-                    x["timestamp"].alias("dashboard_light_timestamp")))
+                    element_at(x, "$.data.name", "string").alias("dashboard_light_name"),
+                    element_at(x, "$.data.state", "string").alias("dashboard_light_state"),
+                    element_at(x, "$.failure", "string").alias("dashboard_light_failure"),
+                    element_at(x, "$.timestamp", "timestamp").alias("dashboard_light_timestamp")))
 
 
 def register_metric_views(silver: DataFrame, mapping: OemMapping) -> list[str]:

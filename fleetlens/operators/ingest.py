@@ -11,23 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.decode import envelope, envelope_text, payload, variant_at
+from fleetlens.functions.decode import envelope, instant, payload, typed_at, variant_at
 from fleetlens.mappings import CORE_COLUMNS, OemMapping
 
 RECORD_ID = ("topic", "partition", "offset")
 
 
-def envelope_decode(messages: DataFrame) -> DataFrame:
-    """One row per broker record with its four envelope fields decoded."""
-    return (messages
-            .select(*RECORD_ID, envelope(F.col("value")).alias("e"))
-            .select(*RECORD_ID, "e.oem", "e.vin", "e.ingestion_timestamp", "e.response"))
+def _opened(messages: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and the envelope's fields; ``inline`` makes later filters reuse the one parse."""
+    return (messages.select(*columns, F.inline(envelope(F.col("value"))))
+            .withColumn("ingestion_timestamp", instant(F.col("ingestion_timestamp"))))
+
+
+def envelope_decode(messages: DataFrame, *carry: str) -> DataFrame:
+    """One row per broker record with its ``carry`` columns and four envelope fields decoded."""
+    return _opened(messages, *RECORD_ID, *carry)
 
 
 def payload_to_variant(messages: DataFrame, strict: bool = False) -> DataFrame:
     """One row per broker record with the payload parsed into VARIANT."""
-    e = envelope(F.col("value"))
-    return messages.select(*RECORD_ID, payload(e["response"], strict).alias("payload"))
+    return _opened(messages, *RECORD_ID).select(*RECORD_ID, payload(F.col("response"), strict).alias("payload"))
 
 
 def raw_ingest(messages: DataFrame, strict: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -36,10 +39,8 @@ def raw_ingest(messages: DataFrame, strict: bool = False, carry: tuple[str, ...]
     ``carry`` names record columns (such as the broker ``timestamp``) to keep
     after the payload.
     """
-    return (messages
-            .select(envelope(F.col("value")).alias("e"), *carry)
-            .select("e.oem", "e.vin", "e.ingestion_timestamp",
-                    payload(F.col("e.response"), strict).alias("record_variant"), *carry))
+    return (_opened(messages, *carry)
+            .select(*CORE_COLUMNS, payload(F.col("response"), strict).alias("record_variant"), *carry))
 
 
 def silver_sections(raw: DataFrame, mapping: OemMapping, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -53,14 +54,16 @@ def silver_sections(raw: DataFrame, mapping: OemMapping, carry: tuple[str, ...]
                       *[variant_at(v, s.path).alias(s.column) for s in mapping.sections], *carry)
 
 
-def rejection_reason(value: Column) -> Column:
-    """Why strict decoding rejects a record, or NULL if it accepts it."""
-    text = envelope_text(value)
-    response = text["response"]
-    return (F.when(value.isNull(), F.lit("null_value"))
-            .when(text.isNull() | text["_corrupt_record"].isNotNull(), F.lit("bad_envelope"))
-            .when(response.isNotNull() & F.try_parse_json(response).isNull(),
-                  F.lit("bad_payload")))
+def _rejection(has_envelope: Column) -> Column:
+    return (F.when(F.col("value").isNull(), "null_value").when(~has_envelope, "bad_envelope")
+            .when(F.col("response").isNotNull() & payload(F.col("response")).isNull(), "bad_payload"))
+
+
+def _judged(messages: DataFrame) -> DataFrame:
+    """Each record with its envelope, and why strict decoding rejects it or NULL."""
+    opened = messages.select(*RECORD_ID, "value", F.explode(envelope(F.col("value"))).alias("e"))
+    return (opened.select(*RECORD_ID, "value", "e.*", F.col("e").isNotNull().alias("opened"))
+            .withColumn("reason", _rejection(F.col("opened"))).drop("opened"))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -72,10 +75,29 @@ def quarantine(messages: DataFrame) -> DataFrame:
     rejection.  The filter runs before the de-duplicating shuffle, so only
     rejected records move.
     """
-    flagged = (messages
-               .select(*RECORD_ID, rejection_reason(F.col("value")).alias("reason"), "value")
-               .where(F.col("reason").isNotNull()))
-    return flagged.dropDuplicates(list(RECORD_ID)).select(*RECORD_ID, "reason", "value")
+    flagged = _judged(messages).select(*RECORD_ID, "reason", "value").where(F.col("reason").isNotNull())
+    return flagged.dropDuplicates(list(RECORD_ID))
+
+
+def sorted_records(messages: DataFrame, mapping: OemMapping) -> DataFrame:
+    """Every record with its raw row and, if strict ingest can't take it, the ``reason``.
+
+    Beyond the quarantine's reasons, ``bad_value`` marks a record with a mapped
+    reading that strict typing refuses.  The accepted records (NULL reason) are
+    fit for a strict job; the two parts add up to the input.
+    """
+    paths = {s.column: s.path for s in mapping.sections}
+    document = F.col("record_variant")
+    refused = F.lit(False)
+    for m in mapping.scalars:
+        for leaf, kind in ((m.value, "double"), (m.timestamp, "timestamp"), (m.unit, "string")):
+            if leaf:
+                path = paths[m.section] + leaf[1:]
+                refused |= F.try_variant_get(document, path, "string").isNotNull() & typed_at(document, path, kind).isNull()
+    return (_judged(messages).withColumn("ingestion_timestamp", instant(F.col("ingestion_timestamp")))
+            .withColumn("record_variant", payload(F.col("response")))
+            .withColumn("reason", F.coalesce("reason", F.when(refused, "bad_value")))
+            .select(*RECORD_ID, *CORE_COLUMNS, "record_variant", "reason", "value"))
 
 
 def oem_topic_mismatch(messages: DataFrame, oem: str) -> DataFrame:

@@ -59,7 +59,7 @@ def unit_conversion(union: DataFrame, units: UnitCatalog,
     """
     df = standard_unit_assignment(_with_join_columns(union), length_unit, pressure_unit)
     for value, unit, _, tag in _VALUE_COLUMNS:
-        df = units.attach(df, unit, "standard_metric_units", tag)
+        df = units.attach(df, unit, "standard_metric_units", tag, (length_unit, pressure_unit))
     converted = {
         out: convert(F.col(value), F.col(unit), F.col("standard_metric_units"),
                      F.col(f"_{tag}_from_factor"), F.col(f"_{tag}_to_factor"))

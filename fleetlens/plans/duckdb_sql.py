@@ -105,10 +105,10 @@ def array_view(mapping: OemMapping, a: ArrayMetric, value_type: str | None = Non
     shape = a.shape
     sql_type = value_type or ("DOUBLE" if shape.value_type == "double" else "INTEGER")
     cols = [f"'{a.name}' AS metric_name",
-            f"{_strict_number(_at('e', '$.' + shape.value), sql_type)} AS metric_value",
-            f"json_extract_string(e, '$.{shape.detail}') AS metric_value_detail"]
+            f"{_strict_number(_at('e', shape.value), sql_type)} AS metric_value",
+            f"json_extract_string(e, '{shape.detail}') AS metric_value_detail"]
     if shape.unit:
-        cols.append(f"json_extract_string(e, '$.{shape.unit}') AS metric_unit")
+        cols.append(f"json_extract_string(e, '{shape.unit}') AS metric_unit")
     cols.append(f"{_time(_at('e', '$.timestamp'))} AS metric_timestamp")
     return f"""
     SELECT oem, vin, ingestion_timestamp, {', '.join(cols)}

@@ -48,17 +48,20 @@ def silver(spark: SparkSession, source_dir: str, mapping: OemMapping) -> DataFra
 
 
 def shared_silver(spark: SparkSession, source_dir: str, mapping: OemMapping,
-                  store: TableStore) -> DataFrame:
+                  store: TableStore, metrics: tuple[str, ...] | None = None) -> DataFrame:
     """Silver rows that several branches read: stored once when the OEM has a tyre join.
 
     The tyre join reads three sections besides the metric rows; storing the
     silver table first means the payload JSON is parsed once instead of once
-    per branch.
+    per branch.  Only the sections that ``metrics`` (default: all) come from
+    are stored.
     """
     rows = silver(spark, source_dir, mapping)
     if mapping.tire_join is None:
         return rows
-    return store.write(rows, f"{mapping.name}_silver")
+    wanted = {m.section for m in (*mapping.scalars, *mapping.arrays) if metrics is None or m.name in metrics}
+    return store.write(rows.select(*CORE_COLUMNS, *[s.column for s in mapping.sections if s.column in wanted]),
+                       f"{mapping.name}_silver")
 
 
 def _both(spark, source_dir, per_oem) -> DataFrame:
@@ -116,19 +119,15 @@ def oem_topic_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def strict_payload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw ingest with strict payload parsing over the records strict decoding accepts.
+    """Raw ingest for a strict job: every record stored, those it can't take with the reason.
 
-    Strict parsing fails the query on the first malformed payload, so the
-    records :func:`bad_record_quarantine` sets aside are routed there first;
-    what remains parses strictly, and any malformed record that slipped
-    through would stop the job instead of becoming a NULL payload.
+    One parse sorts the records.  The stored table is split by ``accepted``, so
+    a strict job reads only what it can type and the rest waits beside it.
     """
-    frames = []
-    for m in DEFAULT_OEMS:
-        records = messages(spark, source_dir, m)
-        accepted = records.where(ingest.rejection_reason(F.col("value")).isNull())
-        frames.append(ingest.raw_ingest(accepted, strict=True))
-    return _store(spark, "strict_raw").write(union_by_name(frames), "raw")
+    found = union_by_name([ingest.sorted_records(messages(spark, source_dir, m), m) for m in DEFAULT_OEMS])
+    store = _store(spark, "strict_raw")
+    found.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(store.path("raw"))
+    return store.read("raw")
 
 
 # -- per-metric views ---------------------------------------------------------
@@ -191,7 +190,7 @@ def array_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- joins and unions ---------------------------------------------------------
 def tire_difference_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Porsche wheel pressures with their reported differences."""
-    s = shared_silver(spark, source_dir, PORSCHE, _store(spark, "tire_difference_join"))
+    s = shared_silver(spark, source_dir, PORSCHE, _store(spark, "tire_difference_join"), PORSCHE.tire_join.inputs[:2])
     return _diff_join(array_metric_view(s, PORSCHE, "tire_pressures"),
                       array_metric_view(s, PORSCHE, "tire_pressures_differences"))
 
@@ -199,7 +198,7 @@ def tire_difference_join(spark: SparkSession, source_dir: str) -> DataFrame:
 def porsche_tire_pressure_joined(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the joined porsche tyre table."""
     store = _store(spark, "porsche_tire_pressure_joined")
-    joined = tire_join_of(shared_silver(spark, source_dir, PORSCHE, store), PORSCHE)
+    joined = tire_join_of(shared_silver(spark, source_dir, PORSCHE, store, PORSCHE.tire_join.inputs), PORSCHE)
     return store.write(joined, "porsche_tire_pressure_joined")
 
 
@@ -307,7 +306,7 @@ def tire_pressure_standardised(spark: SparkSession, source_dir: str) -> DataFram
     store = _store(spark, "tire_pressure_standardised")
     frames = []
     for m in DEFAULT_OEMS:
-        s = shared_silver(spark, source_dir, m, store)
+        s = shared_silver(spark, source_dir, m, store, m.tire_join.inputs if m.tire_join else None)
         frames.append(tire_join_of(s, m) if m.tire_join is not None
                       else array_metric_view(s, m, "tire_pressures"))
     out = standardise_metrics(metrics_union(frames), units(spark, source_dir))

@@ -8,10 +8,10 @@ read as a batch or replayed as a file stream.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleetlens.mappings import OemMapping
 from fleetlens.sources.paths import is_file
 
 #: The record schema of Spark's Kafka source, declared rather than inferred
@@ -52,21 +52,22 @@ def kafka_options(namespace: str, topic: str, key_name: str, key_value: str,
     return options
 
 
-def kafka_options_from_conf(spark: SparkSession, topic_conf_key: str,
+def kafka_options_from_conf(spark: SparkSession, mapping: OemMapping,
                             prefix: str = "fleetlens.ingestion") -> dict[str, str]:
-    """Build :func:`kafka_options` from session settings.
+    """Build :func:`kafka_options` for a mapping's topic from session settings.
 
-    Reads ``{prefix}.namespace``, ``{prefix}.accessKeyName``,
-    ``{prefix}.accessKeyValue`` and the topic from ``topic_conf_key``; any
-    ``{prefix}.option.<name>`` setting among :data:`PASS_THROUGH` is passed on.
+    Reads ``{prefix}.namespace``, ``{prefix}.accessKeyName`` and
+    ``{prefix}.accessKeyValue``; ``{prefix}.topic.<oem>`` overrides the mapping's
+    topic.  The mapping's ``source_options`` are passed on, and any
+    ``{prefix}.option.<name>`` setting among :data:`PASS_THROUGH` over them.
     """
     conf = spark.conf
-    extra = {}
+    extra = dict(mapping.source_options)
     for name in PASS_THROUGH:
         value = conf.get(f"{prefix}.option.{name}", None)
         if value is not None:
             extra[name] = value
-    return kafka_options(conf.get(f"{prefix}.namespace"), conf.get(topic_conf_key),
+    return kafka_options(conf.get(f"{prefix}.namespace"), conf.get(f"{prefix}.topic.{mapping.name}", mapping.topic),
                          conf.get(f"{prefix}.accessKeyName"), conf.get(f"{prefix}.accessKeyValue"),
                          **extra)
 
@@ -76,29 +77,19 @@ def read_kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Spread a batch source with fewer input splits than ``min_partitions``.
+#: Session setting: spread every source over so many tasks, at the price of a shuffle of
+#: the records.  Unset, the files' own splits are used.  For a few unsplittable files.
+SPREAD_SETTING = "fleetlens.source.partitions"
 
-    One unsplittable file (a single row group, say) would otherwise make
-    every later stage a single task.  A source that already has enough
-    splits - any large one - is returned as is, so no shuffle is added where
-    the data is big.
-    """
-    try:
-        splits = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        return df  # sessions without RDD access (Spark Connect) read as is
-    return df.repartition(min_partitions) if splits < min_partitions else df
 
+def _spread(df: DataFrame) -> DataFrame:
+    wanted = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(wanted)) if wanted else df
 
-def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Archived records of one topic as a batch, with the declared record schema.
 
-    The records are spread over at least ``min_partitions`` tasks (default:
-    the session's default parallelism); see :func:`spread`.
-    """
-    df = spark.read.schema(RECORD_SCHEMA).parquet(path)
-    return spread(df, min_partitions or spark.sparkContext.defaultParallelism)
+def read_topic(spark: SparkSession, path: str) -> DataFrame:
+    """Archived records of one topic as a batch, with the declared record schema."""
+    return _spread(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
 def read_topic_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -111,12 +102,9 @@ def read_topic_stream(spark: SparkSession, path: str, **options: str) -> DataFra
     """
     reader = spark.readStream.schema(RECORD_SCHEMA).options(**options)
     if not is_file(spark, path):
-        return reader.parquet(path)
-    # A single archived file arrives as one input split per micro-batch;
-    # spread it so the stages after it are not single tasks.
+        return _spread(reader.parquet(path))
     folder, name = path.rstrip("/").rsplit("/", 1)
-    stream = reader.option("pathGlobFilter", name).parquet(folder)
-    return stream.repartition(spark.sparkContext.defaultParallelism)
+    return _spread(reader.option("pathGlobFilter", name).parquet(folder))
 
 
 def messages_path(source_dir: str, oem: str) -> str:

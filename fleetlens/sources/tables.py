@@ -31,8 +31,10 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema=None) -> DataFrame:
+        """Table ``name``; with a ``schema``, one that holds no data yet reads as empty."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
 
     def read_stream(self, name: str, schema) -> DataFrame:
         """Table ``name`` as a stream of its appended rows."""

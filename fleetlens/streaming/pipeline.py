@@ -52,6 +52,23 @@ _TYRE_VIEW = T.StructType([
 ])
 
 
+def keep_running(queries: list) -> None:
+    """Wait until any stage ends, then stop the others and raise what ended it.
+
+    A job with a dead stage would otherwise look alive while its tables stop growing.
+    """
+    try:
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(5)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    failed = next((q for q in queries if q.exception() is not None), None)
+    if failed is not None:
+        raise failed.exception()
+
+
 @dataclass
 class TelemetryStream:
     """Streaming queries for the stored tables of the telemetry job.
@@ -192,7 +209,11 @@ class TelemetryStream:
         With the default ``availableNow`` trigger each query stops once it has
         caught up, so a run is one incremental step of the whole job.
         ``from_stage`` skips the stages before it (they have nothing new).
+        A trigger that never ends belongs to :meth:`start`: here the stages
+        after the first would wait for it for good.
         """
+        if trigger and not {"availableNow", "once"} & set(trigger):
+            raise ValueError("run() needs a trigger that ends; use start() to keep the queries running")
         self.trigger = trigger or {"availableNow": True}
         first = STAGES.index(from_stage)
         for wave in self._waves():
@@ -212,7 +233,8 @@ class TelemetryStream:
         """Start every stage's query with a continuing trigger and return them.
 
         All stages run at once; each reads its upstream table through that
-        table's commit log.  Stop them with ``StreamingQuery.stop``.
+        table's commit log.  Stop them with ``StreamingQuery.stop``, or wait
+        with :func:`keep_running`.
         """
         self.trigger = trigger or {"processingTime": "1 minute"}
         queries = []
@@ -257,5 +279,5 @@ class TelemetryStream:
         self.run(from_stage="join")
 
     def table(self, name: str) -> DataFrame:
-        """A stored table as a batch DataFrame (only committed rows)."""
-        return self.store.read(name)
+        """A stored table as a batch DataFrame (only committed rows); without any yet, an empty one."""
+        return self.store.read(name, self._schemas.get(name))

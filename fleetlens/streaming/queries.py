@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.decode import envelope
+from fleetlens.functions.decode import envelope, instant
 from fleetlens.mappings import DEFAULT_OEMS, PORSCHE, OemMapping
 from fleetlens.operators.combine import union_by_name
 from fleetlens.operators.extract import register_metric_views
+from fleetlens.plans import queries as batch
 from fleetlens.session import new_run_folder
 from fleetlens.sources.broker import messages_path, read_topic, read_topic_stream, unit_factors_path
 from fleetlens.sources.tables import TableStore
-from fleetlens.streaming.lateness import late_tyre_rows
 from fleetlens.streaming.pipeline import STAGES, TelemetryStream
 
 
@@ -125,7 +125,7 @@ def replay_with_restart(spark: SparkSession, source_dir: str, root: str,
     drops = {}
     for m in oems:
         records = read_topic(spark, messages_path(source_dir, m.name))
-        t = envelope(F.col("value"))["ingestion_timestamp"].cast("double")
+        t = instant(envelope(F.col("value"))[0]["ingestion_timestamp"]).cast("double")
         middle = records.select(F.percentile_approx(t, 0.5).alias("t")).first()["t"]
         early = F.coalesce(t <= F.lit(middle), F.lit(False))
         drops[m.name] = (records.where(early), records.where(~early))
@@ -154,16 +154,27 @@ def telemetry_stream_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     return replay_with_restart(spark, source_dir, root).table("oem_metrics_standardised")
 
 
-def late_tire_row_drop(spark: SparkSession, source_dir: str, trigger_seconds: int = 60) -> DataFrame:
-    """Porsche tyre-join input rows that a replay in arrival order drops as late.
+def late_tire_row_drop(spark: SparkSession, source_dir: str, drops: int = 2) -> DataFrame:
+    """What the porsche tyre join's watermark costs when records arrive as the broker got them.
 
-    The topic is replayed in broker-arrival order, one micro-batch per
-    ``trigger_seconds``; each row behind the 30-second watermark is reported
-    with the watermark it missed.
+    The records land in ``drops`` parts in order of broker time, and the
+    watermarked stream join runs after each.  Returns the joined rows that the
+    complete data gives and the stream lacks: wheels that came too late
+    themselves, or whose difference or target did.
     """
     records = read_topic(spark, messages_path(source_dir, PORSCHE.name))
-    store = TableStore(spark, new_run_folder(spark, "late_tire_row_drop"))
-    return late_tyre_rows(records, PORSCHE, trigger_seconds, store=store)
+    root = new_run_folder(spark, "late_tire_row_drop")
+    landing = f"{root}/landing/{PORSCHE.name}"
+    job = _job(spark, source_dir, "", ("raw", "silver", "join"), oems=(PORSCHE,), sources={PORSCHE.name: landing}, root=root)
+    arrived = F.col("timestamp").cast("double")
+    cuts = records.select(F.percentile_approx(arrived, [i / drops for i in range(1, drops)])).first()[0] or []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = records if low is None else records.where(arrived > low)
+        land_records(part if high is None else part.where(arrived <= high), landing)
+        job.run()
+    job.release()
+    complete = batch.porsche_tire_pressure_joined(spark, source_dir)
+    return complete.exceptAll(job.table("porsche_tire_pressure_joined").select(complete.columns))
 
 
 def streaming_metric_view(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from compare import assert_same, duck
 from conftest import data_dir
 from fleetlens.plans import queries as q
-from fleetlens.plans.oracle import oracle_queries
+from fleetlens.plans.duckdb_sql import oracle_queries
 
 CHECKED = sorted(oracle_queries())
 

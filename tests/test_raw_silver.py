@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fleetlens.mappings import DEFAULT_OEMS
+from fleetlens.operators.extract import scalar_metrics
+from fleetlens.operators.ingest import silver_sections
 from fleetlens.plans import queries as q
 from fleetlens.streaming import queries as s
 
@@ -84,15 +86,17 @@ def test_raw_payload_and_silver_sections(spark, sf):
             assert have == want, section.column
 
 
-def test_strict_ingest_keeps_every_accepted_record(spark):
+def test_strict_ingest_stores_accepted_and_rejected_records(spark):
     folder = data_dir("odd")
-    strict = q.strict_payload_ingest(spark, folder)
-    rejected = q.bad_record_quarantine(spark, folder)
+    stored = q.strict_payload_ingest(spark, folder)
     total = sum(q.messages(spark, folder, m).count() for m in DEFAULT_OEMS)
-    copies = sum(q.messages(spark, folder, m).join(rejected.select("topic", "partition", "offset"),
-                                                   ["topic", "partition", "offset"]).count()
-                 for m in DEFAULT_OEMS)
-    assert strict.count() == total - copies
+    assert stored.count() == total
+    quarantined = {tuple(r) for r in q.bad_record_quarantine(spark, folder).select("topic", "partition", "offset", "reason").collect()}
+    rejected = stored.where("reason is not null and reason != 'bad_value'").select("topic", "partition", "offset", "reason")
+    assert {tuple(r) for r in rejected.collect()} == quarantined
+    for m in DEFAULT_OEMS:  # strict typing raises on the first value that it can't type
+        accepted = stored.where("accepted = 'true'").where(F.col("topic") == m.topic)
+        assert scalar_metrics(silver_sections(accepted, m), m, strict=True).agg(F.sum("metric_value")).first()[0] is not None
 
 
 def test_raw_stream_equals_batch_raw(spark):
