@@ -20,7 +20,9 @@ from fleetlens.llm.textscan import SLICE_BYTES, Words, anchored_windows, byte_sy
 from fleetlens.session import storage_root
 
 #: A run's place holds the first window's start times this, plus the number of windows.
-RUN = 256
+RUN = 1 << 24
+#: Runs that one row holds at most, so that their windows stay below RUN.
+CHAIN = 1 << 16
 
 
 def symbols_of(column: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -37,32 +39,46 @@ def short(hashes: np.ndarray) -> pa.Array:
     return pa.array((hashes.view(np.uint64) >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
 
+def _chained(row: np.ndarray, start: np.ndarray, count: np.ndarray, gram: np.ndarray, span: np.ndarray):
+    """Which runs begin a chain of adjacent equal ones, as text that repeats a word gives them, and each chain's windows."""
+    new = np.ones(len(row), bool)
+    new[1:] = ((row[1:] != row[:-1]) | (start[1:] != start[:-1] + count[:-1]) | (gram[1:] != gram[:-1]) | (span[1:] != span[:-1]))
+    new[::CHAIN] = True
+    first = np.flatnonzero(new)
+    return first, np.add.reduceat(count, first) if len(first) else count
+
+
 def leading_digits(texts: DataFrame, depth: int, spread: int, words: bool) -> DataFrame:
-    """Sort runs of windows by anchor, then by all they cover: ``id, place, gram, repeated, alike``.
+    """Sort runs of windows by anchor, then by all they cover: ``id, place, own, gram, repeated, alike``.
 
     ``texts`` is (``id``, ``text``).  ``repeated`` runs equal an earlier one, in
     a document with a smaller id or, for bytes, earlier in the same one.  The
     other runs returned share only their anchor with some unequal run;
-    ``alike`` counts the runs with that anchor.  Runs with an anchor of their
-    own hold no repeat and end here.
+    ``alike`` counts the runs with that anchor, and is null where all are equal.  Runs with an anchor of their
+    own hold no repeat and end here.  Adjacent equal runs of a document travel
+    as one; for bytes, those after the first ``own`` windows repeat in any case.
     """
     storage_root(texts.sparkSession)
 
     def runs(batches):
         for rows in text_slices(batches):
             row, start, count, gram, span = anchored_windows(*symbols_of(rows.column("text"), words), depth, spread)
+            first, every = _chained(row, start, count, gram, span)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram, pa.int64()), short(span), rows.column("id").take(pa.array(row)), pa.array(start * RUN + count)],
-                ["gram", "span", "id", "place"])
+                [pa.array(gram[first], pa.int64()), short(span[first]), rows.column("id").take(pa.array(row[first])),
+                 pa.array(start[first] * RUN + every), pa.array(every if words else count[first])],
+                ["gram", "span", "id", "place", "own"])
 
     id_type = texts.schema["id"].dataType.simpleString()
     equal, same_anchor = Window.partitionBy("gram", "span").orderBy("id", "place"), Window.partitionBy("gram")
     repeated = F.col("id") > F.first("id").over(equal) if words else F.row_number().over(equal) > 1
-    return (texts.mapInArrow(runs, f"gram long, span int, id {id_type}, place long").repartition("gram")
+    return (texts.mapInArrow(runs, f"gram long, span int, id {id_type}, place long, own long").repartition("gram")
             .withColumn("repeated", repeated)
             .withColumns({"low": F.min("span").over(same_anchor), "high": F.max("span").over(same_anchor),
                           "alike": F.count("*").over(same_anchor)})
-            .where("repeated or low != high").select("id", "place", "gram", "repeated", "alike").checkpoint())
+            .where(F.col("repeated") | (F.col("low") != F.col("high")) | (F.col("place") % RUN > F.col("own")))
+            .withColumn("alike", F.when(F.col("low") != F.col("high"), F.col("alike")))
+            .select("id", "place", "own", "gram", "repeated", "alike").checkpoint())
 
 
 def packed(texts: DataFrame) -> DataFrame:
@@ -96,10 +112,11 @@ def open_windows(texts: DataFrame, runs: DataFrame, words: bool, emit, schema: s
             symbols, bounds = symbols_of(rows.column("data"), words)
             listed = rows.column("runs")
             row = np.repeat(np.arange(rows.num_rows), listed.value_lengths().to_numpy())
-            place, gram, alike = (field.to_numpy() for field in listed.flatten().flatten())
-            yield emit(symbols, bounds, rows.column("id"), row, bounds[row] + place // RUN, place % RUN, gram, alike)
+            place, own, gram, alike = (field.to_numpy() for field in listed.flatten().flatten())
+            yield emit(symbols, bounds, rows.column("id"), row, bounds[row] + place // RUN, own, gram, alike)
 
-    unsettled = runs.where(~F.col("repeated")).groupBy("id").agg(F.collect_list(F.struct("place", "gram", "alike")).alias("runs"))
+    unsettled = (runs.where("not repeated and alike is not null").groupBy("id")
+                 .agg(F.collect_list(F.struct("place", "own", "gram", "alike")).alias("runs")))
     return texts.join(unsettled, "id", "left").mapInArrow(take_apart, schema)
 
 
@@ -119,7 +136,9 @@ def without(texts: DataFrame, runs: DataFrame, windows: DataFrame, depth: int, w
     symbols, ``kept`` (the rest in UTF-8; words joined by one space) and
     ``removed`` (maximal stretches as start and end).
     """
-    places = (runs.where("repeated").select("id", "place").union(windows.select("id", F.col("start") * RUN + 1))
+    # Of a run that stands nowhere earlier, its adjacent copies go: (start + own, windows - own).
+    settled = F.when(F.col("repeated"), F.col("place")).otherwise(F.col("place") + F.col("own") * (RUN - 1))
+    places = (runs.where(F.col("repeated") | (F.col("place") % RUN > F.col("own"))).select("id", settled.alias("place")).union(windows.select("id", F.col("start") * RUN + 1))
               .groupBy("id").agg(F.sort_array(F.collect_list("place")).alias("places")))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
