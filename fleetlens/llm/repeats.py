@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from fleetlens.llm.textscan import SLICE_BYTES, Words, anchored_windows, byte_symbols, text_bytes, text_slices
 from fleetlens.session import storage_root
 
-#: A run's place holds the first window's start times this, plus the number of windows.
-RUN = 1 << 24
-#: Runs that one row holds at most, so that their windows stay below RUN.
+#: A run's place is its first window's start times RUN, plus its number of windows times OWN.  Adjacent equal runs share
+#: a place; the number of windows in the first of them is then added.
+RUN, OWN = 1 << 32, 1 << 8
+#: Runs that one place holds at most, so that their windows stay below RUN.
 CHAIN = 1 << 16
 
 
@@ -49,14 +51,14 @@ def _chained(row: np.ndarray, start: np.ndarray, count: np.ndarray, gram: np.nda
 
 
 def leading_digits(texts: DataFrame, depth: int, spread: int, words: bool) -> DataFrame:
-    """Sort runs of windows by anchor, then by all they cover: ``id, place, own, gram, repeated, alike``.
-
-    ``texts`` is (``id``, ``text``).  ``repeated`` runs equal an earlier one, in
-    a document with a smaller id or, for bytes, earlier in the same one.  The
-    other runs returned share only their anchor with some unequal run;
-    ``alike`` counts the runs with that anchor, and is null where all are equal.  Runs with an anchor of their
-    own hold no repeat and end here.  Adjacent equal runs of a document travel
-    as one; for bytes, those after the first ``own`` windows repeat in any case.
+    """Sort runs of windows by anchor, then by all they cover: ``id, settled, open`` for documents that have either.
+
+    ``texts`` is (``id``, ``text``).  ``settled`` has the places of runs that
+    equal an earlier one, in a document with a smaller id or, for bytes,
+    earlier in the same one.  ``open`` has those of runs that share only their
+    anchor with some unequal run, for words with the anchor and the number of
+    runs ``alike`` in it.  Runs with an anchor of their own hold no repeat and
+    end here.  Adjacent equal runs of a document travel as one.
     """
     storage_root(texts.sparkSession)
 
@@ -64,21 +66,24 @@ def leading_digits(texts: DataFrame, depth: int, spread: int, words: bool) -> Da
         for rows in text_slices(batches):
             row, start, count, gram, span = anchored_windows(*symbols_of(rows.column("text"), words), depth, spread)
             first, every = _chained(row, start, count, gram, span)
+            own = np.where((every > count[first]) & (not words), count[first], 0)  # words of one document don't repeat each other
             yield pa.RecordBatch.from_arrays(
                 [pa.array(gram[first], pa.int64()), short(span[first]), rows.column("id").take(pa.array(row[first])),
-                 pa.array(start[first] * RUN + every), pa.array(every if words else count[first])],
-                ["gram", "span", "id", "place", "own"])
+                 pa.array(start[first] * RUN + every * OWN + own)], ["gram", "span", "id", "place"])
 
     id_type = texts.schema["id"].dataType.simpleString()
     equal, same_anchor = Window.partitionBy("gram", "span").orderBy("id", "place"), Window.partitionBy("gram")
     repeated = F.col("id") > F.first("id").over(equal) if words else F.row_number().over(equal) > 1
-    return (texts.mapInArrow(runs, f"gram long, span int, id {id_type}, place long, own long").repartition("gram")
+    own = F.col("place") % OWN
+    settled = F.when(F.col("repeated"), F.col("place")).when(own > 0, F.col("place") + own * (RUN - OWN - 1))
+    undecided = F.when(~F.col("repeated") & (F.col("low") != F.col("high")), F.struct("place", *["gram", "alike"] * words))
+    return (texts.mapInArrow(runs, f"gram long, span int, id {id_type}, place long").repartition("gram")
             .withColumn("repeated", repeated)
-            .withColumns({"low": F.min("span").over(same_anchor), "high": F.max("span").over(same_anchor),
-                          "alike": F.count("*").over(same_anchor)})
-            .where(F.col("repeated") | (F.col("low") != F.col("high")) | (F.col("place") % RUN > F.col("own")))
-            .withColumn("alike", F.when(F.col("low") != F.col("high"), F.col("alike")))
-            .select("id", "place", "own", "gram", "repeated", "alike").checkpoint())
+            .withColumns({"low": F.min("span").over(same_anchor), "high": F.max("span").over(same_anchor)}
+                         | ({"alike": F.count("*").over(same_anchor)} if words else {}))
+            .select("id", settled.alias("settled"), undecided.alias("open")).where("settled is not null or open is not null")
+            .groupBy("id").agg(F.collect_list("settled").alias("settled"), F.collect_list("open").alias("open"))
+            .checkpoint())
 
 
 def packed(texts: DataFrame) -> DataFrame:
@@ -101,29 +106,32 @@ def _unpacked(batches):
 
 
 def open_windows(texts: DataFrame, runs: DataFrame, words: bool, emit, schema: str) -> DataFrame:
-    """Take apart the unsettled ``runs`` with the ``packed`` texts at hand.
+    """Take apart the ``open`` runs with the ``packed`` texts at hand.
 
     ``emit`` gets a batch's symbols, bounds and ids, and each run's row, first
-    window, number of windows, anchor and ``alike``; it returns rows of ``schema``.
+    window and number of windows, for words also its anchor and ``alike``; it
+    returns rows of ``schema``.
     """
     def take_apart(batches):
         # Chosen here and not in the join, so that both joins with the texts share one shuffle of them.
-        for rows in _unpacked(batch.filter(batch.column("runs").is_valid()) for batch in batches):
+        some = (batch.filter(pc.greater(pc.list_value_length(batch.column("open")), 0)) for batch in batches)
+        for rows in _unpacked(some):
             symbols, bounds = symbols_of(rows.column("data"), words)
-            listed = rows.column("runs")
+            listed = rows.column("open")
             row = np.repeat(np.arange(rows.num_rows), listed.value_lengths().to_numpy())
-            place, own, gram, alike = (field.to_numpy() for field in listed.flatten().flatten())
-            yield emit(symbols, bounds, rows.column("id"), row, bounds[row] + place // RUN, own, gram, alike)
+            place, *more = (field.to_numpy() for field in listed.flatten().flatten())
+            own = place % OWN
+            yield emit(symbols, bounds, rows.column("id"), row, bounds[row] + place // RUN,
+                       np.where(own > 0, own, place % RUN // OWN), *more)
 
-    unsettled = (runs.where("not repeated and alike is not null").groupBy("id")
-                 .agg(F.collect_list(F.struct("place", "own", "gram", "alike")).alias("runs")))
-    return texts.join(unsettled, "id", "left").mapInArrow(take_apart, schema)
+    return texts.join(runs, "id", "left").mapInArrow(take_apart, schema)
 
 
 def _stretches(places: np.ndarray, depth: int) -> np.ndarray:
-    """Maximal stretches, as rows of start and end, that runs of windows in ascending order cover."""
+    """Maximal stretches, as rows of start and end, that runs of windows cover."""
+    places = np.sort(places)
     start = places // RUN
-    reach = np.maximum.accumulate(start + places % RUN - 1 + depth)
+    reach = np.maximum.accumulate(start + places % RUN // OWN - 1 + depth)
     first = np.append(True, start[1:] > reach[:-1])
     return np.column_stack([start[first], reach[np.append(first[1:], True)]])
 
@@ -131,23 +139,21 @@ def _stretches(places: np.ndarray, depth: int) -> np.ndarray:
 def without(texts: DataFrame, runs: DataFrame, windows: DataFrame, depth: int, words: bool, key: str) -> DataFrame:
     """Cut the repeats out of the ``packed`` texts.
 
-    ``windows`` are those of unsettled runs that turned out to repeat, as
-    (``id``, ``start``).  Returns every text's ``key``, its ``size`` in
-    symbols, ``kept`` (the rest in UTF-8; words joined by one space) and
-    ``removed`` (maximal stretches as start and end).
+    ``windows`` are those of open runs that turned out to repeat, as (``id``,
+    ``start``).  Returns every text's ``key``, its ``size`` in symbols,
+    ``kept`` (the rest in UTF-8; words joined by one space) and ``removed``
+    (maximal stretches as start and end).
     """
-    # Of a run that stands nowhere earlier, its adjacent copies go: (start + own, windows - own).
-    settled = F.when(F.col("repeated"), F.col("place")).otherwise(F.col("place") + F.col("own") * (RUN - 1))
-    places = (runs.where(F.col("repeated") | (F.col("place") % RUN > F.col("own"))).select("id", settled.alias("place")).union(windows.select("id", F.col("start") * RUN + 1))
-              .groupBy("id").agg(F.sort_array(F.collect_list("place")).alias("places")))
+    single = windows.groupBy("id").agg(F.collect_list(F.col("start") * RUN + OWN).alias("single"))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     def cut(batches):
         for rows in _unpacked(batches):
             sizes, kept, removed = [], [], []
-            for data, listed in zip(rows.column("data").to_pylist(), rows.column("places")):
+            for data, *listed in zip(rows.column("data").to_pylist(), rows.column("settled"), rows.column("single")):
                 symbols = (data or b"").split() if words else data or b""
-                spans = _stretches(listed.values.to_numpy(), depth).tolist() if listed.is_valid else []
+                places = [x.values.to_numpy() for x in listed if x.is_valid and len(x)]
+                spans = _stretches(np.concatenate(places), depth).tolist() if places else []
                 rest, done = [], 0
                 for start, end in spans:
                     rest.append(symbols[done:start])
@@ -160,7 +166,7 @@ def without(texts: DataFrame, runs: DataFrame, windows: DataFrame, depth: int, w
                                               pa.array(removed, pa.list_(span))], [key, "size", "kept", "removed"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.join(places, "id", "left").mapInArrow(
+    return texts.join(runs, "id", "left").join(single, "id", "left").mapInArrow(
         cut, f"{key} {id_type}, size long, kept binary, removed array<struct<start:long,end:long>>")
 
 

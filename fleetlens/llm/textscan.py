@@ -119,6 +119,18 @@ def row_of(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return np.searchsorted(bounds, positions, side="right") - 1
 
 
+def anchors(grams: np.ndarray, spread: int) -> np.ndarray:
+    """From every position with ``spread`` hashes ahead, where the least of them stands, the first of equals."""
+    least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+    width = 1
+    while 2 * width <= spread:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    if width < spread:
+        least = np.minimum(least[:width - spread], least[spread - width:])
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def anchored_windows(symbols: np.ndarray, bounds: np.ndarray, depth: int, spread: int):
     """Runs of neighbouring windows that share an anchor.
 
@@ -134,14 +146,7 @@ def anchored_windows(symbols: np.ndarray, bounds: np.ndarray, depth: int, spread
     if len(grams) < spread:
         none = np.zeros(0, np.int64)
         return none, none, none, none, none
-    least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
-    width = 1
-    while 2 * width <= spread:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    if width < spread:
-        least = np.minimum(least[:width - spread], least[spread - width:])
-    anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchor = anchors(grams, spread)
     cut = np.ones(len(anchor) + 1, bool)
     cut[1:-1] = anchor[1:] != anchor[:-1]
     ends = np.maximum(bounds[1:] - depth + 1, bounds[:-1])
