@@ -29,6 +29,9 @@ from fleetlens.llm.groups import components, tiles
 from fleetlens.llm.textscan import LOWER, Rolling, Words, mixed, text_slices
 from fleetlens.session import storage_root
 
+#: One block more for so many that may differ, so that few sets have more empty blocks than can be passed over: equal
+#: empty blocks say nothing, and their lists would tie most of the corpus together.
+SPARE = 8
 #: Shingles in a block of a group; a tile holds two blocks at most.
 BLOCK_SHINGLES = 1 << 19
 
@@ -69,21 +72,27 @@ class _Blocks:
     def range_of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, sizes, side="right") - 1
 
-    def count(self, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Blocks for each range, and how many of them may be empty and passed over.
+    def differing(self, sizes: np.ndarray) -> np.ndarray:
+        """The most shingles in which two alike sets differ that have ``sizes`` shingles together."""
+        likeness = self.likeness.numerator / self.likeness.denominator
+        return (sizes * (1 - likeness) / (1 + likeness) + 1e-6).astype(np.int64)
 
-        Alike sets up to size s differ in at most 2 s (1 - t) / (1 + t)
-        shingles; with e more blocks than that, e + 1 blocks are equal.
+    def count(self, sizes: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Blocks for each range, how many of them the set needs, and how many of those may be empty and passed over.
+
+        Of the first d + e + 1 blocks, sets that differ in d shingles share
+        e + 1.  What a set may differ in depends on its own size, so a small
+        one of its range needs fewer lists; any it may match needs these too.
         """
         most = self.starts[ranges + 1] - 1
-        differing = (2 * most * (1 - self.likeness.numerator / self.likeness.denominator)
-                     / (1 + self.likeness.numerator / self.likeness.denominator) + 1e-6).astype(np.int64)
-        spare = np.where(differing == 0, 0, 1 + differing // 25)
-        return differing + 1 + spare, spare
+        differing = self.differing(2 * most)
+        spare = np.where(differing == 0, 0, 1 + differing // SPARE)
+        largest = np.minimum(most, (sizes / float(self.likeness) + 1e-6).astype(np.int64))
+        return differing + 1 + spare, self.differing(sizes + largest) + 1 + spare, spare
 
 
 def _signatures(hashes: np.ndarray, bounds: np.ndarray, blocks: _Blocks) -> tuple[np.ndarray, np.ndarray]:
-    """(row of set, index list) for every block of every set."""
+    """(row of set, index list) for the blocks that every set needs."""
     sizes = np.diff(bounds)
     rows, keys = [], []
     content = mixed(hashes + np.uint64(77))
@@ -91,8 +100,7 @@ def _signatures(hashes: np.ndarray, bounds: np.ndarray, blocks: _Blocks) -> tupl
     own = blocks.range_of(np.maximum(sizes, 1))
     for up in (0, 1):
         ranges = own + up
-        count, spare = blocks.count(ranges)
-        count, spare = np.where(sizes > 0, count, 0), np.where(sizes > 0, spare, 0)
+        count, needed, spare = (np.where(sizes > 0, x, 0) for x in blocks.count(sizes, ranges))
         offset = np.concatenate([[0], np.cumsum(count)])
         row = np.repeat(np.arange(len(sizes)), sizes)
         block = ((hashes >> np.uint64(32)) * count[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
@@ -104,9 +112,10 @@ def _signatures(hashes: np.ndarray, bounds: np.ndarray, blocks: _Blocks) -> tupl
             sums[at[starts]] = np.add.reduceat(content, starts)
             filled[at[starts]] = True
         owner = np.repeat(np.arange(len(sizes)), count)
-        empty = np.bincount(owner[~filled], minlength=len(sizes))
-        kept = filled | (empty > spare)[owner]
         number = np.arange(offset[-1]) - offset[owner]
+        needs = number < needed[owner]
+        empty = np.bincount(owner[needs & ~filled], minlength=len(sizes))
+        kept = needs & (filled | (empty > spare)[owner])
         keys.append(mixed(sums[:-1] + mixed(number.astype(np.uint64) + (ranges[owner].astype(np.uint64) << np.uint64(32))))[kept])
         rows.append(owner[kept])
     return np.concatenate(rows) if len(some) else np.zeros(0, np.int64), np.concatenate(keys)

@@ -69,6 +69,17 @@ def test_alike_groups(spark, width, likeness):
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_long_documents_just_alike(spark):
+    """Sets of 3000 words of which 333 differ are alike by 80%; with 334 they are not."""
+    texts = []
+    for pair in range(40):
+        words = [f"w{pair}x{i}" for i in range(3000)]
+        changed = 333 + pair % 2
+        texts += [" ".join(words), " ".join([f"v{pair}x{i}" for i in range(changed)] + words[changed:])]
+    got = {r.doc_id: r.component_id for r in alike_groups(documents(spark, texts), width=1).collect()}
+    assert got == {i: i - 1 if i % 4 == 1 else i for i in range(80)}
+
+
 def test_components_and_tiles(spark):
     links = [(i, i + 1) for i in range(40) if i % 10] + [(5, 5), (7, 3), (None, 2)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
