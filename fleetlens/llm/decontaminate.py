@@ -2,10 +2,10 @@
 
 Runs of a few words (seeds) that a document shares with an item mark where to
 look, and a Smith-Waterman alignment of the item's words with that passage
-says how much of the item is there.  How many documents hold each seed is
-counted over the whole corpus first: a seed far more common than its item's
-other seeds is everyday wording and marks nothing.  The measure is relative to
-the item, so an item that leaked a million times is still found by its seeds.
+says how much of the item is there.  Every shared seed counts, however many
+documents hold it, so an item that leaked a million times is found in each.
+Everyday wording marks many passages that hold no item; those with too few of
+the item's words to reach the wanted score are passed over without aligning.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from fleetlens.llm.textscan import PLAIN, Rolling, Words, row_of, text_slices
 
 #: Words of items looked for in one pass over the corpus; more items take more passes.
 WORDS_A_PASS = 1_000_000
-#: A seed is everyday wording if it is in over so many times as many documents as its item's median seed.
-COMMON = 20
 
 
 class _Items:
@@ -42,6 +40,7 @@ class _Items:
         self.last = np.append(self.first[1:], len(found))
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.seeds >> np.uint64(42)] = True
+        self.vocabularies = {}
 
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Word positions in the texts where a seed begins, and which seed."""
@@ -53,15 +52,17 @@ class _Items:
         inside = at + self.seed <= words.bounds[row_of(words.bounds, at) + 1]
         return at[inside], which[inside]
 
-    def telling(self, documents_with: np.ndarray) -> np.ndarray:
-        """Which (seed, place) pairs of the index are rare enough to mark a passage."""
-        count = np.repeat(documents_with, self.last - self.first)
-        item = row_of(self.bounds, self.place)
-        order = np.lexsort((count, item))
-        start = np.searchsorted(item[order], np.arange(len(self.ids)))
-        end = np.searchsorted(item[order], np.arange(len(self.ids)), side="right")
-        median = np.append(count[order], 0)[np.minimum((start + end) // 2, len(count))]
-        return count <= COMMON * (1 + median[item])
+    def vocabulary(self, item: int) -> tuple[np.ndarray, np.ndarray]:
+        """The item's distinct words, and how often it has each."""
+        if item not in self.vocabularies:
+            self.vocabularies[item] = np.unique(self.hashes[self.bounds[item]:self.bounds[item + 1]], return_counts=True)
+        return self.vocabularies[item]
+
+    def most(self, item: int, passage: np.ndarray) -> int:
+        """How many words the item and a passage have in common in any order; no alignment scores more."""
+        words, count = self.vocabulary(item)
+        passage = np.sort(passage)
+        return int(np.minimum(np.searchsorted(passage, words, side="right") - np.searchsorted(passage, words), count).sum())
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -108,43 +109,33 @@ def _leaks(documents: DataFrame, items: DataFrame, seed: int, least: float, kind
     wanted = items.toArrow()  # WORDS_A_PASS bounds them
     index = _Items(wanted.column("item").combine_chunks(), wanted.column("text").combine_chunks(), seed)
 
-    def count(batches):
-        totals = np.zeros(len(index.seeds), np.int64)
-        for part in text_slices(batches):
-            words = Words(part.column("text"), PLAIN)
-            at, which = index.hits(words)
-            pairs = np.unique(row_of(words.bounds, at) * len(index.seeds) + which)
-            totals += np.bincount(pairs % max(1, len(index.seeds)), minlength=len(totals))
-        some = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[some])], ["seed", "n"])
-
-    held = np.zeros(len(index.seeds), np.int64)
-    for row in documents.mapInArrow(count, "seed long, n long").groupBy("seed").sum("n").collect():
-        held[row[0]] = row[1]
-    telling = index.telling(held)
-
     def search(batches):
         for part in text_slices(batches):
             words = Words(part.column("text"), PLAIN)
             at, which = index.hits(words)
             length = index.last[which] - index.first[which]
             entry = np.repeat(index.first[which] - np.cumsum(length) + length, length) + np.arange(length.sum())
-            at, entry = np.repeat(at, length)[telling[entry]], entry[telling[entry]]
-            place, text_row = index.place[entry], row_of(words.bounds, at)
+            at, place = np.repeat(at, length), index.place[entry]
+            text_row = row_of(words.bounds, at)
             item = row_of(index.bounds, place)
             begins = at - (place - index.bounds[item])
+            order = np.lexsort((begins, item, text_row))
+            row, item, begins = text_row[order], item[order], begins[order]
+            size = index.bounds[item + 1] - index.bounds[item]
+            room = size - np.ceil(least * size).astype(np.int64)  # words added or missing that still leave the wanted score
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begins[1:] - begins[:-1] > size[1:] // 4)
+            first, last = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)[:len(new)])
+            low = np.maximum(words.bounds[row[first]], begins[first] - room[first])
+            high = np.minimum(words.bounds[row[first] + 1], begins[last] + (size + room)[first])
             best = {}
-            last = None
-            for row, i, start in sorted(set(zip(text_row.tolist(), item.tolist(), begins.tolist()))):
-                size = index.bounds[i + 1] - index.bounds[i]
-                if last and last[:2] == (row, i) and start - last[2] <= size // 4:
-                    continue  # the passage just aligned holds this one
-                last = row, i, start
-                low = max(words.bounds[row], start - size // 4)
-                high = min(words.bounds[row + 1], start + size + size // 2)
-                score, _, end = align(index.hashes[index.bounds[i]:index.bounds[i + 1]], words.hashes[low:high])
-                if score >= least * size and score > best.get((row, i), (0,))[0]:
-                    best[row, i] = score, score / size, low + end - words.bounds[row]
+            for text, i, size, low, high in zip(*(x.tolist() for x in (row[first], item[first], size[first], low, high))):
+                passage = words.hashes[low:high]
+                if index.most(i, passage) < least * size:
+                    continue
+                score, _, end = align(index.hashes[index.bounds[i]:index.bounds[i + 1]], passage)
+                if score >= least * size and score > best.get((text, i), (0,))[0]:
+                    best[text, i] = score, score / size, low + end - words.bounds[text]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id").take(pa.array([row for row, _ in best], pa.int64())),
                  index.ids.take(pa.array([i for _, i in best], pa.int64())),

@@ -48,6 +48,16 @@ def test_leaks_are_found_with_edits_and_only_they(spark):
     assert set(rows) == {0, 1} and rows[0].similarity == 1 and rows[0].last_word == 140 and 0.8 < rows[1].similarity < 1
 
 
+def test_widespread_leaks_with_few_whole_seeds_are_found(spark):
+    """Copies with every sixth word replaced, and copies of just over half an item, in many documents each."""
+    item = words(5, 40)
+    edited = [f"other{i}" if i % 6 == 3 else word for i, word in enumerate(item)]
+    texts = [" ".join(words(s, 30) + (edited if s % 2 else item[:22]) + words(s + 500, 30)) for s in range(100, 220)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = {r.doc_id: r.similarity for r in leaks(documents(spark, texts), items).collect()}
+    assert set(rows) == set(range(120)) and min(rows.values()) >= 0.5
+
+
 @pytest.mark.parametrize("texts", [odd_texts() * 2, []])
 def test_every_stage_takes_odd_and_empty_tables(spark, scratch, texts):
     docs = documents(spark, texts) if texts else spark.createDataFrame([], SCHEMA)
