@@ -19,9 +19,12 @@ from fleetlens.session import new_run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents whose text is likelier bad than the labelled good ones allow (score under 0.7)."""
+    """Drop the documents whose text is likelier bad than the labelled good ones allow (score under 0.7).
+
+    Too few labels to learn from are no ground to drop any.
+    """
     model = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.where(model.score("text") >= 0.7)
+    return docs.where(model.score("text") >= 0.7) if model.learned else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -47,11 +47,18 @@ class CompressionQuality:
     slope: float
     offset: float
 
+    @property
+    def learned(self) -> bool:
+        """Whether there were enough labelled texts to tell good from bad."""
+        return bool(self.good)
+
     def chance(self, difference):
         return 1 / (1 + np.exp(-np.clip(self.slope * difference + self.offset, -50, 50)))
 
     def score(self, text: Column | str) -> Column:
         """The chance from 0 to 1 that a text is good.  Null counts as empty text."""
+        if not self.learned:
+            return F.lit(float(self.chance(0.0)))
         model = self
 
         @F.pandas_udf("double")
@@ -71,7 +78,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id",
     rows with the least hash of their key; texts over ``most_chars`` are passed
     over.  Two thirds of it build the dictionaries, the rest calibrates, each
     class weighted by its share of all labels.  With hardly any text of a class
-    there is nothing to tell apart and every text scores 0.5.
+    there is nothing to tell apart: every text scores the share of good labels,
+    or 0.5 without labels, and the model is not ``learned``.
     """
     rows = [labels.where(F.col(label) == value).select(key, F.col(label).alias("is_good"))
             .orderBy(F.xxhash64(key), key).limit(per_class) for value in (0, 1)]
@@ -80,12 +88,13 @@ def fit_quality(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id",
               .join(F.broadcast(rows[0].union(rows[1])), key)
               .orderBy(F.xxhash64(key), key).select("sample_text", "is_good").toPandas())
     parts = {value: list(sample.sample_text[sample.is_good == value].str.encode("utf-8")) for value in (0, 1)}
+    share = {0: 0, 1: 0} | {int(r[0]): r[1] for r in labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
     if min(map(len, parts.values())) < 12:
-        return CompressionQuality(b"", b"", 0.0, 0.0)
+        with np.errstate(divide="ignore"):
+            return CompressionQuality(b"", b"", 0.0, float(np.log(share[1]) - np.log(share[0])) if any(share.values()) else 0.0)
     build = {value: [t[i:i + PIECE] for t in part[len(part) // 3:] for i in range(0, len(t), PIECE)]
              for value, part in parts.items()}
     bad, good = (zstandard.train_dictionary(DICTIONARY_BYTES, build[value]).as_bytes() for value in (0, 1))
-    share = {int(r[0]): r[1] for r in labels.where(F.col(label).isin(0, 1)).groupBy(label).count().collect()}
     held = [(t.decode(), value) for value, part in parts.items() for t in part[:len(part) // 3]]
     compressors = _compressor(good), _compressor(bad)
     x = np.array([_difference(t, *compressors) for t, _ in held])

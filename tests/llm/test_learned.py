@@ -30,6 +30,15 @@ def test_quality_on_held_out_texts(spark):
     assert scores[0] == scores[1] and 0 <= scores[0] <= 1
 
 
+@pytest.mark.parametrize("good, bad, score", [(30, 10, 0.75), (10, 30, 0.25), (5, 0, 1.0), (0, 0, 0.5)])
+def test_too_few_labels_drop_nothing(spark, scratch, good, bad, score):
+    docs = documents(spark, [" ".join(words(s, 50)) for s in range(40)] + [None])
+    labels = docs.where(F.col("doc_id") < good + bad).select("doc_id", (F.col("doc_id") < good).cast("int").alias("quality"))
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    assert [r[0] for r in docs.select(fit_quality(docs, labels).score("text")).collect()] == pytest.approx([score] * 41)
+    assert corpus_pipeline.keep_good(spark, docs, scratch).count() == 41
+
+
 def test_toxicity_on_held_out_texts(spark):
     clean = [words(s, 90) for s in range(200)]
     toxic = [own[:s % 80] + ["youfool"] + own[s % 80:] for s, own in enumerate(words(s + 999, 90) for s in range(200))]
