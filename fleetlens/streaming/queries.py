@@ -9,13 +9,16 @@ what has arrived and stops, which is one incremental step of the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.decode import envelope, instant
 from fleetlens.mappings import DEFAULT_OEMS, PORSCHE, OemMapping
 from fleetlens.operators.combine import union_by_name
 from fleetlens.operators.extract import register_metric_views
+from fleetlens.operators.ingest import envelope_decode, raw_ingest, silver_sections
 from fleetlens.plans import queries as batch
 from fleetlens.session import new_run_folder
 from fleetlens.sources.broker import messages_path, read_topic, read_topic_stream, unit_factors_path
@@ -154,27 +157,47 @@ def telemetry_stream_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     return replay_with_restart(spark, source_dir, root).table("oem_metrics_standardised")
 
 
-def late_tire_row_drop(spark: SparkSession, source_dir: str, drops: int = 2) -> DataFrame:
+def _late_spans(records: DataFrame, span_seconds: int, delay: str) -> list:
+    """Spans of broker time with a record over ``delay`` behind an earlier span: ``span``, and ``newest``, the last time of such a record."""
+    span = F.floor(F.col("timestamp").cast("double") / span_seconds).alias("span")
+    times = envelope_decode(records, "timestamp").select(span, F.col("ingestion_timestamp").alias("time")).where("span is not null")
+    before = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)  # one row for each span
+    reached = times.groupBy("span").agg(F.max("time").alias("high")).select("span", F.max("high").over(before).alias("reached"))
+    return (times.join(reached, "span").where(F.col("time") <= F.col("reached") - F.expr(f"interval {delay}"))
+            .groupBy("span").agg(F.max(F.col("time").cast("double")).alias("newest")).orderBy("span").collect())
+
+
+def late_tire_row_drop(spark: SparkSession, source_dir: str, span_seconds: int = 60) -> DataFrame:
     """What the porsche tyre join's watermark costs when records arrive as the broker got them.
 
-    The records land in ``drops`` parts in order of broker time, and the
-    watermarked stream join runs after each.  Returns the joined rows that the
-    complete data gives and the stream lacks: wheels that came too late
-    themselves, or whose difference or target did.
+    The result is that of records landing after every ``span_seconds`` of
+    broker time, by default the minute at which the continuous job triggers,
+    with a run of the watermarked stream join after each.  Spans land together
+    where the watermark between them would drop nothing more.  Returns the
+    joined rows that the complete data gives and the stream lacks: wheels that
+    came too late themselves, or whose difference or target did.
     """
     records = read_topic(spark, messages_path(source_dir, PORSCHE.name))
-    root = new_run_folder(spark, "late_tire_row_drop")
-    landing = f"{root}/landing/{PORSCHE.name}"
-    job = _job(spark, source_dir, "", ("raw", "silver", "join"), oems=(PORSCHE,), sources={PORSCHE.name: landing}, root=root)
-    arrived = F.col("timestamp").cast("double")
-    cuts = records.select(F.percentile_approx(arrived, [i / drops for i in range(1, drops)])).first()[0] or []
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        part = records if low is None else records.where(arrived > low)
-        land_records(part if high is None else part.where(arrived <= high), landing)
+    job = _job(spark, source_dir, "late_tire_row_drop", ("join",), oems=(PORSCHE,))
+    span = F.coalesce(F.floor(F.col("timestamp").cast("double") / span_seconds), F.lit(-1))
+    joined, landed, watermark = "porsche_tire_pressure_joined", None, float("-inf")
+
+    def land(until: int | None) -> None:
+        part = records if landed is None else records.where(span >= landed)
+        land_records(silver_sections(raw_ingest(part if until is None else part.where(span < until)), PORSCHE),
+                     job.store.path("porsche_silver"))
         job.run()
+
+    for late in _late_spans(records, span_seconds, PORSCHE.tire_join.watermark):
+        if late.newest > watermark:
+            land(late.span)
+            landed = late.span
+            reached = [p["eventTime"].get("watermark") for p in job.last_progress[joined] if p["eventTime"]]
+            watermark = max([watermark, *(datetime.fromisoformat(t).timestamp() for t in reached if t)])
+    land(None)
     job.release()
     complete = batch.porsche_tire_pressure_joined(spark, source_dir)
-    return complete.exceptAll(job.table("porsche_tire_pressure_joined").select(complete.columns))
+    return complete.exceptAll(job.table(joined).select(complete.columns))
 
 
 def streaming_metric_view(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streaming runs end equal to the batch tables they maintain."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from compare import rows
@@ -9,8 +11,10 @@ from fleetlens.operators.combine import metrics_union
 from fleetlens.operators.extract import unjoined_metrics
 from fleetlens.operators.standardise import standardise_metrics
 from fleetlens.plans import queries as q
+from fleetlens.sources.broker import RECORD_SCHEMA
 from fleetlens.streaming import queries as s
 from fleetlens.streaming.pipeline import STAGES
+from messages import envelope, porsche_payload, write_source
 
 SF = "sf0.001"
 
@@ -92,3 +96,15 @@ def test_continuous_start_reaches_the_batch_result(spark, scratch):
     feeds = [unjoined_metrics(q.silver(spark, folder, m), m) for m in DEFAULT_OEMS]
     expected = standardise_metrics(metrics_union(feeds, True), q.units(spark, folder))
     assert rows(job.table("oem_metrics_standardised").toPandas()) == rows(expected.toPandas())
+
+
+def test_late_tyre_rows_are_reported_wherever_they_come(spark, scratch):
+    """Made-up messages every ten minutes; every third came to the broker 15 minutes late, after a newer one."""
+    write_source(spark, scratch, [], [])
+    start, rows_in = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), []
+    for i in range(12):
+        arrived = start + dt.timedelta(minutes=10 * i)
+        sent = arrived - dt.timedelta(minutes=15 if i % 3 == 2 else 0)
+        rows_in.append((None, envelope("porsche", f"V{i}", porsche_payload(), sent.isoformat()), "telemetry.porsche", 0, i, arrived, 0))
+    spark.createDataFrame(rows_in, RECORD_SCHEMA).write.mode("append").parquet(f"{scratch}/porsche_messages.parquet")
+    assert {r.vin for r in s.late_tire_row_drop(spark, scratch).collect()} == {"V2", "V5", "V8", "V11"}
