@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.repeats import leading_digits, open_windows, packed, short, without
+from fleetlens.llm.repeats import leading_digits, open_windows, packed, without
 from fleetlens.llm.textscan import Rolling, anchors
 
 #: Neighbouring suffixes that may share an anchor.
@@ -51,12 +51,12 @@ def remove_repeated_bytes(documents: DataFrame, *, depth: int = 100, key: str =
         at = np.repeat(start - offsets[:-1], size) + np.arange(offsets[-1])
         return pa.RecordBatch.from_arrays(
             [pa.array(core.view(np.int64)), ids.take(pa.array(row[run])), pa.array(start - bounds[row[run]]),
-             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), short(rolling(at, at + depth)))], ["core", "id", "start", "suffixes"])
+             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(rolling(at, at + depth).view(np.int64)))], ["core", "id", "start", "suffixes"])
 
     own = packed(texts)
     id_type = texts.schema["id"].dataType.simpleString()
     equal = Window.partitionBy("core", "suffix").orderBy("id", "start")
-    last = (open_windows(own, runs, False, parts, f"core long, id {id_type}, start long, suffixes array<int>")
+    last = (open_windows(own, runs, False, parts, f"core long, id {id_type}, start long, suffixes array<long>")
             .withColumn("alike", F.count("*").over(Window.partitionBy("core"))).where("alike > 1")
             .select("core", "id", "start", F.posexplode("suffixes").alias("after", "suffix"))
             .select("core", "suffix", "id", (F.col("start") + F.col("after")).alias("start")))

@@ -4,8 +4,8 @@ A window is a fixed number of consecutive symbols of one document.  Moving
 every window through a shuffle would move the corpus many times over.  Instead,
 windows travel in runs that share an anchor (``textscan.anchored_windows``): a
 run is settled at once where an equal run stands earlier, and only runs at the
-edge of a repeat are taken apart.  Two hashes, of 64 and 32 bits, tell windows
-apart.
+edge of a repeat are taken apart.  Texts behind equal hashes are not compared,
+so all hashes have 64 bits: a common phrase can have millions of surroundings.
 """
 
 from __future__ import annotations
@@ -36,11 +36,6 @@ def symbols_of(column: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray]:
     return byte_symbols(data), bounds
 
 
-def short(hashes: np.ndarray) -> pa.Array:
-    """The upper half of each hash."""
-    return pa.array((hashes.view(np.uint64) >> np.uint64(32)).astype(np.uint32).view(np.int32))
-
-
 def _chained(row: np.ndarray, start: np.ndarray, count: np.ndarray, gram: np.ndarray, span: np.ndarray):
     """Which runs begin a chain of adjacent equal ones, as text that repeats a word gives them, and each chain's windows."""
     new = np.ones(len(row), bool)
@@ -68,7 +63,7 @@ def leading_digits(texts: DataFrame, depth: int, spread: int, words: bool) -> Da
             first, every = _chained(row, start, count, gram, span)
             own = np.where((every > count[first]) & (not words), count[first], 0)  # words of one document don't repeat each other
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram[first], pa.int64()), short(span[first]), rows.column("id").take(pa.array(row[first])),
+                [pa.array(gram[first], pa.int64()), pa.array(span[first].view(np.int64)), rows.column("id").take(pa.array(row[first])),
                  pa.array(start[first] * RUN + every * OWN + own)], ["gram", "span", "id", "place"])
 
     id_type = texts.schema["id"].dataType.simpleString()
@@ -77,7 +72,7 @@ def leading_digits(texts: DataFrame, depth: int, spread: int, words: bool) -> Da
     own = F.col("place") % OWN
     settled = F.when(F.col("repeated"), F.col("place")).when(own > 0, F.col("place") + own * (RUN - OWN - 1))
     undecided = F.when(~F.col("repeated") & (F.col("low") != F.col("high")), F.struct("place", *["gram", "alike"] * words))
-    return (texts.mapInArrow(runs, f"gram long, span int, id {id_type}, place long").repartition("gram")
+    return (texts.mapInArrow(runs, f"gram long, span long, id {id_type}, place long").repartition("gram")
             .withColumn("repeated", repeated)
             .withColumns({"low": F.min("span").over(same_anchor), "high": F.max("span").over(same_anchor)}
                          | ({"alike": F.count("*").over(same_anchor)} if words else {}))

@@ -6,6 +6,7 @@ from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpora import documents, odd_texts
@@ -14,6 +15,8 @@ from fleetlens.llm.groups import components, tiles
 from fleetlens.llm.jaccard import alike_groups
 from fleetlens.llm.mixture import mix
 from fleetlens.llm.personal_data import KINDS, fit_field, pattern_spans
+from fleetlens.llm.repeats import symbols_of
+from fleetlens.llm.textscan import anchored_windows
 from fleetlens.llm.url_trees import judge
 from fleetlens.llm.vector_groups import vector_links
 from fleetlens.llm.word_repeats import remove_repeated_words
@@ -57,6 +60,20 @@ def test_repeated_words(spark, window, passages):
     assert got == {i: b" ".join(_kept((t or "").encode().split(), window, seen, False)) for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("remove, words, depth, spread", [(remove_repeated_bytes, False, 100, 64), (remove_repeated_words, True, 13, 9)])
+def test_texts_with_half_a_hash_in_common_stay_whole(spark, remove, words, depth, spread):
+    """Of many surroundings of one phrase, two whose hashes agree in the upper 32 bits."""
+    phrase = " ".join(f"common{i}" for i in range(11)) if words else "the same in all of them ".ljust(86, "-")
+    texts = [f"{i:06d} {phrase} {i * 7919 % 1000003:06d}" for i in range(300_000)]
+    row, _, _, gram, span = anchored_windows(*symbols_of(pa.array(texts), words), depth, spread)
+    half = span.view(np.uint64) >> np.uint64(32)
+    order = np.lexsort((half, gram))
+    a, b = order[:-1], order[1:]
+    clash = np.flatnonzero((gram[a] == gram[b]) & (half[a] == half[b]) & (span[a] != span[b]))[0]
+    pair = [texts[row[a[clash]]], texts[row[b[clash]]]]
+    assert [bytes(r.kept).decode() for r in remove(documents(spark, pair)).orderBy("doc_id").collect()] == pair
+
+
 @pytest.mark.parametrize("width, likeness", [(3, Fraction(9, 10)), (5, Fraction(8, 10)), (2, Fraction(1, 2))])
 def test_alike_groups(spark, width, likeness):
     texts, sets = odd_texts(), {}
