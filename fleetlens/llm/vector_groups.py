@@ -4,7 +4,8 @@ In each pass, random hyperplanes turn every vector into a string of bits, and
 all vectors are sorted by it.  Close vectors share long prefixes and so stand
 near each other; each is compared with the next few.  Another pass has other
 hyperplanes, so a pair missed by one, or cut by the edge of a partition, is met
-in the next.  Pairs that pass the exact test are united across the passes, and
+in the next.  The more vectors there are, the longer the prefix that a pair must
+share to stand near, so the number of passes grows with the table.  Pairs that pass the exact test are united across the passes, and
 links are then counted among all members of a group.
 """
 
@@ -22,6 +23,20 @@ from fleetlens.session import storage_root
 #: Vectors in a block of a group; a tile compares two blocks at most.
 BLOCK = 4096
 BITS = 63
+#: Passes over small tables, whose vectors may be far from evenly spread.
+LEAST_PASSES = 24
+
+
+def passes_for(vectors: int, least: float, window: int, recall: float) -> int:
+    """Passes after which a pair with cosine ``least`` among evenly spread vectors was met with chance ``recall``.
+
+    A hyperplane leaves a pair on one side with chance 1 - angle / pi, and a
+    pair is met if it shares the bits that leave half a ``window`` of vectors
+    together on average; half, as some prefixes have far more than others.
+    """
+    bits = max(0.0, np.log2(2 * max(1, vectors) / window))
+    met = (1 - np.arccos(np.clip(least, -1, 1)) / np.pi) ** bits
+    return max(LEAST_PASSES, int(np.ceil(np.log(1 - recall) / np.log1p(-min(met, 1 - 1e-9)))))
 
 
 def _unit(values: np.ndarray, dimension: int) -> np.ndarray:
@@ -48,14 +63,16 @@ def _united(unit: np.ndarray, window: int, least: float) -> np.ndarray:
     return parent
 
 
-def vector_links(vectors: DataFrame, *, least: float = 0.9, passes: int = 24, window: int = 48, key: str = "vec_id",
+def vector_links(vectors: DataFrame, *, least: float = 0.9, recall: float = 0.99, window: int = 48, key: str = "vec_id",
                  vector: str = "embedding") -> DataFrame:
     """Link vectors of one length whose cosine is at least ``least``.
 
     Returns ``key``, ``n_links`` (other vectors linked directly) and
     ``component_id`` (the least key that links reach).  A vector that is null,
     empty or zero, or has a component that is null or not finite, has no links.
-    Equal vectors are folded to one and count as often as they occur.
+    Equal vectors are folded to one and count as often as they occur.  A lone
+    pair that is just close enough is found with chance ``recall`` if the
+    vectors are evenly spread; closer pairs and those in groups more often.
     """
     storage_root(vectors.sparkSession)
     numbers = F.col(vector)
@@ -67,6 +84,7 @@ def vector_links(vectors: DataFrame, *, least: float = 0.9, passes: int = 24, wi
     distinct = (rows.where("vector is not null").groupBy("h1", "h2")
                 .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
                 .withColumn("dimension", F.size("vector")).checkpoint())
+    passes = passes_for(distinct.count(), least, window, recall)
     id_type = rows.schema["id"].dataType.simpleString()
     value_type = distinct.schema["vector"].dataType.simpleString()
 

@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpora import documents, odd_texts
 from fleetlens.llm.byte_repeats import remove_repeated_bytes
@@ -121,6 +122,19 @@ def test_vector_links(spark):
     assert got == {i: (sum(a == i for a, _ in links), want[i]) for i in range(len(rows))}
 
 
+def test_lone_pairs_in_a_large_table_are_found(spark):
+    """A window of 1 makes 20,000 vectors as hard as a million are for the usual one."""
+    draw = np.random.default_rng(7)
+    unit = draw.standard_normal((20_000, 32))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = unit[1::20] - (unit[1::20] * unit[::20]).sum(axis=1, keepdims=True) * unit[::20]
+    unit[1::20] = 0.901 * unit[::20] + np.sqrt(1 - 0.901 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum() - len(unit)
+    df = spark.createDataFrame(list(enumerate(unit.tolist())), "vec_id long, embedding array<double>")
+    found = vector_links(df, window=1).agg(F.sum("n_links")).first()[0]
+    assert links >= 2000 and 0.98 * links <= found <= links
+
+
 def test_the_mix_meets_its_targets_and_repeats_itself(spark):
     docs = documents(spark, odd_texts() * 6)
     rows = mix(docs).collect()
