@@ -17,7 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Envelope fields, all read as text and typed afterwards.
-ENVELOPE_DDL = "array<struct<oem: string, vin: string, ingestion_timestamp: string, response: string>>"
+ENVELOPE_FIELDS = ("oem", "vin", "ingestion_timestamp", "response")
+#: What is appended to a text before parsing.  It is read back only if the text was one whole document:
+#: Spark's parsers ignore whatever follows the first document.
+_END = "end_of_text"
 
 #: A full ISO-8601 date-time with its zone, and a decimal number.
 INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
@@ -33,11 +36,16 @@ def envelope(value: Column) -> Column:
     """Decode UTF-8 message bytes into an array of one struct of texts, for ``inline``.
 
     The struct is NULL unless the bytes are one JSON object and nothing else.
-    Reading the text as the only element of an array shows what follows it.
     """
-    wrapped = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
-    parsed = F.from_json(wrapped, ENVELOPE_DDL, {"allowSingleQuotes": "false"})
-    return F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0]))
+    fields = ", ".join(f"{name}: string" for name in (*ENVELOPE_FIELDS, _END))
+    marked = F.concat(F.lit("["), value.cast("string"), F.lit(f', {{"{_END}": "{_END}"}}]'))
+    parsed = F.from_json(marked, f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
+
+    def only(found: Column) -> Column:
+        whole = (F.size(found) == 2) & (F.get(found, F.lit(1))[_END] == _END)
+        first = F.get(found, F.lit(0))
+        return F.when(whole & first.isNotNull(), F.struct(*[first[name].alias(name) for name in ENVELOPE_FIELDS]))
+    return F.transform(F.array(parsed), only)
 
 
 def payload(response: Column, strict: bool = False) -> Column:
@@ -45,9 +53,12 @@ def payload(response: Column, strict: bool = False) -> Column:
 
     Text that is not exactly one document is malformed.
     """
-    wrapped = F.concat(F.lit("["), response, F.lit("]"))
-    documents = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
-    only = F.transform(F.array(documents), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    marked = F.concat(F.lit("["), response, F.lit(f', "{_END}"]'))
+    documents = F.try_variant_get(F.try_parse_json(marked), "$", "array<variant>")
+
+    def whole(found: Column) -> Column:
+        return (F.size(found) == 2) & (F.try_variant_get(F.get(found, F.lit(1)), "$", "string") == _END)
+    only = F.transform(F.array(documents), lambda found: F.when(whole(found), F.get(found, F.lit(0))))[0]
     if not strict:
         return only
     return F.when(response.isNull() | only.isNotNull(), only).otherwise(F.raise_error(F.lit("malformed payload")).cast("variant"))

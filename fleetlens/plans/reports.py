@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.units import UnitCatalog
@@ -14,6 +14,11 @@ from fleetlens.plans import queries as q
 from fleetlens.sources.broker import unit_factors_path
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
 def vehicle_latest_reading(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest standardised reading of each vehicle, metric and detail (wheel or code).
 
@@ -77,7 +82,7 @@ def message_delay_report(spark: SparkSession, source_dir: str, watermark_seconds
     records = union_by_name([envelope_decode(q.messages(spark, source_dir, m), "timestamp") for m in DEFAULT_OEMS])
     delay = F.col("timestamp").cast("decimal(20,6)") - F.col("ingestion_timestamp").cast("decimal(20,6)")
     return (records.where("ingestion_timestamp is not null").dropDuplicates(list(RECORD_ID))
-            .select("topic", F.to_date("timestamp").alias("day"), delay.cast("double").alias("delay"))
+            .select("topic", utc_day(F.col("timestamp")).alias("day"), delay.cast("double").alias("delay"))
             .groupBy("topic", "day").agg(
                 F.count("*").alias("messages"), F.count_if(F.col("delay") > watermark_seconds).alias("over_watermark"),
                 F.percentile_approx("delay", 0.5, 1000).alias("delay_p50"), F.percentile_approx("delay", 0.99, 1000).alias("delay_p99")))

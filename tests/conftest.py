@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,10 +5,6 @@ import pytest
 from fleetlens.session import build_session
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="fleetlens-tests", shuffle_partitions=4)

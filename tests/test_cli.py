@@ -1,6 +1,6 @@
 """The command line runs the batch and streaming jobs."""
 
-from conftest import data_dir
+from folders import data_dir
 from fleetlens.cli import main
 from fleetlens.plans import queries as q
 

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_dir
+from folders import data_dir
 from fleetlens.plans import queries as q
 from fleetlens.plans.duckdb_sql import oracle_queries
 

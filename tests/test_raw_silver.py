@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from fleetlens.mappings import DEFAULT_OEMS
 from fleetlens.operators.extract import scalar_metrics
 from fleetlens.operators.ingest import silver_sections

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import rows
-from conftest import data_dir
+from folders import data_dir
 from fleetlens.mappings import DEFAULT_OEMS
 from fleetlens.operators.combine import metrics_union
 from fleetlens.operators.extract import unjoined_metrics

@@ -49,7 +49,8 @@ def test_only_full_times_with_a_zone_are_times(spark):
 
 
 @pytest.mark.parametrize("value, reason", [
-    (envelope("ford", "F1", ford_payload()) + b" xyz", "bad_envelope"), (b"{'oem': 'ford'}", "bad_envelope"), (b"[]", "bad_envelope"),
+    (envelope("ford", "F1", ford_payload()) + b" xyz", "bad_envelope"), (b"{'oem': 'ford'}", "bad_envelope"), (b"[]", "bad_envelope"), (envelope("ford", "F1", ford_payload()) + b"] trailing", "bad_envelope"),
+    (envelope("ford", "F1", '{"a":1}] trailing'), "bad_payload"), (envelope("ford", "F1", "1],[2"), "bad_payload"),
     (envelope("ford", "F1", '{"request_id":"a"} xyz'), "bad_payload"), (envelope("ford", "F1", '{"a":1},{"a":2}'), "bad_payload")])
 def test_text_that_is_not_one_document_is_malformed(spark, value, reason):
     topic = records(spark, FORD.topic, [value])

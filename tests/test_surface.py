@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from compare import rows
-from conftest import data_dir
+from folders import data_dir
 from fleetlens.functions.units import register_unit_conversion
 from fleetlens.mappings import DEFAULT_OEMS, FORD
 from fleetlens.operators.extract import register_metric_views, scalar_metric_view
