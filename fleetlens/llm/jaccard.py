@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.groups import components, tiles
-from fleetlens.llm.textscan import LOWER, Rolling, Words, mixed, text_slices
+from fleetlens.llm.textscan import mixed, shingles, text_slices
 from fleetlens.session import storage_root
 
 #: One block more for so many that may differ, so that few sets have more empty blocks than can be passed over: equal
@@ -41,18 +41,12 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text of fewer than ``width`` words has all its words as its one shingle.
     """
-    words = Words(column, LOWER)
-    count = np.diff(words.bounds)
-    rolling = Rolling(words.hashes)
-    shingles = np.maximum(count - width + 1, np.minimum(count, 1))
-    row = np.repeat(np.arange(len(count)), shingles)
-    first = words.bounds[row] + np.arange(len(row)) - np.repeat(np.cumsum(shingles) - shingles, shingles)
-    hashes = rolling(first, np.minimum(first + width, words.bounds[row + 1]))
+    hashes, row, texts = shingles(column, width)
     order = np.lexsort((hashes, row))
     row, hashes = row[order], hashes[order]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
-    return hashes[new], np.searchsorted(row[new], np.arange(len(count) + 1))
+    return hashes[new], np.searchsorted(row[new], np.arange(texts + 1))
 
 
 class _Blocks:

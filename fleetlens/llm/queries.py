@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.byte_repeats import remove_repeated_bytes
 from fleetlens.llm.decontaminate import leaks
+from fleetlens.llm.fingerprints import fingerprint, likeness, with_next_text
 from fleetlens.llm.jaccard import alike_groups
 from fleetlens.llm.mixture import mix
 from fleetlens.llm.personal_data import KINDS, fit_field
 from fleetlens.llm.quality import fit_quality
 from fleetlens.llm.repeats import length
+from fleetlens.llm.token_alignment import align
 from fleetlens.llm.toxicity import fit_toxicity
 from fleetlens.llm.url_trees import judge
 from fleetlens.llm.vector_groups import vector_links
+from fleetlens.llm.whitening import fit_whitening, usable
 from fleetlens.llm.word_repeats import remove_repeated_words
 
 
@@ -117,3 +121,57 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how it fares when the last third of the text is replaced.
+
+    The replacement comes from the next document by descending id.
+    ``near_edited`` and ``near_next`` are the likeness to the edited text and to
+    the next document.  A null text counts as empty.
+    """
+    texts = with_next_text(_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    size = F.length("text")
+    replaced = F.floor(size / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - replaced), F.substring("next_text", F.lit(1), replaced))
+    prints = texts.select("doc_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"), "next_text").select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), fingerprint("text").alias("fingerprint"),
+        fingerprint("edited").alias("edited_fingerprint"), fingerprint("next_text").alias("next_fingerprint"))
+    return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+                         likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest components of every usable vector, scaled to variance 1.
+
+    Vectors are taken in steps of 1/1024, as whole numbers.  ``deviation`` is
+    the exact squared distance from the mean times the squared number ``n`` of
+    vectors, null where it exceeds a long.
+    """
+    stepped = F.transform("embedding", lambda c: F.try_add(F.floor(c.cast("double") * 1024), F.lit(100_000)))  # also tried on vectors that are not used
+    vectors = usable(_table(spark, folder, "embeddings"), "embedding").select("vec_id", stepped.alias("x"))
+    model = fit_whitening(vectors, vector="x")
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+
+    def far(x: Column, s: Column) -> Column:
+        away = F.try_subtract(F.try_multiply(F.lit(model.rows).cast("long"), x), s)
+        return F.try_multiply(away, away)
+
+    deviation = F.aggregate(F.zip_with("x", F.lit(model.sums), far), F.lit(0).cast("long"), F.try_add)
+    shares = F.get(F.lit(model.explained.tolist()), F.col("at"))
+    return (vectors.select("vec_id", deviation.alias("deviation"), model.whitened("x").alias("w"))
+            .select("vec_id", "deviation", F.posexplode("w").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+                    shares.alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in every document.
+
+    ``tokenizers`` is the folder with both files, by default the one that
+    ``TOKENIZER_DIR`` names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align(_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model").documents()

@@ -114,6 +114,19 @@ class Words:
         self.hashes = Rolling(byte_symbols(data))(self.start, self.end)
 
 
+def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The hash of every run of ``width`` words, with its text's row, and the number of texts.
+
+    A-Z count as lower case.  A text of fewer words has all its words as its one shingle.
+    """
+    words = Words(column, LOWER)
+    count = np.diff(words.bounds)
+    each = np.maximum(count - width + 1, np.minimum(count, 1))
+    row = np.repeat(np.arange(len(count)), each)
+    first = words.bounds[row] + np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
+    return Rolling(words.hashes)(first, np.minimum(first + width, words.bounds[row + 1])), row, len(count)
+
+
 def row_of(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Which text each position lies in."""
     return np.searchsorted(bounds, positions, side="right") - 1
