@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.textscan import mixed, shingles
+from fleetlens.llm.textscan import mixed, shingles, text_slices
 
 DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -51,9 +51,10 @@ def fingerprint(text: Column | str, *, bins: int = 512, width: int = 5) -> Colum
     """
     @F.arrow_udf("string")
     def find(texts: pa.Array) -> pa.Array:
-        digits = digits_of(texts, bins, width)
+        slices = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])])  # hashing takes many times a text's own memory
+        digits = b"".join([digits_of(part.column(0), bins, width).tobytes() for part in slices])
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * bins
-        return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(digits)))
+        return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(digits))
     return find(text)
 
 
