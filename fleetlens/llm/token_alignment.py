@@ -4,9 +4,10 @@ Both token lists of a text cover the same bytes.  Where a token of either list
 ends at the same byte, both lists are cut; the tokens between two cuts form a
 group, and every token of one list is linked to every token of the other in it.
 
-Texts are tokenized once.  A slice of documents keeps its links beside the
-distinct pairs of ids in them, so that only a slice's distinct pairs travel to
-be counted over the corpus, and their counts back.
+No token reaches from a word over the space after it, so both lists are also
+cut there, and each different stretch between such spaces is aligned once for a
+slice of documents.  A slice keeps its links beside the distinct pairs of ids in
+them: only those travel to be counted over the corpus, and their counts back.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,10 @@ from fleetlens.session import new_run_folder
 
 #: How byte-level BPE cuts a text into the pieces that it encodes one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Where a text is taken apart: at a space after anything but white space, unless it ends the text.
+STRETCHES = re.compile(r"(?<=\S) (?!\Z)")
+#: Text bytes in a slice; the more, the fewer stretches are aligned again in another one.
+SLICE = 1 << 22
 #: Ids of either tokenizer stay below this.
 IDS = 1 << 24
 
@@ -52,6 +58,7 @@ class ByteTokens:
         self.bytes = [b""] * (max(ranks.values()) + 1)
         for word, i in ranks.items():
             self.bytes[i] = word
+        self.lengths = np.array(list(map(len, self.bytes)))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [self.encoding.encode_ordinary(" " + text) for text in texts]
@@ -64,6 +71,9 @@ class PieceTokens:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=content)
         words = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
         self.bytes = [bytes([int(w[1:-1], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", w) else w.replace("▁", " ").encode() for w in words]
+        self.lengths = np.array(list(map(len, self.bytes)))
+        if any(re.search(r"\S ", w.replace("▁", " ")) for w in words):
+            raise ValueError("a piece of this model reaches over the end of a word")
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.processor.encode(texts, num_threads=1)
@@ -85,11 +95,23 @@ def cuts(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     return [ends_a[end] for end in common], [ends_b[end] for end in common]
 
 
-def _text(a: list[int], b: list[int], cuts_a: list[int], cuts_b: list[int], names: list[str]) -> str:
-    """The groups as text: ``a1,a2|b1;a3|b2``."""
-    a, b = [names[i] for i in a], [names[i] for i in b]
-    return ";".join([f"{','.join(a[i:j])}|{','.join(b[k:n])}" if j - i > 1 or n - k > 1 else f"{a[i]}|{b[k]}"
-                     for i, j, k, n in zip([0, *cuts_a], cuts_a, [0, *cuts_b], cuts_b)])
+@lru_cache(maxsize=1)
+def _names(ids: int) -> list[str]:
+    """Every id with what follows it in a group's text: a comma, a bar after the first list, or a semicolon after the second."""
+    return [f"{i}{sign}" for sign in ",|;" for i in range(ids)]
+
+
+def _words(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> list[str]:
+    """The groups as text, like ``a1,a2|b1;a3|b2;``, in one piece for each token."""
+    ids = int(max(a.max(initial=0), b.max(initial=0))) + 1
+    ids = 1 << ids.bit_length()
+    size_a, size_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+    out = np.empty(len(a) + len(b), np.int64)
+    at_a, at_b = np.arange(len(a)) + np.repeat(cuts_b - size_b, size_a), np.arange(len(b)) + np.repeat(cuts_a, size_b)
+    out[at_a], out[at_b] = a, b
+    out[at_a[cuts_a - 1]] += ids
+    out[at_b[cuts_b - 1]] += 2 * ids
+    return list(map(_names(ids).__getitem__, out.tolist()))
 
 
 def _pairs(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,23 +188,12 @@ def align(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str, *, ke
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     def tokenized(batches):
-        first, second = _loaded(ByteTokens, models.value[0]), _loaded(PieceTokens, models.value[1])
-        lengths = [np.array([len(b) for b in t.bytes]) for t in (first, second)]
-        names = [str(i) for i in range(max(map(len, lengths)))]
-        for part in text_slices(batches):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            summary, found, base = [], [], 0
-            for text, a, b in zip(texts, first.encode(texts), second.encode(texts)):
-                whole = b" " + text.encode()
-                if not text or any(b"".join([t.bytes[i] for i in ids]) != whole for t, ids in ((first, a), (second, b))):
-                    summary.append((0, 0, 0, ""))
-                    found.append(None)
-                    continue
-                ids = np.array(a), np.array(b)
-                cut = cuts(lengths[0][ids[0]].tolist(), lengths[1][ids[1]].tolist())
-                summary.append((len(a), len(b), len(cut[0]), hashlib.sha256(_text(a, b, *cut, names).encode()).hexdigest()))
-                found.append((*ids, *map(np.array, cut)))
-            yield _slice(part.column("id"), summary, found)
+        tokenizers = _loaded(ByteTokens, models.value[0]), _loaded(PieceTokens, models.value[1])
+        for part in text_slices(batches, size=SLICE):
+            number = defaultdict()
+            number.default_factory = number.__len__
+            texts = [[number[s] for s in STRETCHES.split(t)] if t else [] for t in part.column("text").to_pylist()]
+            yield _slice(part.column("id"), texts, _Stretches(list(number), *tokenizers))
 
     id_type = rows.schema["id"].dataType.simpleString()
     done = f"array<struct<id: {id_type}, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string>>"
@@ -196,27 +207,49 @@ def align(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str, *, ke
     return Alignment(slices, counted.join(most, "a").select("a", "b", "documents", (F.col("documents") == F.col("most")).alias("best")), key)
 
 
-def _slice(ids: pa.Array, summary: list[tuple], found: list) -> pa.RecordBatch:
+class _Stretches:
+    """Aligned stretches of text: whether both tokenizers give each back, its numbers of tokens and groups, its groups as text, and its links."""
+
+    def __init__(self, texts: list[str], first: ByteTokens, second: PieceTokens):
+        a, b = first.encode(texts), second.encode(texts)
+        # A byte-level tokenizer gives back every text.
+        self.whole = np.array([b"".join([second.bytes[i] for i in ids]) == b" " + text.encode() for text, ids in zip(texts, b)], bool)
+        size = np.array([(len(x), len(y)) if whole else (0, 0) for x, y, whole in zip(a, b, self.whole)], np.int64).reshape(-1, 2)
+        a, b = (np.fromiter(chain.from_iterable(compress(ids, self.whole)), np.int64) for ids in (a, b))
+        cut = [np.array(x, np.int64) for x in cuts(first.lengths[a].tolist(), second.lengths[b].tolist())]
+        ends = size.cumsum(axis=0)
+        groups = np.diff(np.searchsorted(cut[0], ends[:, 0], side="right"), prepend=0)  # every stretch ends with a cut
+        self.counts = np.column_stack([size, groups])
+        words, until = _words(a, b, *cut), ends.sum(axis=1).tolist()
+        self.text = ["".join(words[i:j]) for i, j in zip([0, *until], until)]
+        group, self.pair, self.times = _pairs(a, b, *cut)
+        self.start = np.searchsorted(group, np.concatenate([[0], groups.cumsum()]))
+
+
+def _slice(ids: pa.Array, texts: list[list[int]], stretches: _Stretches) -> pa.RecordBatch:
     """One row for a slice: its documents, its distinct pairs, how many documents hold each, and every document's links."""
-    rows = [i for i, x in enumerate(found) if x is not None]
-    lists = [[found[i][k] for i in rows] for k in range(4)]
-    groups = np.cumsum([0, *map(len, lists[2])])
-    a, b = (np.concatenate(x) if rows else np.zeros(0, np.int64) for x in lists[:2])
-    before = [np.cumsum([0, *map(len, x)])[:-1] for x in lists[:2]]
-    cut = [np.concatenate([c + n for c, n in zip(x, before[k])]) if rows else np.zeros(0, np.int64) for k, x in enumerate(lists[2:])]
-    group, pair, times = _pairs(a, b, *cut)
-    row = np.array(rows, np.int64)[np.searchsorted(groups, group, side="right") - 1] if rows else group
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, row, times)
-    pairs, at = np.unique(pair, return_inverse=True)
-    held, where = np.unique(row * max(1, len(pairs)) + at, return_inverse=True)
-    each = np.zeros(len(held), np.int64)
-    np.add.at(each, where, times)
+    texts = [own if stretches.whole[own].all() else [] for own in texts]
+    size = np.array([len(own) for own in texts])
+    row, stretch = np.repeat(np.arange(len(texts)), size), np.array([s for own in texts for s in own], np.int64)
+    counts = np.zeros((len(texts), 3), np.int64)
+    np.add.at(counts, row, stretches.counts[stretch])
+    digests = [hashlib.sha256("".join([stretches.text[s] for s in own])[:-1].encode()).hexdigest() if own else "" for own in texts]
+
+    pairs, number = np.unique(stretches.pair, return_inverse=True)
+    held, repeats = np.unique(row * max(1, len(stretches.text)) + stretch, return_counts=True)
+    row, stretch = np.divmod(held, max(1, len(stretches.text)))
+    width = np.diff(stretches.start)[stretch]
+    link = np.repeat(stretches.start[stretch] - np.cumsum(width) + width, width) + np.arange(width.sum())
+    held, where = np.unique(np.repeat(row, width) * max(1, len(pairs)) + number[link], return_inverse=True)
+    times = np.zeros(len(held), np.int64)
+    np.add.at(times, where, np.repeat(repeats, width) * stretches.times[link])
     row, at = np.divmod(held, max(1, len(pairs)))
-    n_a, n_b, n_groups, digest = zip(*summary)
-    done = pa.StructArray.from_arrays([ids, *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, links)), pa.array(digest)],
+    links = np.zeros(len(texts), np.int64)
+    np.add.at(links, row, times)
+
+    done = pa.StructArray.from_arrays([ids, *map(pa.array, (*counts.T, links)), pa.array(digests, pa.string())],
                                       ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
     lists = [done, pa.array(pairs), pa.array(np.bincount(at, minlength=len(pairs)).astype(np.int32)),
-             pa.array(row.astype(np.int32)), pa.array(at.astype(np.int32)), pa.array(each)]
+             pa.array(row.astype(np.int32)), pa.array(at.astype(np.int32)), pa.array(times)]
     return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists],
                                       ["done", "pairs", "holders", "row", "at", "times"])

@@ -38,7 +38,7 @@ def _groups(text, byte_tokens, pieces, sizes):
 
 
 def test_the_query_against_plain_counting(spark, scratch, monkeypatch):
-    monkeypatch.setattr(token_alignment, "text_slices", lambda batches: (b.slice(i, 4) for b in batches for i in range(0, b.num_rows, 4)))
+    monkeypatch.setattr(token_alignment, "text_slices", lambda batches, size: (b.slice(i, 4) for b in batches for i in range(0, b.num_rows, 4)))
     texts = odd_texts()[:14] + ODD + ["<|endoftext|> and <s> </s><unk>"]
     documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
     byte_tokens = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
