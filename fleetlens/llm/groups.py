@@ -34,6 +34,15 @@ def components(links: DataFrame) -> DataFrame:
                     .union(stars.select("low", "low").distinct()))
 
 
+#: Rows of a few numbers that may be sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Narrow ``rows``, marked to be sent to every executor if they are at most ``BROADCAST_ROWS``; more are joined by a shuffle."""
+    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
+
+
 def _state(links: DataFrame):
     return links.agg(F.count("*"), F.bit_xor(F.xxhash64(*links.columns))).first()
 

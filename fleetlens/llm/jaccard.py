@@ -5,11 +5,14 @@
    blocks, so they have some blocks in common; each block is the key of an
    index list.  Unlike lists of single shingles, such a list stays short when
    a phrase or passage is common, and it skips all sets of an unfit size.
+   Shingles of widespread passages are left out of the blocks: sets that have
+   only these in common would otherwise chain most of the corpus together.
 2. Groups.  Sets that share a list are grouped; a large group is cut into
    tiles of bounded size by set size (``groups.tiles``).
 3. Answers.  In a tile, the overlap of a set with every other comes from the
-   tile's index lists, or, where an answered set is close, from that set's
-   overlaps: only the lists of the shingles in which the two differ are read.
+   tile's index lists, of which only the positions of sets of fitting size are
+   read.  Where an answered set is close, its overlaps are corrected by the lists
+   of the shingles in which the two differ.
 
 Equal sets are folded to one before step 2, so copies cost next to nothing.
 """
@@ -25,13 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.llm.groups import components, tiles
+from fleetlens.llm.groups import broadcast_if_small, components, tiles
 from fleetlens.llm.textscan import mixed, shingles, text_slices
 from fleetlens.session import storage_root
 
 #: One block more for so many that may differ, so that few sets have more empty blocks than can be passed over: equal
 #: empty blocks say nothing, and their lists would tie most of the corpus together.
 SPARE = 8
+#: Text bytes over which shingles are counted at once, and how many widespread ones are left out of the blocks at most.
+#: Which ones are left out changes the work, never the result.
+COUNTED_BYTES, MOST_COMMON = 1 << 22, 1 << 17
 #: Shingles in a block of a group; a tile holds two blocks at most.
 BLOCK_SHINGLES = 1 << 19
 
@@ -85,9 +91,38 @@ class _Blocks:
         return differing + 1 + spare, self.differing(sizes + largest) + 1 + spare, spare
 
 
-def _signatures(hashes: np.ndarray, bounds: np.ndarray, blocks: _Blocks) -> tuple[np.ndarray, np.ndarray]:
+def _nodes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of every set as a whole."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes))])
+    return mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
+def _common(texts: DataFrame, width: int) -> np.ndarray:
+    """The shingles that several texts share in many places of the corpus, in ascending order, ``MOST_COMMON`` at most."""
+    def count(batches):
+        for rows in text_slices(batches, size=COUNTED_BYTES):
+            hashes, met = [], set()
+            for part in text_slices([rows]):
+                own, bounds = shingle_sets(part.column("text"), width)
+                for i, node in enumerate(_nodes(own, bounds).tolist()):
+                    if node not in met:  # a copied text is no passage that several texts share
+                        met.add(node)
+                        hashes.append(own[bounds[i]:bounds[i + 1]])
+            found, texts = np.unique(np.concatenate(hashes), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[texts > 1].view(np.int64)), pa.array(texts[texts > 1])], ["shingle", "texts"])
+
+    found = (texts.mapInArrow(count, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+             .where("texts > 4").orderBy(F.desc("texts"), "shingle").limit(MOST_COMMON).toArrow())
+    return np.sort(found.column("shingle").to_numpy().view(np.uint64))
+
+
+def _signatures(hashes: np.ndarray, bounds: np.ndarray, blocks: _Blocks, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row of set, index list) for the blocks that every set needs."""
     sizes = np.diff(bounds)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    if len(common):
+        rare = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] != hashes
+        hashes, row = hashes[rare], row[rare]
     rows, keys = [], []
     content = mixed(hashes + np.uint64(77))
     some = np.flatnonzero(sizes)
@@ -96,7 +131,6 @@ def _signatures(hashes: np.ndarray, bounds: np.ndarray, blocks: _Blocks) -> tupl
         ranges = own + up
         count, needed, spare = (np.where(sizes > 0, x, 0) for x in blocks.count(sizes, ranges))
         offset = np.concatenate([[0], np.cumsum(count)])
-        row = np.repeat(np.arange(len(sizes)), sizes)
         block = ((hashes >> np.uint64(32)) * count[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         at = offset[row] + block
         sums = np.zeros(offset[-1] + 1, np.uint64)
@@ -116,33 +150,34 @@ def _signatures(hashes: np.ndarray, bounds: np.ndarray, blocks: _Blocks) -> tupl
 
 
 def _answers(sets: list[np.ndarray], likeness: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-    """For every set, which sets of the list are alike, itself included.
+    """For every set, the positions of sets in the list that are alike, itself and all smaller ones included.
 
     ``sets`` is in order of size.  Index lists hold positions in that order, so
-    the part of a list outside the fitting sizes is skipped.
+    the sets of fitting size stand together in each list.
     """
     sizes = np.array([len(s) for s in sets])
-    every = np.concatenate(sets)
-    member = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(every, kind="stable")
-    listed, member = every[order], member[order]
+    terms, listed = np.unique(np.concatenate(sets), return_inverse=True)
+    listed = np.sort(listed * len(sets) + np.repeat(np.arange(len(sets)), sizes))
     top, bottom = likeness.numerator, likeness.denominator
 
-    def overlaps(shingles: np.ndarray) -> np.ndarray:
-        start = np.searchsorted(listed, shingles, side="left")
-        length = np.searchsorted(listed, shingles, side="right") - start
+    def overlaps(shingles: np.ndarray, low: int, high: int) -> np.ndarray:
+        term = np.searchsorted(terms, shingles) * len(sets)
+        start = np.searchsorted(listed, term + low)
+        length = np.searchsorted(listed, term + high) - start
         at = np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
-        return np.bincount(member[at], minlength=len(sets))
+        return np.bincount(listed[at] % len(sets) - low, minlength=high - low)
 
-    pivot, known = None, None
+    pivot, known, low, high = None, None, 0, 0
     for i, own in enumerate(sets):
-        if known is not None and 4 * known[i] > 3 * max(len(pivot), len(own)):
-            found = (known + overlaps(np.setdiff1d(own, pivot, assume_unique=True))
-                     - overlaps(np.setdiff1d(pivot, own, assume_unique=True)))
+        if i < high and 4 * known[i - low] > 3 * max(len(pivot), len(own)):
+            found = (known + overlaps(np.setdiff1d(own, pivot, assume_unique=True), low, high)
+                     - overlaps(np.setdiff1d(pivot, own, assume_unique=True), low, high))
         else:
-            pivot, known = own, overlaps(own)
+            low = int(np.searchsorted(sizes * bottom, top * len(own)))
+            high = int(np.searchsorted(sizes * top, bottom * len(own), side="right"))
+            pivot, known = own, overlaps(own, low, high)
             found = known
-        yield i, found * bottom >= top * (sizes + len(own) - found)
+        yield i, low + np.flatnonzero(found * bottom >= top * (sizes[low:high] + len(own) - found))
 
 
 def _joined(width: int, likeness: Fraction):
@@ -175,9 +210,7 @@ def alike_groups(documents: DataFrame, *, width: int = 5, likeness: Fraction = F
     def describe(batches):
         for rows in text_slices(batches):
             hashes, bounds = shingle_sets(rows.column("text"), width)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes))])
-            sizes = np.diff(bounds)
-            node = mixed(sums[bounds[1:]] - sums[bounds[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+            sizes, node = np.diff(bounds), _nodes(hashes, bounds)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), pa.array(sizes), pa.array(node, mask=sizes == 0)], ["id", "n", "node"])
 
@@ -185,10 +218,11 @@ def alike_groups(documents: DataFrame, *, width: int = 5, likeness: Fraction = F
         blocks = _Blocks(likeness)
         for rows in text_slices(batches):
             hashes, bounds = shingle_sets(rows.column("text"), width)
-            row, lists = _signatures(hashes, bounds, blocks)
+            row, lists = _signatures(hashes, bounds, blocks, common)
             yield pa.RecordBatch.from_arrays([rows.column("id").take(pa.array(row)), pa.array(lists.view(np.int64))],
                                              ["id", "list"])
 
+    common = _common(texts, width)
     id_type = texts.schema["id"].dataType.simpleString()
     sets = texts.mapInArrow(describe, f"id {id_type}, n long, node long").checkpoint()
     distinct = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"))
@@ -199,8 +233,9 @@ def alike_groups(documents: DataFrame, *, width: int = 5, likeness: Fraction = F
     members = distinct.join(rough.toDF("id", "group"), "id")
     several = members.groupBy("group").count().where("count > 1").select("group")
     tiled = tiles(members.join(several, "group").select("group", "id", "n"), "group", "n", "id", "n", BLOCK_SHINGLES,
-                  float(likeness))
-    ties = (tiled.join(texts, "id").groupBy("group", "tile")
+                  float(likeness)).checkpoint()
+    # Most texts are in no group: where its members are few enough, only their texts move.
+    ties = (texts.join(broadcast_if_small(tiled), "id").groupBy("group", "tile")
             .applyInPandas(_joined(width, likeness), f"a {id_type}, b {id_type}"))
     linked = components(ties)
     firsts = (distinct.join(linked.toDF("id", "component"), "id", "left")
