@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.decontaminate import leaks
+from fleetlens.llm.groups import broadcast_if_small
 from fleetlens.llm.jaccard import alike_groups
 from fleetlens.llm.mixture import mix
 from fleetlens.llm.personal_data import fit_field
@@ -30,7 +31,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group alike in 80% of its 5-word shingles."""
     groups = alike_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = broadcast_if_small(groups.where("doc_id != component_id").select("doc_id").checkpoint())
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
