@@ -2,8 +2,10 @@
 
 Runs of a few words (seeds) that a document shares with an item mark where to
 look, and a Smith-Waterman alignment of the item's words with that passage
-says how much of the item is there.  Every shared seed counts, however many
-documents hold it, so an item that leaked a million times is found in each.
+says how much of the item is there.  Only an item's rarest seeds mark it, those
+that the fewest other items hold: wording that many questions share, such as
+their beginning, is no sign of any of them.  How many documents hold a seed does
+not matter, so an item that leaked a million times is found in each.
 Everyday wording marks many passages that hold no item; those with too few of
 the item's words to reach the wanted score are passed over without aligning.
 """
@@ -36,12 +38,23 @@ class _Items:
         at = at[at + seed <= words.bounds[row + 1]]
         order = np.argsort(grams[at], kind="stable")
         self.place, found = at[order], grams[at][order]
+        rare = self._rare(found)
+        self.place, found = self.place[rare], found[rare]
         self.seeds, self.first = np.unique(found, return_index=True)
         self.last = np.append(self.first[1:], len(found))
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.seeds >> np.uint64(42)] = True
         self.vocabularies = {}
 
+    def _rare(self, seeds: np.ndarray) -> np.ndarray:
+        """Which places' seeds are held by no more items than the rarest quarter of their item's seeds."""
+        item, seed = row_of(self.bounds, self.place), np.unique(seeds, return_inverse=True)[1]
+        holders = np.bincount(np.unique(seed * len(self.bounds) + item) // len(self.bounds))[seed]
+        order = np.lexsort((holders, item))
+        first = np.searchsorted(item[order], np.arange(len(self.bounds)))
+        quarter = np.minimum(first[:-1] + (np.diff(first) - 1) // 4, max(0, len(order) - 1))
+        return holders <= holders[order][quarter][item] if len(order) else np.zeros(0, bool)
+
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Word positions in the texts where a seed begins, and which seed."""
         grams = Rolling(words.hashes).grams(self.seed)

@@ -114,8 +114,6 @@ class SkipChainField:
 
     def added(self, text: str, known: list[Span], rounds: int = 10) -> list[Span]:
         """Further mentions in a document, none of which overlaps a pattern's span."""
-        if not known:
-            return []  # labels spread from what is known
         tokens = _tokens(text, known)
         if len(tokens) == len(known):
             return []
@@ -154,7 +152,7 @@ class SkipChainField:
 
     def _all(self, text: str | None) -> list[tuple[int, int, int, bool]]:
         known = pattern_spans(text or "")
-        more = self.added(text, known) if known else []
+        more = self.added(text, known) if text and _SIGN.search(text) else []
         return sorted([(*s, True) for s in known] + [(*s, False) for s in more], key=lambda s: (s[0], s[2]))
 
     def masked(self, text: Column | str) -> Column:
@@ -179,22 +177,26 @@ def _shorter(kind: int, word: str) -> str:
     return (word.split("@")[0].upper(), "-".join(word.split(".")), "-".join(re.findall("..?.?.?", digits)), digits)[kind]
 
 
-def fit_field(documents: DataFrame, *, text: str = "text", most: int = 500, most_chars: int = 20_000) -> SkipChainField:
+def fit_field(documents: DataFrame, *, key: str = "doc_id", text: str = "text", most: int = 500, most_chars: int = 20_000) -> SkipChainField:
     """Learn the potentials from at most ``most`` texts that look as if they held personal data.
 
-    The texts are those with the least hash, none over ``most_chars``.  The
-    patterns label them; to show how things are named again, each finding is
-    repeated at the text's end in a shorter form.  The potentials maximise the
-    pseudo-likelihood: each label's chance given its neighbours' labels.
+    The texts are those whose ``key`` has the least hash, none over
+    ``most_chars``.  The patterns label them; to show how things are named
+    again, each finding is repeated twice at the text's end in a shorter form.
+    What else shares a finding's digits or name is left out, as its label is not
+    known.  The potentials maximise the pseudo-likelihood: each label's chance
+    given its neighbours' labels.
     """
-    sample = (documents.select(F.col(text).alias("t")).where(F.length("t") <= most_chars).where(F.col("t").rlike("@[a-z]|[0-9]{3}"))
-              .orderBy(F.xxhash64("t"), "t").limit(most).collect())
+    fit = (documents.select(F.xxhash64(key).alias("h"), F.col(text).alias("t"))
+           .where(F.length("t") <= most_chars).where(F.col("t").rlike("@[a-z]|[0-9]{3}")))
+    least = [h for (h,) in fit.select("h").orderBy("h").limit(most).collect()]  # only numbers are sorted, not texts
+    sample = fit.where(F.col("h") <= least[-1]).select("t").limit(most).collect() if least else []
     looks, labels, given = [], [], []
     for (own,) in sample:
         known = pattern_spans(own)
         again = own
         for start, end, kind in known:
-            again += " and " + _shorter(kind, own[start:end])
+            again += 2 * (" and " + _shorter(kind, own[start:end]))
         tokens = _tokens(again, known)
         kinds = np.array([kind for _, _, kind in tokens])
         for i, (start, _, _) in enumerate(tokens):
@@ -202,14 +204,16 @@ def fit_field(documents: DataFrame, *, text: str = "text", most: int = 500, most
                 same = [j for j in range(len(known)) if _shorter(known[j][2], own[slice(*known[j][:2])]).strip("-")
                         in again[start:tokens[i][1]]]
                 kinds[i] = known[same[0]][2] if same else _NONE
+        named = set().union(*(_keys(own[start:end]) for start, end, _ in known))
+        sure = [kind != _NONE or start > len(own) or not named & _keys(again[start:end]) for (start, end, _), kind in zip(tokens, kinds)]
         near = np.zeros((len(tokens), 2, _NONE + 1))
         for which, pairs in enumerate(_links(again, tokens)):
             for a, b in pairs:
-                near[a, which, kinds[b]] += 1
-                near[b, which, kinds[a]] += 1
-        looks += [_look(again[s:e]) for s, e, _ in tokens]
-        labels += kinds.tolist()
-        given += near.reshape(len(tokens), -1).tolist()
+                near[a, which, kinds[b]] += sure[b]
+                near[b, which, kinds[a]] += sure[a]
+        looks += [_look(again[s:e]) for (s, e, _), used in zip(tokens, sure) if used]
+        labels += kinds[sure].tolist()
+        given += near.reshape(len(tokens), -1)[sure].tolist()
     n = _NONE + 1
     x = np.column_stack([np.array(looks, float).reshape(len(labels), -1), np.array(given).reshape(len(labels), 2 * n)]) if labels \
         else np.zeros((0, len(_look("0")) + 2 * n))

@@ -1,6 +1,7 @@
 """Operators with one right answer, against brute force over small documents."""
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 from fractions import Fraction
@@ -176,3 +177,26 @@ def test_kept_text_of_copies_is_empty(spark):
     text = odd_texts()[0]
     rows = remove_repeated_bytes(documents(spark, [text, text])).orderBy("doc_id").collect()
     assert hashlib.sha256(rows[0].kept).digest() == hashlib.sha256(text.encode()).digest() and rows[1].kept == b""
+
+
+def test_patterns_against_plain_expressions():
+    """Random strings of the characters that matter, all made up."""
+    draw = random.Random(8)
+    wanted = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, d: True),
+              (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, d: all(int(p) < 256 for p in m.split("."))),
+              (r"[0-9]([\x20-]?[0-9])+", lambda m, d: 14 <= len(d) <= 19 and sum(sum(map(int, str(int(c) * (1 + i % 2)))) for i, c in enumerate(d[::-1])) % 10 == 0),
+              (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, d: 10 <= len(d) <= 15)]
+    for i in range(4000):
+        text = "".join(draw.choice(("ab1.@-", "0123456789", "12. ", "+12 ()-.5", "25.0 "))[draw.randrange(4)] for _ in range(draw.randrange(60)))
+        text += draw.choice(["", " 4018709761430345", "@ex.org", " 10.0.0.1", "+1 555 010 7788 "])
+        found = [(*m.span(), kind) for kind, (pattern, holds) in enumerate(wanted) for m in re.finditer(pattern, text)
+                 if holds(m[0], re.sub("[^0-9]", "", m[0]))]
+        assert pattern_spans(text) == sorted(found, key=lambda s: (s[0], s[2])), text
+
+
+def test_a_number_named_twice_is_found_without_any_pattern(spark):
+    """All numbers and addresses are made up."""
+    docs = documents(spark, [f"Call +1 (586) 555-{i} or write to reader{i}@mail.example.com, order {i} of {7 * i} at 10:30." for i in range(1000, 1100)])
+    field = fit_field(docs)
+    texts = ["Ring 5865558430 now, I said 5865558430.", "Order 12345 of 2024 came at 10:30; order 12345.", "page 1234567 of 1234567"]
+    assert [r[0] for r in documents(spark, texts).orderBy("doc_id").select(field.masked("text")).collect()] == ["Ring <phone> now, I said <phone>.", *texts[1:]]

@@ -67,6 +67,14 @@ def test_widespread_leaks_with_few_whole_seeds_are_found(spark):
     assert set(rows) == set(range(120)) and min(rows.values()) >= 0.5
 
 
+def test_wording_that_many_questions_share_is_no_leak(spark):
+    """Documents that hold only the beginning of 2000 made-up questions; one also holds a whole question."""
+    stem = "which of the following is true about"
+    items = spark.createDataFrame([(i, f"{stem} {' '.join(f'own{i}x{k}' for k in range(5))}") for i in range(2000)], "item_id long, text string")
+    texts = [f"{' '.join(words(s, 30))} {stem} {' '.join(words(s + 50, 30))}" for s in range(50)] + [f"so {stem} {' '.join(f'own7x{k}' for k in range(5))} then"]
+    assert [(r.doc_id, r.item_id) for r in leaks(documents(spark, texts), items).collect()] == [(50, 7)]
+
+
 @pytest.mark.parametrize("texts", [odd_texts() * 2, []])
 def test_every_stage_takes_odd_and_empty_tables(spark, scratch, texts):
     docs = documents(spark, texts) if texts else spark.createDataFrame([], SCHEMA)
