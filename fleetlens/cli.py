@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import argparse
 import sys
+from pathlib import Path
 
-from fleetlens.mappings import DEFAULT_LENGTH_UNIT, DEFAULT_OEMS, DEFAULT_PRESSURE_UNIT
+from fleetlens.mappings import DEFAULT_LENGTH_UNIT, DEFAULT_OEMS, DEFAULT_PRESSURE_UNIT, mapping_from_json
 from fleetlens.plans.batch import TelemetryJob
 from fleetlens.session import build_session
 from fleetlens.sources.broker import (kafka_options_from_conf, messages_path, read_kafka_stream, read_topic,
@@ -30,6 +31,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--root", required=True, help="folder for stored tables and checkpoints")
     p.add_argument("--oem", action="append", choices=sorted(_BY_NAME),
                    help="OEMs to process (default: all)")
+    p.add_argument("--mapping", action="append", default=[], metavar="FILE",
+                   help="JSON mapping of a further OEM, processed beside the others")
     p.add_argument("--length-unit", default=DEFAULT_LENGTH_UNIT)
     p.add_argument("--pressure-unit", default=DEFAULT_PRESSURE_UNIT)
     p.add_argument("--strict", action="store_true", help="fail on malformed payloads")
@@ -45,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     oems = tuple(_BY_NAME[n] for n in (args.oem or _BY_NAME))
+    oems += tuple(mapping_from_json(Path(f).read_text(encoding="utf-8")) for f in args.mapping)
     spark = build_session(app_name=f"fleetlens-{args.mode}")
     factors = spark.read.parquet(unit_factors_path(args.source))
     if args.mode == "batch":
@@ -52,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
                            pressure_unit=args.pressure_unit, strict=args.strict)
         rows = job.run({m.name: read_topic(spark, messages_path(args.source, m.name))
                         for m in oems}, factors).count()
+        if args.mapping:
+            job.report_unmatched_paths()
         print(f"oem_metrics_standardised: {rows} rows under {args.root}")
         return 0
     live = {m.name: read_kafka_stream(spark, kafka_options_from_conf(spark, m)) for m in oems} if args.live else {}

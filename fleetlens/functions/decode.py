@@ -102,6 +102,7 @@ def element_at(element: Column, path: str, data_type: str) -> Column:
     """A field of an array element; NULL if it has another JSON type (``"7"`` or 1.5 for an int, 7 for a string)."""
     kind = F.schema_of_variant(F.try_variant_get(element, path, "variant"))
     if data_type == "int":
-        return F.when(kind == "BIGINT", F.try_variant_get(element, path, "int"))
+        # A stored table may hold a whole number as a decimal without places.
+        return F.when(kind.rlike(r"^(BIGINT|DECIMAL\(\d+,0\))$"), F.try_variant_get(element, path, "int"))
     typed = typed_at(element, path, data_type)
     return F.when(kind != "STRING", typed) if data_type == "double" else typed

@@ -11,6 +11,7 @@ root (readings), written ``$.a.b``.  Keys are case-sensitive.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 CORE_COLUMNS = ("oem", "vin", "ingestion_timestamp")
@@ -131,6 +132,32 @@ class OemMapping:
         return tuple(a for a in self.arrays if a.name not in joined)
 
 
+#: The element shapes that a mapping file can name.
+SHAPES = {"pressure": PRESSURE, "trouble_code": TROUBLE_CODE}
+
+
+def mapping_from_json(text: str) -> OemMapping:
+    """A mapping written as JSON, for adding a manufacturer without code.
+
+    ``name`` and ``topic``; ``sections``: silver column to payload path;
+    ``scalars``: metric to its ``section`` and the paths of ``value``,
+    ``timestamp`` and, if it has one, ``unit``; ``arrays``: metric to its
+    ``section`` and ``shape``, one of :data:`SHAPES` or an object with the fields
+    of :class:`ElementShape`; optionally ``lights_section``, ``tire_join`` (the
+    fields of :class:`TireJoin`) and ``source_options``.  An unknown or missing
+    field is an error.
+    """
+    given = json.loads(text)
+    arrays = {name: dict(a) for name, a in given.pop("arrays", {}).items()}
+    for a in arrays.values():
+        a["shape"] = SHAPES[a["shape"]] if isinstance(a.get("shape"), str) else ElementShape(**a["shape"])
+    join = given.pop("tire_join", None)
+    return OemMapping(sections=tuple(Section(c, path) for c, path in given.pop("sections").items()),
+                      scalars=tuple(ScalarMetric(name, **m) for name, m in given.pop("scalars", {}).items()),
+                      arrays=tuple(ArrayMetric(name, **a) for name, a in arrays.items()),
+                      tire_join=TireJoin(**join) if join else None, **given)
+
+
 def _measure(name: str, section: str, base: str = "$") -> ScalarMetric:
     return ScalarMetric(name, section, value=f"{base}.data.value",
                         unit=f"{base}.data.unit", timestamp=f"{base}.timestamp")

@@ -54,6 +54,26 @@ def silver_sections(raw: DataFrame, mapping: OemMapping, carry: tuple[str, ...]
                       *[variant_at(v, s.path).alias(s.column) for s in mapping.sections], *carry)
 
 
+def unmatched_paths(raw: DataFrame, mapping: OemMapping) -> DataFrame:
+    """The mapped payload paths that no record of ``raw`` has: ``oem``, ``section`` and ``path``.
+
+    Such a path is likely misspelt; the job treats its readings as missing.
+    """
+    met = raw.agg(*[F.coalesce(F.bool_or(variant_at(F.col("record_variant"), s.path).isNotNull()), F.lit(False)).alias(s.column)
+                    for s in mapping.sections])
+    rows = F.array(*[F.struct(F.lit(mapping.name).alias("oem"), F.lit(s.column).alias("section"), F.lit(s.path).alias("path"),
+                              F.col(s.column).alias("met")) for s in mapping.sections])
+    return met.select(F.inline(rows)).where(~F.col("met")).drop("met")
+
+
+def messages_once(messages: DataFrame) -> DataFrame:
+    """One record for each distinct non-NULL ``value``, however often the sender or the broker repeated it.
+
+    Only ``value`` is kept: where and when a message was received differs between its copies.
+    """
+    return messages.select("value").where(F.col("value").isNotNull()).distinct()
+
+
 def _rejection(has_envelope: Column) -> Column:
     return (F.when(F.col("value").isNull(), "null_value").when(~has_envelope, "bad_envelope")
             .when(F.col("response").isNotNull() & payload(F.col("response")).isNull(), "bad_payload"))

@@ -11,6 +11,7 @@ raw table; later stages read VARIANT sections column by column.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -19,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.functions.units import UnitCatalog
 from fleetlens.mappings import (DEFAULT_LENGTH_UNIT, DEFAULT_OEMS, DEFAULT_PRESSURE_UNIT,
                                 OemMapping)
-from fleetlens.operators.combine import metrics_union, tire_pressure_joined
+from fleetlens.operators.combine import metrics_union, tire_pressure_joined, union_by_name
 from fleetlens.operators.extract import array_metric_view, dashboard_lights, unjoined_metrics
-from fleetlens.operators.ingest import raw_ingest, silver_sections
+from fleetlens.operators.ingest import messages_once, raw_ingest, silver_sections, unmatched_paths
 from fleetlens.operators.standardise import standardise_metrics
 from fleetlens.sources.tables import TableStore
 
 
+log = logging.getLogger(__name__)
+
+
 def tire_join_of(silver: DataFrame, mapping: OemMapping) -> DataFrame:
     """The mapping's tyre join over one silver table (batch or stream)."""
     tj = mapping.tire_join
@@ -50,7 +54,11 @@ def oem_metric_feed(silver: DataFrame, mapping: OemMapping,
 
 @dataclass
 class TelemetryJob:
-    """Run every stage for a list of OEMs and store the tables under ``root``."""
+    """Run every stage for a list of OEMs and store the tables under ``root``.
+
+    With ``once``, a message counts once however often it was sent or landed;
+    otherwise every record counts.
+    """
 
     spark: SparkSession
     root: str
@@ -59,6 +67,7 @@ class TelemetryJob:
     pressure_unit: str = DEFAULT_PRESSURE_UNIT
     strict: bool = False
     keep_difference: bool = False
+    once: bool = False
     store: TableStore = field(init=False)
 
     def __post_init__(self):
@@ -68,10 +77,18 @@ class TelemetryJob:
 
     def ingest(self, mapping: OemMapping, messages: DataFrame) -> DataFrame:
         """Store ``<oem>_raw`` and ``<oem>_silver``; return the stored silver table."""
-        self.store.write(raw_ingest(messages, self.strict), f"{mapping.name}_raw")
+        self.store.write(raw_ingest(messages_once(messages) if self.once else messages, self.strict), f"{mapping.name}_raw")
         raw = self.store.read(f"{mapping.name}_raw")
         return self.store.write(silver_sections(raw, mapping), f"{mapping.name}_silver")
 
+    def report_unmatched_paths(self) -> DataFrame:
+        """Store and return the mapped paths that no stored payload has; each one is also logged."""
+        found = union_by_name([unmatched_paths(self.store.read(f"{m.name}_raw"), m) for m in self.oems])
+        stored = self.store.write(found.coalesce(1), "unmatched_paths")
+        for row in stored.collect():  # at most the mapped sections
+            log.warning("%s: no payload has %s, mapped as %s", row.oem, row.path, row.section)
+        return stored
+
     def _metrics(self, mapping: OemMapping, silver: DataFrame) -> DataFrame:
         joined = None
         if mapping.tire_join is not None:

@@ -10,11 +10,13 @@ others return a lazy DataFrame.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.units import UnitCatalog
-from fleetlens.mappings import CORE_COLUMNS, DEFAULT_OEMS, FORD, PORSCHE, OemMapping
+from fleetlens.mappings import CORE_COLUMNS, DEFAULT_OEMS, FORD, PORSCHE, OemMapping, mapping_from_json
 from fleetlens.operators import ingest
 from fleetlens.operators.combine import (metrics_union, tire_difference_join as _diff_join,
                                          union_by_name)
@@ -262,6 +264,28 @@ def telemetry_batch_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return _batch_job(spark, source_dir, "telemetry_batch_build")
 
 
+def telemetry_without_resends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole batch job with every message counted once, however often it was sent or landed."""
+    return _batch_job(spark, source_dir, "telemetry_without_resends", once=True)
+
+
+#: The mapping files that come with the package.
+MAKERS = Path(__file__).parent.parent / "makers"
+
+
+def mapping_file_build(spark: SparkSession, source_dir: str, *mapping_files: str) -> DataFrame:
+    """The whole batch job for ford, porsche and each maker that only a mapping file describes (by default quendra).
+
+    Mapped paths that no payload has are logged and stored as ``unmatched_paths``.
+    """
+    files = mapping_files or (str(MAKERS / "quendra.json"),)
+    oems = (*DEFAULT_OEMS, *[mapping_from_json(Path(f).read_text(encoding="utf-8")) for f in files])
+    job = TelemetryJob(spark, new_run_folder(spark, "mapping_file_build"), oems=oems)
+    rows = job.run({m.name: messages(spark, source_dir, m) for m in oems}, spark.read.parquet(unit_factors_path(source_dir)))
+    job.report_unmatched_paths()
+    return rows
+
+
 def oem_metrics_standardised(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every metric reading of both OEMs in standard units, stored.
 

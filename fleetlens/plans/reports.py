@@ -35,6 +35,28 @@ def vehicle_latest_reading(spark: SparkSession, source_dir: str) -> DataFrame:
                          "r.standard_metric_value", "r.standard_metric_value_target", "r.standard_metric_units")
 
 
+def vehicle_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per vehicle and UTC day of reading: distance driven, lowest fuel and tyre pressure, number of trouble codes.
+
+    The distance is the day's last odometer reading minus that of the latest
+    earlier day with one.  Readings are folded to days first, so a busy vehicle
+    costs no more than a quiet one in the comparison of its days.
+    """
+    readings = q.oem_metrics_standardised(spark, source_dir).dropna(subset=["oem", "vin", "metric_timestamp"])
+
+    def of(metric: str, column: str = "standard_metric_value") -> Column:
+        return F.when(F.col("metric_name") == metric, F.col(column))
+
+    days = readings.groupBy("oem", "vin", utc_day(F.col("metric_timestamp")).alias("day")).agg(
+        F.max(of("odometer")).alias("odometer_meters"), F.min(of("fuel_level")).alias("fuel_level_min"),
+        F.min(of("tire_pressures")).alias("tire_pressure_min"),
+        F.countDistinct(of("trouble_codes", "metric_value_detail")).alias("trouble_codes"))
+    earlier = Window.partitionBy("oem", "vin").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    distance = F.col("odometer_meters") - F.last("odometer_meters", ignorenulls=True).over(earlier)
+    return days.select("oem", "vin", "day", "odometer_meters", distance.alias("distance_meters"), "fuel_level_min", "tire_pressure_min",
+                       "trouble_codes")
+
+
 def tyre_pressure_alerts(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
     """Wheels more than ``threshold`` bars below their target, once per message.
 

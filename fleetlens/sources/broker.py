@@ -59,12 +59,13 @@ def kafka_options_from_conf(spark: SparkSession, mapping: OemMapping,
     Reads ``{prefix}.namespace``, ``{prefix}.accessKeyName`` and
     ``{prefix}.accessKeyValue``; ``{prefix}.topic.<oem>`` overrides the mapping's
     topic.  The mapping's ``source_options`` are passed on, and any
-    ``{prefix}.option.<name>`` setting among :data:`PASS_THROUGH` over them.
+    ``{prefix}.option.<name>`` setting among :data:`PASS_THROUGH` over them, or
+    ``{prefix}.option.<oem>.<name>`` for this manufacturer alone.
     """
     conf = spark.conf
     extra = dict(mapping.source_options)
     for name in PASS_THROUGH:
-        value = conf.get(f"{prefix}.option.{name}", None)
+        value = conf.get(f"{prefix}.option.{mapping.name}.{name}", conf.get(f"{prefix}.option.{name}", None))
         if value is not None:
             extra[name] = value
     return kafka_options(conf.get(f"{prefix}.namespace"), conf.get(f"{prefix}.topic.{mapping.name}", mapping.topic),
@@ -107,6 +108,18 @@ def read_topic_stream(spark: SparkSession, path: str, **options: str) -> DataFra
     return _spread(reader.option("pathGlobFilter", name).parquet(folder))
 
 
+def subscribe(spark: SparkSession, mapping: OemMapping, archive: str, prefix: str = "fleetlens.ingestion") -> DataFrame:
+    """A manufacturer's records as a stream: its live topic where the session names a broker, else its archived records.
+
+    ``{prefix}.option.<name>`` settings are passed to the source, and
+    ``{prefix}.option.<oem>.<name>`` for one manufacturer only, such as the
+    starting offsets of its topic's partitions.
+    """
+    if spark.conf.get(f"{prefix}.namespace", None) is not None:
+        return read_kafka_stream(spark, kafka_options_from_conf(spark, mapping, prefix))
+    return read_topic_stream(spark, archive)
+
+
 def messages_path(source_dir: str, oem: str) -> str:
     """Where the archived records of an OEM's topic live: ``<dir>/<oem>_messages.parquet``."""
     return f"{source_dir.rstrip('/')}/{oem}_messages.parquet"

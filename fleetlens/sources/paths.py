@@ -24,6 +24,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def set_times(spark: SparkSession, folder: str, millis_of) -> None:
+    """Give each Parquet file below ``folder`` the modification time that ``millis_of`` makes of its path.
+
+    A file stream reads its files in this order.
+    """
+    fs, hpath = _fs_path(spark, folder)
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        if path.getName().endswith(".parquet"):
+            fs.setTimes(path, millis_of(path.toString()), -1)
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     fs.mkdirs(hpath)

@@ -36,9 +36,9 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
-    def read_stream(self, name: str, schema) -> DataFrame:
-        """Table ``name`` as a stream of its appended rows."""
-        return self.spark.readStream.schema(schema).parquet(self.path(name))
+    def read_stream(self, name: str, schema, **options: str) -> DataFrame:
+        """Table ``name`` as a stream of its appended rows; ``options`` go to the file source."""
+        return self.spark.readStream.schema(schema).options(**options).parquet(self.path(name))
 
     def append_stream(self, df: DataFrame, name: str, trigger: dict | None = None) -> StreamingQuery:
         """Start an append-only stream into table ``name`` with its own checkpoint."""

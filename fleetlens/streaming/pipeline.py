@@ -76,6 +76,8 @@ class TelemetryStream:
     ``sources`` maps each OEM name to the folder its broker records arrive
     in (or pass ``source_frames`` with ready streaming DataFrames, such as a
     Kafka subscription).  ``stages`` limits which tables are maintained.
+    ``source_options`` go to the reader of the topics' files, ``table_options``
+    to that of the stored tables, such as ``maxFilesPerTrigger``.
     """
 
     spark: SparkSession
@@ -89,6 +91,7 @@ class TelemetryStream:
     source_options: dict = field(default_factory=dict)
     source_frames: dict[str, DataFrame] = field(default_factory=dict)
     strict: bool = False
+    table_options: dict = field(default_factory=dict)
 
     def __post_init__(self):
         unknown = set(self.stages) - set(STAGES)
@@ -111,7 +114,7 @@ class TelemetryStream:
     def table_stream(self, name: str) -> DataFrame:
         """A stored table as a stream of its appended rows."""
         schema = self._schemas.get(name) or self.store.read(name).schema
-        return self.store.read_stream(name, schema)
+        return self.store.read_stream(name, schema, **self.table_options)
 
     def _source(self, mapping: OemMapping) -> DataFrame:
         if mapping.name in self.source_frames:
@@ -123,7 +126,7 @@ class TelemetryStream:
         if not exists(self.spark, path):
             self.spark.createDataFrame([], _TYRE_VIEW).write.parquet(path)
 
-    def _units_catalog(self) -> UnitCatalog:
+    def units_catalog(self) -> UnitCatalog:
         if self._units is None:
             if self.unit_factors is None:
                 raise ValueError("the standardised stage needs unit_factors")
@@ -185,7 +188,7 @@ class TelemetryStream:
             [("union", "oem_metrics_union", lambda: metrics_union(
                 [self.table_stream(f"{m.name}_metrics_union") for m in oems]))],
             [("standardised", "oem_metrics_standardised", lambda: standardise_metrics(
-                self.table_stream("oem_metrics_union"), self._units_catalog(),
+                self.table_stream("oem_metrics_union"), self.units_catalog(),
                 self.length_unit, self.pressure_unit))],
         ]
         for wave in waves:

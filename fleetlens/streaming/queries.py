@@ -9,21 +9,21 @@ what has arrived and stops, which is one incremental step of the job.
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.decode import envelope, instant
-from fleetlens.mappings import DEFAULT_OEMS, PORSCHE, OemMapping
+from fleetlens.mappings import CORE_COLUMNS, DEFAULT_OEMS, PORSCHE, OemMapping
 from fleetlens.operators.combine import union_by_name
 from fleetlens.operators.extract import register_metric_views
-from fleetlens.operators.ingest import envelope_decode, raw_ingest, silver_sections
+from fleetlens.operators.ingest import raw_ingest, silver_sections
 from fleetlens.plans import queries as batch
 from fleetlens.session import new_run_folder
-from fleetlens.sources.broker import messages_path, read_topic, read_topic_stream, unit_factors_path
+from fleetlens.sources.broker import messages_path, read_topic, read_topic_stream, subscribe, unit_factors_path
+from fleetlens.sources.paths import set_times
 from fleetlens.sources.tables import TableStore
 from fleetlens.streaming.pipeline import STAGES, TelemetryStream
+from fleetlens.streaming.repair import TyreRepair
 
 
 def _job(spark: SparkSession, source_dir: str, name: str, stages: tuple[str, ...],
@@ -113,32 +113,38 @@ def land_records(records: DataFrame, folder: str) -> None:
     records.write.mode("append").parquet(folder)
 
 
-def replay_with_restart(spark: SparkSession, source_dir: str, root: str,
-                        oems: tuple[OemMapping, ...] = DEFAULT_OEMS) -> TelemetryStream:
-    """Replay the archived topics in two drops, restarting the job in between.
+def replay_in_drops(spark: SparkSession, source_dir: str, root: str, time: Column, drops: int,
+                    oems: tuple[OemMapping, ...] = DEFAULT_OEMS) -> TelemetryStream:
+    """Land the archived records in ``drops`` parts by ``time`` (seconds), and run every stage after each.
 
-    Records land in two drops split at the median ingestion time, so no
-    record of the second drop is behind the tyre join's watermark: one run
-    of every stage on the first drop, then a new job object restarts from the
-    same checkpoints (join state included) once the second drop has landed,
-    and pending join rows are released.  A last run with nothing new must add
-    no rows.  Returns the restarted job.
+    Every run is a new job object that restarts from the checkpoints, join state
+    included.  Records without a time come last.  Returns the last job.
     """
     landing = {m.name: f"{root}/landing/{m.name}" for m in oems}
-    drops = {}
+    parts = {}
     for m in oems:
         records = read_topic(spark, messages_path(source_dir, m.name))
-        t = instant(envelope(F.col("value"))[0]["ingestion_timestamp"]).cast("double")
-        middle = records.select(F.percentile_approx(t, 0.5).alias("t")).first()["t"]
-        early = F.coalesce(t <= F.lit(middle), F.lit(False))
-        drops[m.name] = (records.where(early), records.where(~early))
-    for m in oems:
-        land_records(drops[m.name][0], landing[m.name])
-    _job(spark, source_dir, "", STAGES, oems=oems, sources=landing, root=root).run()
-    for m in oems:
-        land_records(drops[m.name][1], landing[m.name])
-    restarted = _job(spark, source_dir, "", STAGES, oems=oems, sources=landing, root=root)
-    restarted.run()
+        cuts = records.select(F.percentile_approx(time, [i / drops for i in range(1, drops)]).alias("t")).first()["t"] or []
+        part = sum([F.coalesce(time > F.lit(cut), F.lit(True)).cast("int") for cut in cuts], F.lit(0))
+        parts[m.name] = records, part
+    for i in range(drops):
+        for name, (records, part) in parts.items():
+            land_records(records.where(part == i), landing[name])
+        job = _job(spark, source_dir, "", STAGES, oems=oems, sources=landing, root=root)
+        job.run()
+    return job
+
+
+def replay_with_restart(spark: SparkSession, source_dir: str, root: str,
+                        oems: tuple[OemMapping, ...] = DEFAULT_OEMS) -> TelemetryStream:
+    """Replay the archived topics in two drops, restarting the job in between.
+
+    The drops split at the median ingestion time, so no record of the second
+    is behind the tyre join's watermark.  Pending join rows are released, and a
+    last run with nothing new must add no rows.  Returns the restarted job.
+    """
+    sent = instant(envelope(F.col("value"))[0]["ingestion_timestamp"]).cast("double")
+    restarted = replay_in_drops(spark, source_dir, root, sent, 2, oems)
     restarted.release()
     before = restarted.table("oem_metrics_standardised").count()
     restarted.run()
@@ -157,47 +163,71 @@ def telemetry_stream_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     return replay_with_restart(spark, source_dir, root).table("oem_metrics_standardised")
 
 
-def _late_spans(records: DataFrame, span_seconds: int, delay: str) -> list:
-    """Spans of broker time with a record over ``delay`` behind an earlier span: ``span``, and ``newest``, the last time of such a record."""
-    span = F.floor(F.col("timestamp").cast("double") / span_seconds).alias("span")
-    times = envelope_decode(records, "timestamp").select(span, F.col("ingestion_timestamp").alias("time")).where("span is not null")
-    before = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)  # one row for each span
-    reached = times.groupBy("span").agg(F.max("time").alias("high")).select("span", F.max("high").over(before).alias("reached"))
-    return (times.join(reached, "span").where(F.col("time") <= F.col("reached") - F.expr(f"interval {delay}"))
-            .groupBy("span").agg(F.max(F.col("time").cast("double")).alias("newest")).orderBy("span").collect())
+def telemetry_late_repair(spark: SparkSession, source_dir: str, drops: int = 3) -> DataFrame:
+    """The streaming job on records in order of arrival, and its tables repaired after the watermark dropped late tyre rows.
+
+    Returns the repaired standardised metrics, which equal the batch job's.  A
+    second repair must find nothing to change.
+    """
+    root = new_run_folder(spark, "telemetry_late_repair")
+    job = replay_in_drops(spark, source_dir, root, F.col("timestamp").cast("double"), drops)
+    job.release()
+    repair = TyreRepair(job)
+    repair.run()
+    again = repair.run()
+    if again:
+        raise RuntimeError(f"a second repair found {again} rows to change")
+    return repair.tables["oem_metrics_standardised"]
+
+
+def live_topic_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole streaming job on one subscription per manufacturer, as the session's settings say.
+
+    With ``fleetlens.ingestion.namespace`` set, the records come from each
+    mapping's live topic (see :func:`~fleetlens.sources.broker.subscribe`);
+    otherwise from the archived topics in ``source_dir``.  The run takes what has
+    arrived and ends; tyre rows still waiting for the watermark are released only
+    for archived topics, as live ones go on.
+    """
+    live = spark.conf.get("fleetlens.ingestion.namespace", None) is not None
+    job = _job(spark, source_dir, "live_topic_build", STAGES)
+    job.source_frames = {m.name: subscribe(spark, m, messages_path(source_dir, m.name)) for m in job.oems}
+    job.run()
+    if not live:
+        job.release()
+    return job.table("oem_metrics_standardised")
 
 
-def late_tire_row_drop(spark: SparkSession, source_dir: str, span_seconds: int = 60) -> DataFrame:
+def late_tire_row_drop(spark: SparkSession, source_dir: str, span_seconds: int = 86_400) -> DataFrame:
     """What the porsche tyre join's watermark costs when records arrive as the broker got them.
 
-    The result is that of records landing after every ``span_seconds`` of
-    broker time, by default the minute at which the continuous job triggers,
-    with a run of the watermarked stream join after each.  Spans land together
-    where the watermark between them would drop nothing more.  Returns the
-    joined rows that the complete data gives and the stream lacks: wheels that
-    came too late themselves, or whose difference or target did.
+    One continuous run of the watermarked stream join takes the records in
+    batches of ``span_seconds`` of broker time, by default daily ones.  Returns
+    the joined rows that the complete data gives and the stream lacks: wheels
+    that came too late themselves, or whose difference or target did.
     """
-    records = read_topic(spark, messages_path(source_dir, PORSCHE.name))
     job = _job(spark, source_dir, "late_tire_row_drop", ("join",), oems=(PORSCHE,))
-    span = F.coalesce(F.floor(F.col("timestamp").cast("double") / span_seconds), F.lit(-1))
-    joined, landed, watermark = "porsche_tire_pressure_joined", None, float("-inf")
-
-    def land(until: int | None) -> None:
-        part = records if landed is None else records.where(span >= landed)
-        land_records(silver_sections(raw_ingest(part if until is None else part.where(span < until)), PORSCHE),
-                     job.store.path("porsche_silver"))
-        job.run()
-
-    for late in _late_spans(records, span_seconds, PORSCHE.tire_join.watermark):
-        if late.newest > watermark:
-            land(late.span)
-            landed = late.span
-            reached = [p["eventTime"].get("watermark") for p in job.last_progress[joined] if p["eventTime"]]
-            watermark = max([watermark, *(datetime.fromisoformat(t).timestamp() for t in reached if t)])
-    land(None)
+    job.table_options = {"maxFilesPerTrigger": "1", "maxFileAge": "36500d"}
+    sections = {PORSCHE.array(name).section for name in PORSCHE.tire_join.inputs}
+    span = F.coalesce(F.floor(F.col("timestamp").cast("double") / span_seconds), F.lit(0)).alias("span")
+    silver = silver_sections(raw_ingest(read_topic(spark, messages_path(source_dir, PORSCHE.name)), carry=("timestamp",)), PORSCHE,
+                             carry=("timestamp",)).select(*CORE_COLUMNS, *sorted(sections), span)
+    folder = job.store.path("porsche_silver")
+    # A file for each batch, then one without readings: rows count as late from the second batch after a newer one,
+    # and a job that is triggered all the time has run an empty batch before the next records arrive.
+    pauses = silver.select("span").distinct().withColumn("pause", F.lit(1))
+    files = silver.withColumn("pause", F.lit(0)).unionByName(pauses, allowMissingColumns=True)
+    files.repartition("span", "pause").write.partitionBy("span", "pause").parquet(folder)
+
+    def arrival(path: str) -> int:
+        parts = dict(part.split("=") for part in path.split("/") if part.startswith(("span=", "pause=")))
+        return 1000 * span_seconds * (1 + int(parts["span"])) + int(parts["pause"])
+
+    set_times(spark, folder, arrival)
+    job.run()
     job.release()
     complete = batch.porsche_tire_pressure_joined(spark, source_dir)
-    return complete.exceptAll(job.table(joined).select(complete.columns))
+    return complete.exceptAll(job.table("porsche_tire_pressure_joined").select(complete.columns))
 
 
 def streaming_metric_view(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -107,4 +107,4 @@ def test_late_tyre_rows_are_reported_wherever_they_come(spark, scratch):
         sent = arrived - dt.timedelta(minutes=15 if i % 3 == 2 else 0)
         rows_in.append((None, envelope("porsche", f"V{i}", porsche_payload(), sent.isoformat()), "telemetry.porsche", 0, i, arrived, 0))
     spark.createDataFrame(rows_in, RECORD_SCHEMA).write.mode("append").parquet(f"{scratch}/porsche_messages.parquet")
-    assert {r.vin for r in s.late_tire_row_drop(spark, scratch).collect()} == {"V2", "V5", "V8", "V11"}
+    assert {r.vin for r in s.late_tire_row_drop(spark, scratch, span_seconds=60).collect()} == {"V2", "V5", "V8", "V11"}
