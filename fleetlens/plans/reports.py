@@ -119,3 +119,36 @@ def unconverted_units(spark: SparkSession, source_dir: str) -> DataFrame:
                        for name, end in (("value", ""), ("difference", "_diff"), ("target", "_target"))])
     return (rows.select("vin", "metric_name", F.inline(fields)).where("lost").groupBy("metric_name", "field", "unit")
             .agg(F.count("*").alias("readings"), F.countDistinct("vin").alias("vehicles")))
+
+
+#: What a warning light's report says of the vehicle, by metric.
+LIGHT_CONTEXT = {"odometer": "odometer_meters", "fuel_level": "fuel_level", "latitude": "latitude", "longitude": "longitude"}
+
+
+def warning_light_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each lit dashboard light with the vehicle's last known odometer, fuel level and position at that time.
+
+    Of several readings at one time the one ingested last counts, then the
+    largest value.  A vehicle's lights and readings are compared day by day, and
+    only each day's last readings are carried on to later days, so that a busy
+    vehicle's history is split over many tasks.
+    """
+    light = ("dashboard_light_name", "dashboard_light_state")
+    lights = (q.dashboard_lights(spark, source_dir).select("oem", "vin", *light, F.col("dashboard_light_timestamp").alias("time"))
+              .dropna().where("dashboard_light_state != 'inactive'").distinct())
+    readings = q.oem_metrics_standardised(spark, source_dir).dropna(subset=["oem", "vin", "metric_timestamp", "standard_metric_value"])
+    reading = F.struct("metric_timestamp", "ingestion_timestamp", F.col("standard_metric_value").alias("value"))
+    known = readings.where(F.col("metric_name").isin(*LIGHT_CONTEXT)).select(
+        "oem", "vin", F.col("metric_timestamp").alias("time"), *[F.when(F.col("metric_name") == m, reading).alias(m) for m in LIGHT_CONTEXT])
+    events = lights.unionByName(known, allowMissingColumns=True).withColumn("day", utc_day(F.col("time")))
+
+    earlier = Window.partitionBy("oem", "vin").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("oem", "vin", "day").agg(*[F.max(m).alias(m) for m in LIGHT_CONTEXT])
+    before = days.select("oem", "vin", "day", *[F.max(m).over(earlier).alias(f"{m}_before") for m in LIGHT_CONTEXT])
+    so_far = Window.partitionBy("oem", "vin", "day").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = events.select("oem", "vin", "day", "time", *light, *[F.max(m).over(so_far).alias(m) for m in LIGHT_CONTEXT])
+    lit = found.where("dashboard_light_name is not null").join(before, ["oem", "vin", "day"])
+    last = {m: F.coalesce(m, f"{m}_before") for m in LIGHT_CONTEXT}
+    return lit.select("oem", "vin", *light, F.col("time").alias("dashboard_light_timestamp"),
+                      *[last[m]["value"].alias(name) for m, name in LIGHT_CONTEXT.items()],
+                      last["latitude"]["metric_timestamp"].alias("position_timestamp"))
