@@ -59,6 +59,13 @@ def scalar_metrics(silver: DataFrame, mapping: OemMapping, strict: bool = False)
     return silver.select(*CORE_COLUMNS, F.inline(F.array(*rows)))
 
 
+def scalars_by_message(silver: DataFrame, mapping: OemMapping, strict: bool = False) -> DataFrame:
+    """One row per message with a struct column for each scalar: ``metric_value``, ``metric_unit``, ``metric_timestamp``."""
+    wanted = ("metric_value", "metric_unit", "metric_timestamp")
+    return silver.select(*CORE_COLUMNS, *[F.struct(*[_scalar_parts(m, strict)[n].alias(n) for n in wanted]).alias(m.name)
+                                          for m in mapping.scalars])
+
+
 def array_metric_view(silver: DataFrame, mapping: OemMapping, name: str,
                       carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per element of one array metric.

@@ -38,6 +38,23 @@ def standard_unit_assignment(union: DataFrame, length_unit: str | None = DEFAULT
                             standard_unit(F.col("metric_name"), length_unit, pressure_unit))
 
 
+def latest_readings(standardised: DataFrame) -> DataFrame:
+    """The latest reading of each vehicle, metric and detail (wheel or code), in the same columns.
+
+    Ties go to the latest ingestion time, then to the larger value, then to the
+    larger target; NULL loses.  Rows without a maker, vehicle, time or value
+    take no part.  Applied to its own result and further rows, it gives what it
+    gives for all rows at once.
+    """
+    readings = standardised.dropna(subset=["oem", "vin", "metric_timestamp", "standard_metric_value"])
+    order = F.struct("metric_timestamp", "ingestion_timestamp", "standard_metric_value", "standard_metric_value_target")
+    latest = readings.groupBy("oem", "vin", "metric_name", "metric_value_detail").agg(
+        F.max_by(F.struct("ingestion_timestamp", "metric_timestamp", "standard_metric_value", "standard_metric_value_target",
+                          "standard_metric_units"), order).alias("r"))
+    return latest.select("oem", "vin", "r.ingestion_timestamp", "metric_name", "metric_value_detail", "r.metric_timestamp",
+                         "r.standard_metric_value", "r.standard_metric_value_target", "r.standard_metric_units")
+
+
 def _with_join_columns(union: DataFrame) -> DataFrame:
     """Supply typed NULL difference and target columns when no OEM has a tyre join."""
     missing = {}

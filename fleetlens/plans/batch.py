@@ -75,6 +75,13 @@ class TelemetryJob:
             raise ValueError("no OEMs to process")
         self.store = TableStore(self.spark, self.root)
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of all tables that :meth:`run` stores."""
+        kinds = ("raw", "silver", "dashboard_lights", "tire_pressure_joined", "metrics_union")
+        own = [f"{m.name}_{kind}" for m in self.oems for kind in kinds if m.tire_join is not None or kind != "tire_pressure_joined"]
+        return [*own, "oem_metrics_union", "oem_metrics_standardised"]
+
     def ingest(self, mapping: OemMapping, messages: DataFrame) -> DataFrame:
         """Store ``<oem>_raw`` and ``<oem>_silver``; return the stored silver table."""
         self.store.write(raw_ingest(messages_once(messages) if self.once else messages, self.strict), f"{mapping.name}_raw")

@@ -9,7 +9,7 @@ from fleetlens.functions.units import UnitCatalog
 from fleetlens.mappings import CORE_COLUMNS, DEFAULT_OEMS
 from fleetlens.operators.combine import union_by_name
 from fleetlens.operators.ingest import RECORD_ID, envelope_decode
-from fleetlens.operators.standardise import unit_conversion
+from fleetlens.operators.standardise import latest_readings, unit_conversion
 from fleetlens.plans import queries as q
 from fleetlens.sources.broker import unit_factors_path
 
@@ -20,19 +20,8 @@ def utc_day(time: Column) -> Column:
 
 
 def vehicle_latest_reading(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The latest standardised reading of each vehicle, metric and detail (wheel or code).
-
-    Ties go to the latest ingestion time, then to the larger value, then to the
-    larger target; NULL loses.
-    """
-    readings = q.oem_metrics_standardised(spark, source_dir).dropna(
-        subset=["oem", "vin", "metric_timestamp", "standard_metric_value"])
-    order = F.struct("metric_timestamp", "ingestion_timestamp", "standard_metric_value", "standard_metric_value_target")
-    latest = readings.groupBy("oem", "vin", "metric_name", "metric_value_detail").agg(
-        F.max_by(F.struct("ingestion_timestamp", "metric_timestamp", "standard_metric_value", "standard_metric_value_target",
-                          "standard_metric_units"), order).alias("r"))
-    return latest.select("oem", "vin", "r.ingestion_timestamp", "metric_name", "metric_value_detail", "r.metric_timestamp",
-                         "r.standard_metric_value", "r.standard_metric_value_target", "r.standard_metric_units")
+    """The latest standardised reading of each vehicle, metric and detail, see :func:`latest_readings`."""
+    return latest_readings(q.oem_metrics_standardised(spark, source_dir))
 
 
 def vehicle_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:

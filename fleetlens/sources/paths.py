@@ -37,6 +37,18 @@ def set_times(spark: SparkSession, folder: str, millis_of) -> None:
             fs.setTimes(path, millis_of(path.toString()), -1)
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in ``folder``; none if it is missing."""
+    fs, hpath = _fs_path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling job made itself in this run."""
+    fs, hpath = _fs_path(spark, folder)
+    fs.delete(hpath, True)
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     fs.mkdirs(hpath)

@@ -7,11 +7,14 @@ stage reads a stored table as a stream, so it sees each new row exactly once.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.sources.paths import remove_own
+
 
 @dataclass(frozen=True)
 class TableStore:
@@ -31,6 +34,22 @@ class TableStore:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add rows to table ``name``."""
+        df.write.mode("append").parquet(self.path(name))
+
+    def rewrite(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name`` with ``df``, which may be computed from that table.
+
+        The new rows are complete in a draft folder before the table is touched;
+        the draft goes once the table has them.
+        """
+        draft = f"{self.root}/drafts/{uuid.uuid4().hex}"
+        df.write.parquet(draft)
+        table = self.write(self.spark.read.parquet(draft), name)
+        remove_own(self.spark, draft)
+        return table
+
     def read(self, name: str, schema=None) -> DataFrame:
         """Table ``name``; with a ``schema``, one that holds no data yet reads as empty."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
