@@ -41,7 +41,12 @@ def _join_wheels(left: DataFrame, rights: list[tuple[DataFrame, str]]) -> DataFr
     """Chain left joins on the wheel key; batch and streaming alike."""
     out = left
     for df, suffix in rights:
-        out = out.join(_right_side(df, suffix), list(JOIN_KEYS), "left")
+        right = _right_side(df, suffix)
+        if not left.isStreaming:
+            # Every side grows with the messages, but the size estimated for rows taken out of
+            # VARIANT arrays is far too small: without the hint they would be broadcast.
+            right = right.hint("merge")
+        out = out.join(right, list(JOIN_KEYS), "left")
     return out
 
 

@@ -57,6 +57,13 @@ def test_tyre_join_shuffles_each_input_once(spark, source):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("query", [q.tire_difference_join])
+def test_no_side_of_the_tyre_join_is_broadcast(spark, source, query):
+    """Wheel rows grow with the messages, however small their estimated size."""
+    joins = re.findall(r"(\w+Join) \[oem#", plan(query(spark, source)))
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_column_pruning_reaches_the_scan(spark, source):
     text = plan(q.ford_odometer(spark, source))
     read = re.search(r"ReadSchema: (struct<[^>]*>)", text).group(1)
