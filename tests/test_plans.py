@@ -57,7 +57,7 @@ def test_tyre_join_shuffles_each_input_once(spark, source):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("query", [q.tire_difference_join])
+@pytest.mark.parametrize("query", [q.tire_difference_join, q.tire_pressure_standardised])
 def test_no_side_of_the_tyre_join_is_broadcast(spark, source, query):
     """Wheel rows grow with the messages, however small their estimated size."""
     joins = re.findall(r"(\w+Join) \[oem#", plan(query(spark, source)))
