@@ -17,7 +17,9 @@ finished replays, never a live checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +54,30 @@ _TYRE_VIEW = T.StructType([
 ])
 
 
+#: Session setting: how many partitions a new checkpoint's join state gets.
+STATE_SETTING = "fleetlens.state.partitions"
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession):
+    """Queries started within get one state partition per core, or as many as :data:`STATE_SETTING` says.
+
+    Each partition of the tyre join has eight state stores that every batch opens
+    and commits, with or without rows, so more partitions than cores only add to
+    a batch's time.  A query keeps the number that its checkpoint began with.
+    """
+    with _starting:
+        usual = spark.conf.get(_SHUFFLE_SETTING)
+        cores = max(8, spark.sparkContext.defaultParallelism)
+        spark.conf.set(_SHUFFLE_SETTING, spark.conf.get(STATE_SETTING, None) or str(min(int(usual), cores)))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_SETTING, usual)
+
+
 def keep_running(queries: list) -> None:
     """Wait until any stage ends, then stop the others and raise what ended it.
 
@@ -109,7 +135,8 @@ class TelemetryStream:
 
     def _start(self, df: DataFrame, name: str):
         self._schemas[name] = df.schema
-        return self.store.append_stream(df, name, self.trigger)
+        with state_partitions(self.spark):
+            return self.store.append_stream(df, name, self.trigger)
 
     def table_stream(self, name: str) -> DataFrame:
         """A stored table as a stream of its appended rows."""

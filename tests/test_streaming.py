@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import rows
 from folders import data_dir
-from fleetlens.mappings import DEFAULT_OEMS
+from fleetlens.mappings import DEFAULT_OEMS, PORSCHE
 from fleetlens.operators.combine import metrics_union
 from fleetlens.operators.extract import unjoined_metrics
 from fleetlens.operators.standardise import standardise_metrics
@@ -26,6 +26,21 @@ def test_tire_join_stream_equals_batch_join(spark):
     assert rows(s.tire_join_stream(spark, folder).toPandas()) == rows(batch.toPandas())
 
 
+def test_join_state_has_no_more_partitions_than_cores(spark, scratch):
+    """Every batch opens and commits all state stores, so hundreds of them would take most of its time."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        write_source(spark, scratch, [], [envelope("porsche", "P1", porsche_payload())])
+        job = s._job(spark, scratch, "", ("raw", "silver", "join"), oems=(PORSCHE,), root=f"{scratch}/job")
+        job.run()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+        joins = job.last_progress["porsche_tire_pressure_joined"][0].stateOperators
+        assert [j.numShufflePartitions for j in joins] == [8, 8]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_stream_build_and_restart_equal_batch(spark, scratch):
     folder = data_dir(SF)
     batch = rows(q.oem_metrics_standardised(spark, folder).toPandas())
