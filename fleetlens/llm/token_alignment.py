@@ -199,7 +199,9 @@ def align(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str, *, ke
     done = f"array<struct<id: {id_type}, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string>>"
     folder = new_run_folder(spark, "token_alignment")
     (rows.mapInArrow(tokenized, f"done {done}, pairs array<long>, holders array<int>, row array<int>, at array<int>, times array<long>")
-     .withColumn("slice", F.monotonically_increasing_id()).write.parquet(folder))
+     .withColumn("slice", F.monotonically_increasing_id())
+     # Parquet holds a row group in memory, both to write and to read it, and a slice is megabytes wide.
+     .write.option("parquet.block.row.count.limit", 1).parquet(folder))
     slices = spark.read.parquet(folder)
     counted = (slices.select(F.inline(F.arrays_zip("pairs", "holders"))).groupBy("pairs").agg(F.sum("holders").alias("documents"))
                .select(F.floor(F.col("pairs") / IDS).cast("int").alias("a"), (F.col("pairs") % IDS).cast("int").alias("b"), "documents"))

@@ -3,14 +3,16 @@
 import hashlib
 import os
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
+from pyarrow.parquet import ParquetFile
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from corpora import SCHEMA, documents, odd_texts
 from fleetlens.llm import token_alignment
 from fleetlens.llm.queries import aligned_tokens
-from fleetlens.llm.token_alignment import ByteTokens
+from fleetlens.llm.token_alignment import ByteTokens, align
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD = ["<|endoftext|> and <s> </s><unk>", "  two  spaces \n\n\ttab ", "▁ a sign that one tokenizer reads as a space", "naïve café 東京都 🚗🚗🚗 �",
@@ -68,6 +70,15 @@ def test_byte_tokens_equal_those_of_the_file_s_own_library():
     assert tokens.encode(texts) == [own.encode(" " + t, add_special_tokens=False).ids for t in texts]
 
 
+def test_every_slice_is_stored_in_a_row_group_of_its_own(spark, scratch, monkeypatch):
+    """A row group is held in memory whole, so one with many slices would grow with the part of the table that a task reads."""
+    monkeypatch.setattr(token_alignment, "text_slices", lambda batches, size: (b.slice(i, 1) for b in batches for i in range(b.num_rows)))
+    aligned = align(documents(spark, [f"text {i}" for i in range(12)]).coalesce(1), f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model")
+    stored = [ParquetFile(urlparse(f).path).metadata for f in aligned.slices.inputFiles()]
+    assert sum(m.num_rows for m in stored) == 12
+    assert {m.row_group(i).num_rows for m in stored for i in range(m.num_row_groups)} == {1}
+
+
 def test_an_empty_table_has_no_tokens(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert aligned_tokens(spark, scratch).collect() == []
