@@ -1,6 +1,7 @@
 """Streaming runs end equal to the batch tables they maintain."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from fleetlens.operators.combine import metrics_union
 from fleetlens.operators.extract import unjoined_metrics
 from fleetlens.operators.standardise import standardise_metrics
 from fleetlens.plans import queries as q
+from fleetlens.session import JOIN_STATE, STATE_PROVIDER
 from fleetlens.sources.broker import RECORD_SCHEMA
 from fleetlens.streaming import queries as s
 from fleetlens.streaming.pipeline import STAGES
@@ -41,6 +43,19 @@ def test_join_state_has_no_more_partitions_than_cores(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
+def test_join_state_stays_off_the_heap_in_a_session_without_settings_for_it(spark, scratch):
+    plain = spark.newSession()
+    for key in JOIN_STATE:
+        plain.conf.unset(key)
+    write_source(plain, scratch, [], [envelope("porsche", "P1", porsche_payload())])
+    s._job(plain, scratch, "", ("raw", "silver", "join"), oems=(PORSCHE,), root=f"{scratch}/job").run()
+    with open(f"{scratch}/job/checkpoints/porsche_tire_pressure_joined/offsets/0", encoding="utf-8") as log:
+        began_with = json.loads(log.read().splitlines()[1])["conf"]
+    assert began_with[STATE_PROVIDER] == JOIN_STATE[STATE_PROVIDER]
+    assert began_with["spark.sql.streaming.join.stateFormatVersion"] == "3"
+    assert all(plain.conf.get(key, None) is None for key in JOIN_STATE)
+
+
 def test_stream_build_and_restart_equal_batch(spark, scratch):
     folder = data_dir(SF)
     batch = rows(q.oem_metrics_standardised(spark, folder).toPandas())
