@@ -27,9 +27,17 @@ INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
 NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
+def _matching(text: Column, pattern: str) -> Column:
+    """``text`` if it matches ``pattern``, else an empty text, which no number or time is.
+
+    ``text`` occurs once: Spark would take a field out of its VARIANT again for each mention.
+    """
+    return F.regexp_extract(text, pattern, 0)
+
+
 def instant(text: Column) -> Column:
     """The instant an ISO-8601 date-time with a zone denotes; NULL for any other text, a bare time or number too."""
-    return F.when(text.rlike(INSTANT), text.try_cast("timestamp"))
+    return _matching(text, INSTANT).try_cast("timestamp")
 
 
 def envelope(value: Column) -> Column:
@@ -77,7 +85,7 @@ def typed_at(v: Column, path: str, data_type: str, strict: bool = False) -> Colu
     in lenient mode and an error in strict mode.
     """
     text = F.try_variant_get(v, path, "string")
-    typed = {"double": F.when(text.rlike(NUMBER), text.try_cast("double")), "timestamp": instant(text),
+    typed = {"double": _matching(text, NUMBER).try_cast("double"), "timestamp": instant(text),
              "string": F.when(F.schema_of_variant(F.try_variant_get(v, path, "variant")) == "STRING", text)}[data_type]
     if not strict:
         return typed

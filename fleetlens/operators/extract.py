@@ -105,8 +105,12 @@ _ROW_DDL = "array<struct<" + ", ".join(f"{n}: {t}" for n, t in METRIC_ROW) + ">>
 
 def _metric_rows(silver: DataFrame, mapping: OemMapping, scalars, arrays, strict: bool,
                  carry: tuple[str, ...]) -> DataFrame:
-    parts = [F.array(*[F.struct(*[p.alias(n) for n, p in _scalar_parts(m, strict).items()])
-                       for m in scalars])] if scalars else []
+    parts = []
+    if scalars:
+        # In a column of their own they are compiled; beside the arrays' lambdas they would be interpreted.
+        silver = silver.withColumn("_scalars", F.array(*[F.struct(*[p.alias(n) for n, p in _scalar_parts(m, strict).items()])
+                                                         for m in scalars]))
+        parts.append(F.col("_scalars"))
     empty = F.array().cast(_ROW_DDL)
     for a in arrays:
         rows = F.transform(elements(F.col(a.section)), _element_row(a))

@@ -7,9 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fleetlens.functions.decode import typed_at
 from fleetlens.functions.units import UnitCatalog, convert
 from fleetlens.mappings import FORD, PORSCHE, OemMapping, ScalarMetric, Section
 from fleetlens.operators.combine import union_by_name
+from fleetlens.operators.extract import unjoined_metrics
 from fleetlens.plans import queries as q
 from fleetlens.plans.batch import TelemetryJob, tire_join_of
 from messages import UNIT_FACTORS, envelope, ford_payload, porsche_payload, write_source
@@ -114,3 +116,17 @@ def test_job_needs_an_oem(spark, scratch):
 def test_scalar_rows_are_messages_times_metrics(spark, source):
     n = q.scalar_metrics(spark, source).count()
     assert n == len(FORD.scalars) + len(PORSCHE.scalars)
+
+
+def test_scalar_readings_are_compiled_beside_arrays(spark, source):
+    """Ford has arrays, whose lambdas Spark interprets together with all that stands in the same expression."""
+    stored = q._store(spark, "compiled").write(q.silver(spark, source, FORD), "silver")
+    df = unjoined_metrics(stored, FORD)
+    assert re.search(r"\*\(\d+\) Project \[.*AS _scalars", plan(df))
+    assert df.where("metric_name = 'odometer'").first().metric_value == 100.0
+
+
+@pytest.mark.parametrize("data_type", ["double", "timestamp"])
+def test_a_reading_is_taken_out_of_its_variant_once(spark, data_type):
+    df = spark.range(1).select(F.parse_json(F.lit('{"a": "1"}')).alias("v")).select(typed_at(F.col("v"), "$.a", data_type).alias("r"))
+    assert df._jdf.queryExecution().analyzed().toString().count("try_variant_get(") == 1
