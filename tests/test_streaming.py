@@ -15,7 +15,7 @@ from fleetlens.plans import queries as q
 from fleetlens.session import JOIN_STATE, STATE_PROVIDER
 from fleetlens.sources.broker import RECORD_SCHEMA
 from fleetlens.streaming import queries as s
-from fleetlens.streaming.pipeline import STAGES
+from fleetlens.streaming.pipeline import STAGES, TelemetryStream
 from messages import envelope, porsche_payload, write_source
 
 SF = "sf0.001"
@@ -56,6 +56,25 @@ def test_join_state_stays_off_the_heap_in_a_session_without_settings_for_it(spar
     assert all(plain.conf.get(key, None) is None for key in JOIN_STATE)
 
 
+def test_a_finished_replay_starts_each_stage_once(spark, scratch, monkeypatch):
+    """A second start of the join would load its whole state again for a few markers."""
+    started, start = [], TelemetryStream._start
+
+    def noted(job, df, name):
+        started.append(name)
+        return start(job, df, name)
+
+    monkeypatch.setattr(TelemetryStream, "_start", noted)
+    write_source(spark, scratch, [], [envelope("porsche", "P1", porsche_payload())])
+    expected = rows(q.porsche_tire_pressure_joined(spark, scratch).toPandas())
+    assert rows(s.tire_join_stream(spark, scratch).toPandas()) == expected
+    assert started == ["porsche_raw", "porsche_silver", "porsche_tire_pressure_joined"]
+    limited = s._job(spark, scratch, "", ("raw", "silver", "join"), oems=(PORSCHE,), root=f"{scratch}/limited")
+    limited.table_options = {"maxFilesPerTrigger": "1"}
+    limited.finish()
+    assert rows(limited.table("porsche_tire_pressure_joined").toPandas()) == expected
+
+
 def test_stream_build_and_restart_equal_batch(spark, scratch):
     folder = data_dir(SF)
     batch = rows(q.oem_metrics_standardised(spark, folder).toPandas())
